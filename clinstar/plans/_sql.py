@@ -21,3 +21,23 @@ PATIENT_KEYS = """
     SELECT *, CAST(row_number() OVER (ORDER BY patient_id) AS BIGINT) AS patient_key
     FROM patients
 """
+
+
+def valid_number(column: str = "nhs_number") -> str:
+    """True when ``column`` is ten digits whose last is the modulus-11 check."""
+    digit = lambda i: f"TRY_CAST(substr({column}, {i}, 1) AS INTEGER)"
+    total = " + ".join(f"{w} * {digit(i)}" for i, w in enumerate(range(10, 1, -1), start=1))
+    check = f"(11 - (({total}) % 11))"
+    return (f"COALESCE(length({column}) = 10 AND regexp_full_match({column}, '[0-9]{{10}}') "
+            f"AND (CASE WHEN {check} = 11 THEN 0 ELSE {check} END) = {digit(10)}, false)")
+
+
+def percent(numerator: str, denominator: str) -> str:
+    return f"CAST({numerator} AS DOUBLE) * 100.0 / NULLIF(CAST({denominator} AS DOUBLE), 0)"
+
+
+PATIENT_COLUMNS = (
+    "patient_id", "nhs_number", "title", "first_name", "last_name", "date_of_birth", "age",
+    "gender", "ethnicity", "address_line1", "city", "postcode", "phone", "email",
+    "gp_practice_code", "gp_practice_name", "registration_date", "is_active", "nok_name",
+    "nok_relationship", "nok_phone", "created_date", "last_updated")
