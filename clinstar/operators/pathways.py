@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTIVITY_TOTALS = ("total_encounters", "total_lab_tests", "total_appointments")
@@ -84,3 +84,90 @@ def pathway_sample(patients: DataFrame, encounters: DataFrame, lab_results: Data
                              ["patient_id", "first_name", "last_name", "age"])
     return _busiest(activity, k).select("patient_id", "first_name", "last_name", "age",
                                         *ACTIVITY_TOTALS)
+
+
+# Event sequences -------------------------------------------------------------
+
+def _latest_attended(appointments: DataFrame) -> DataFrame:
+    from clinstar.operators.analytics import latest_per_key
+    latest = latest_per_key(appointments, "appointment_id", "last_updated",
+                            ["appointment_id", "last_updated", "nhs_number", "attendance_status",
+                             "appointment_datetime"])
+    return latest.where(F.col("attendance_status") == "Attended")
+
+
+def timeline_events(encounters: DataFrame, lab_results: DataFrame,
+                    appointments: DataFrame) -> DataFrame:
+    """(nhs_number, event_time, kind, event_id) of every service contact.
+
+    Encounters count once per id; a lab order (test id before the last
+    underscore) counts once at its earliest order time; an appointment
+    counts when its latest version is Attended.  Rows without a number are
+    dropped first.
+    """
+    from clinstar.operators.analytics import lab_order
+    has_number = F.col("nhs_number").isNotNull()
+    enc = (encounters.where(has_number)
+           .select("nhs_number", F.col("encounter_date").alias("event_time"),
+                   F.lit("encounter").alias("kind"), F.col("encounter_id").alias("event_id"))
+           .distinct())
+    lab = (lab_results.where(has_number)
+           .groupBy("nhs_number", lab_order("test_id").alias("event_id"))
+           .agg(F.min("order_date").alias("event_time"))
+           .select("nhs_number", "event_time", F.lit("lab_order").alias("kind"), "event_id"))
+    apt = (_latest_attended(appointments.where(has_number))
+           .select("nhs_number", F.col("appointment_datetime").alias("event_time"),
+                   F.lit("appointment").alias("kind"), F.col("appointment_id").alias("event_id")))
+    return enc.unionByName(lab).unionByName(apt)
+
+
+def patient_timeline(encounters: DataFrame, lab_results: DataFrame,
+                     appointments: DataFrame) -> DataFrame:
+    """Each patient's events in time order with a sequence number and day gaps."""
+    events = timeline_events(encounters, lab_results, appointments)
+    order = Window.partitionBy("nhs_number").orderBy("event_time", "kind", "event_id")
+    previous = F.lag("event_time").over(order)
+    return events.select(
+        "nhs_number", F.row_number().over(order).cast("long").alias("seq"), "event_time",
+        "kind", "event_id",
+        F.timestamp_diff("DAY", previous, F.col("event_time")).alias("gap_days"))
+
+
+def readmissions(encounters: DataFrame, within_hours: int = 720) -> DataFrame:
+    """Inpatient stays followed by an inpatient or emergency encounter soon after discharge.
+
+    An as-of join written as one sorted pass per patient: index stays (at
+    their discharge time) and candidate encounters (at their start) are
+    interleaved in descending time, and a running ``last`` picks each
+    stay's nearest later candidate.  When that candidate is the stay itself
+    (a discharge recorded before the admission), the next one is taken from
+    the stay's own candidate row.  No pairs are generated.
+    """
+    docs = encounters.dropDuplicates(["encounter_id"]).where(F.col("nhs_number").isNotNull())
+    kind = F.col("encounter_type")
+    index = docs.where(kind == "Inpatient").select(
+        "nhs_number", "encounter_id", F.col("discharge_date").alias("t"), F.lit(0).alias("k"))
+    candidates = docs.where(kind.isin("Inpatient", "Emergency")).select(
+        "nhs_number", "encounter_id", F.col("encounter_date").alias("t"), F.lit(1).alias("k"))
+    events = index.unionByName(candidates)
+    later = (Window.partitionBy("nhs_number")
+             .orderBy(F.col("t").desc_nulls_last(), F.col("k").asc(),
+                      F.col("encounter_id").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    nearest = F.last(F.when((F.col("k") == 1) & F.col("t").isNotNull(),
+                            F.struct(F.col("t"), F.col("encounter_id").alias("id"))),
+                     ignorenulls=True).over(later)
+    marked = events.withColumn("next", nearest)
+    stays = marked.where(F.col("k") == 0).select("nhs_number", "encounter_id",
+                                                 F.col("t").alias("discharge"),
+                                                 F.col("next").alias("first"))
+    own = marked.where(F.col("k") == 1).select("encounter_id", F.col("next").alias("second"))
+    chosen = stays.join(own, "encounter_id", "left").withColumn(
+        "choice", F.when(F.col("first.id") == F.col("encounter_id"), F.col("second"))
+        .otherwise(F.col("first")))
+    limit = F.timestamp_add("HOUR", F.lit(within_hours), F.col("discharge"))
+    hits = chosen.where(F.col("choice").isNotNull() & F.col("discharge").isNotNull()
+                        & (F.col("choice.t") <= limit))
+    return hits.select("encounter_id", "nhs_number", F.col("choice.id").alias("readmission_id"),
+                       F.timestamp_diff("DAY", F.col("discharge"), F.col("choice.t"))
+                       .alias("days_after"))

@@ -68,3 +68,61 @@ FROM act a JOIN dim d ON a.patient_key = d.patient_key
 ORDER BY a.total_encounters DESC, d.patient_id, d.patient_key
 LIMIT 5
 """
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, enc, lab, apt = _activity_feeds(spark, source_dir)
+    return pathways.patient_timeline(enc, lab, apt)
+
+
+def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pathways.readmissions(Feeds.open(spark, source_dir).encounters, within_hours=720)
+
+
+PATIENT_TIMELINE_SQL = f"""
+WITH enc AS (
+    SELECT DISTINCT {repaired_number()} AS n, encounter_date AS event_time,
+           'encounter' AS kind, encounter_id AS event_id
+    FROM encounters WHERE nhs_number IS NOT NULL),
+lab AS (
+    SELECT {repaired_number()} AS n, min(order_date) AS event_time, 'lab_order' AS kind,
+           regexp_extract(test_id, '^(.*)_[^_]*$', 1) AS event_id
+    FROM lab_results WHERE nhs_number IS NOT NULL GROUP BY 1, 4),
+apt AS (
+    SELECT n, appointment_datetime AS event_time, 'appointment' AS kind,
+           appointment_id AS event_id
+    FROM (SELECT {repaired_number()} AS n, appointment_id, appointment_datetime,
+                 attendance_status
+          FROM appointments WHERE nhs_number IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY appointment_id
+                                     ORDER BY last_updated DESC) = 1)
+    WHERE attendance_status = 'Attended'),
+ev AS (SELECT * FROM enc UNION ALL SELECT * FROM lab UNION ALL SELECT * FROM apt)
+SELECT n AS nhs_number, CAST(row_number() OVER w AS BIGINT) AS seq, event_time, kind, event_id,
+       CAST(trunc(date_diff('second', lag(event_time) OVER w, event_time) / 86400.0) AS BIGINT)
+           AS gap_days
+FROM ev
+WINDOW w AS (PARTITION BY n ORDER BY event_time, kind, event_id)
+"""
+
+# Brute force: every candidate pair per stay, keep the earliest.
+READMISSIONS_30D_SQL = """
+WITH docs AS (SELECT DISTINCT ON (encounter_id) * FROM encounters),
+idx AS (SELECT encounter_id, nhs_number, discharge_date FROM docs
+        WHERE encounter_type = 'Inpatient' AND nhs_number IS NOT NULL),
+cand AS (SELECT encounter_id, nhs_number, encounter_date FROM docs
+         WHERE encounter_type IN ('Inpatient', 'Emergency')),
+pairs AS (
+    SELECT i.encounter_id, i.nhs_number, c.encounter_id AS readmission_id,
+           i.discharge_date, c.encounter_date,
+           row_number() OVER (PARTITION BY i.encounter_id
+                              ORDER BY c.encounter_date, c.encounter_id) AS rn
+    FROM idx i JOIN cand c
+      ON c.nhs_number = i.nhs_number AND c.encounter_id <> i.encounter_id
+     AND c.encounter_date > i.discharge_date
+     AND c.encounter_date <= i.discharge_date + INTERVAL 720 HOUR)
+SELECT encounter_id, nhs_number, readmission_id,
+       CAST(trunc(date_diff('second', discharge_date, encounter_date) / 86400.0) AS BIGINT)
+           AS days_after
+FROM pairs WHERE rn = 1
+"""
