@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.operators.current import latest_versions
+from clinstar.session import scratch_path
 
 DNA = "DNA (Did Not Attend)"
 CATEGORICAL = ("priority", "appointment_type", "specialty", "reminder_method")
@@ -79,9 +80,19 @@ def _pipeline(reg_param: float) -> Pipeline:
     ])
 
 
-def train_dna_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the model on rows with a known outcome."""
-    return _pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
+def train_dna_model(features: DataFrame, reg_param: float = 0.01,
+                    model_dir: str | None = None) -> PipelineModel:
+    """Fit the model on rows with a known outcome.
+
+    The fitted pipeline is saved to ``model_dir`` (default: a new folder
+    below the shared work folder) and loaded back: the stored copy is the
+    model of record, and the reloaded model carries no training summary, so
+    scoring tasks ship only coefficients.
+    """
+    fitted = _pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
+    path = model_dir or scratch_path(features.sparkSession, "dna-model")
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
