@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinstar.operators.ordered import previous_in_group
+
 ACTIVITY_TOTALS = ("total_encounters", "total_lab_tests", "total_appointments")
 
 
@@ -122,26 +124,36 @@ def timeline_events(encounters: DataFrame, lab_results: DataFrame,
 
 
 def patient_timeline(encounters: DataFrame, lab_results: DataFrame,
-                     appointments: DataFrame) -> DataFrame:
-    """Each patient's events in time order with a sequence number and day gaps."""
+                     appointments: DataFrame, force_hot: bool = False) -> DataFrame:
+    """Each patient's events in time order with a sequence number and day gaps.
+
+    Ordinary patients are sequenced with a window per patient; patients
+    holding a large share of all events take the balanced path of
+    ``previous_in_group``, so no single task sorts them.
+    """
     events = timeline_events(encounters, lab_results, appointments)
-    order = Window.partitionBy("nhs_number").orderBy("event_time", "kind", "event_id")
-    previous = F.lag("event_time").over(order)
-    return events.select(
-        "nhs_number", F.row_number().over(order).cast("long").alias("seq"), "event_time",
-        "kind", "event_id",
+    order = [F.col("event_time").asc(), F.col("kind").asc(), F.col("event_id").asc()]
+    mark = F.struct(F.col("nhs_number").alias("g"), F.col("event_time").alias("t"))
+    ranked = previous_in_group(events, "nhs_number", order, mark, with_seq=True,
+                               force_hot=force_hot)
+    previous = F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev.t"))
+    return ranked.select(
+        "nhs_number", F.col("_seq").alias("seq"), "event_time", "kind", "event_id",
         F.timestamp_diff("DAY", previous, F.col("event_time")).alias("gap_days"))
 
 
-def readmissions(encounters: DataFrame, within_hours: int = 720) -> DataFrame:
+def readmissions(encounters: DataFrame, within_hours: int = 720,
+                 force_hot: bool = False) -> DataFrame:
     """Inpatient stays followed by an inpatient or emergency encounter soon after discharge.
 
-    An as-of join written as one sorted pass per patient: index stays (at
+    An as-of join written as one ordered scan per patient: index stays (at
     their discharge time) and candidate encounters (at their start) are
-    interleaved in descending time, and a running ``last`` picks each
-    stay's nearest later candidate.  When that candidate is the stay itself
-    (a discharge recorded before the admission), the next one is taken from
-    the stay's own candidate row.  No pairs are generated.
+    interleaved in descending time, and each stay takes the nearest
+    candidate before it in that order, i.e. the earliest later encounter.
+    When that candidate is the stay itself (a discharge recorded before the
+    admission), the next one is taken from the stay's own candidate row.  No
+    pairs are generated, and hot patients take the balanced path of
+    ``previous_in_group``.
     """
     docs = encounters.dropDuplicates(["encounter_id"]).where(F.col("nhs_number").isNotNull())
     kind = F.col("encounter_type")
@@ -150,14 +162,13 @@ def readmissions(encounters: DataFrame, within_hours: int = 720) -> DataFrame:
     candidates = docs.where(kind.isin("Inpatient", "Emergency")).select(
         "nhs_number", "encounter_id", F.col("encounter_date").alias("t"), F.lit(1).alias("k"))
     events = index.unionByName(candidates)
-    later = (Window.partitionBy("nhs_number")
-             .orderBy(F.col("t").desc_nulls_last(), F.col("k").asc(),
-                      F.col("encounter_id").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    nearest = F.last(F.when((F.col("k") == 1) & F.col("t").isNotNull(),
-                            F.struct(F.col("t"), F.col("encounter_id").alias("id"))),
-                     ignorenulls=True).over(later)
-    marked = events.withColumn("next", nearest)
+    order = [F.col("t").desc_nulls_last(), F.col("k").asc(), F.col("encounter_id").desc()]
+    mark = F.when((F.col("k") == 1) & F.col("t").isNotNull(),
+                  F.struct(F.col("nhs_number").alias("g"), F.col("t"),
+                           F.col("encounter_id").alias("id")))
+    scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot)
+    marked = scanned.withColumn(
+        "next", F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev")))
     stays = marked.where(F.col("k") == 0).select("nhs_number", "encounter_id",
                                                  F.col("t").alias("discharge"),
                                                  F.col("next").alias("first"))

@@ -96,3 +96,14 @@ def test_identity_clusters_link_transitively(spark):
     got = {r.patient_id: (r.person_id, r.size)
            for r in identity.patient_identity_clusters(df).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_balanced_path_matches_reference(spark, folder):
+    from clinstar.operators import pathways
+    f = Feeds.open(spark, data_dir(folder))
+    timeline = pathways.patient_timeline(f.typed("encounters"), f.typed("lab_results"),
+                                         f.typed("appointments"), force_hot=True)
+    assert_matches_sql(timeline, pathway_jobs.PATIENT_TIMELINE_SQL, data_dir(folder))
+    stays = pathways.readmissions(f.encounters, 720, force_hot=True)
+    assert_matches_sql(stays, pathway_jobs.READMISSIONS_30D_SQL, data_dir(folder))
