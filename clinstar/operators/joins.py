@@ -35,6 +35,27 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [row[0] for row in counts.select(key).collect()]
 
 
+def hot_keys_of(frames: dict[str, DataFrame], key: str) -> dict[str, list]:
+    """``hot_keys`` of several tables in one job; each judged against its own size."""
+    names = list(frames)
+    spark = frames[names[0]].sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions")) * _HOT_SHARE_DIVISOR
+    tagged = None
+    for name in names:
+        part = frames[name].select(F.lit(name).alias("_table"), F.col(key).alias("_key"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    totals = tagged.groupBy("_table").agg(F.count(F.lit(1)).alias("_total"))
+    counts = (tagged.where(F.col("_key").isNotNull())
+              .groupBy("_table", "_key").agg(F.count(F.lit(1)).alias("_rows")))
+    # One row per table in ``totals``.
+    hot = (counts.join(F.broadcast(totals), "_table")
+           .where(F.col("_rows") * F.lit(limit) > F.col("_total")))
+    found: dict[str, list] = {name: [] for name in names}
+    for row in hot.select("_table", "_key").collect():
+        found[row[0]].append(row[1])
+    return found
+
+
 def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
                         salt_by: Sequence[str], buckets: int = 16,
                         hot: list | None = None) -> DataFrame:

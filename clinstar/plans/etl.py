@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clinstar.functions.identifiers import number_is_valid
 from clinstar.operators import analytics, quality, star
+from clinstar.operators.joins import hot_keys_of
 from clinstar.plans._sql import percent, repaired_number
 from clinstar.plans import star as star_jobs
 from clinstar.sources import warehouse as wh
@@ -90,6 +91,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         observed_in[table].append(obs)
         return df
 
+    activity = ("encounters", "lab_results", "appointments")
+    hot = hot_keys_of({name: feeds.typed(name) for name in activity}, "nhs_number")
+
     versions: dict[str, str] = {}
     path, report.rows_out["dim_patient"] = wh.write_version(
         star.dim_patient(feed("dim_patient", "patients")), root, "dim_patient", run_id)
@@ -101,12 +105,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
             feed("dim_date", "encounters"), feed("dim_date", "lab_results"),
             feed("dim_date", "appointments"))),
         "dim_diagnosis": lambda: star.dim_diagnosis(feed("dim_diagnosis", "encounters")),
-        "fact_encounters": lambda: star.fact_encounters(feed("fact_encounters", "encounters"),
-                                                        stored_dim),
-        "fact_lab_tests": lambda: star.fact_lab_tests(feed("fact_lab_tests", "lab_results"),
-                                                      stored_dim),
+        "fact_encounters": lambda: star.fact_encounters(
+            feed("fact_encounters", "encounters"), stored_dim, hot["encounters"]),
+        "fact_lab_tests": lambda: star.fact_lab_tests(
+            feed("fact_lab_tests", "lab_results"), stored_dim, hot["lab_results"]),
         "fact_appointments": lambda: star.fact_appointments(
-            feed("fact_appointments", "appointments"), stored_dim),
+            feed("fact_appointments", "appointments"), stored_dim, hot["appointments"]),
     }
     for table, build in builds.items():
         versions[table], report.rows_out[table] = wh.write_version(build(), root, table, run_id)
@@ -115,14 +119,24 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         wh.point_table(spark, database, table, versions[table])
         report.rows_in[table] = sum(_rows(o) for o in observed_in[table])
 
+    stored = stored_row_counts(spark, database, WAREHOUSE_TABLES)
     for table in WAREHOUSE_TABLES:
-        stored = wh.open_table(spark, database, table).count()
-        if stored != report.rows_out[table]:
-            raise RuntimeError(f"{database}.{table} holds {stored} rows, "
+        if stored[table] != report.rows_out[table]:
+            raise RuntimeError(f"{database}.{table} holds {stored[table]} rows, "
                                f"{report.rows_out[table]} were written")
     return report
 
 
+def stored_row_counts(spark: SparkSession, database: str, tables) -> dict[str, int]:
+    """Row counts of stored tables, all counted in one job."""
+    counts = None
+    for table in tables:
+        one = wh.open_table(spark, database, table).select(
+            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        counts = one if counts is None else counts.unionByName(one)
+    return {r.table_name: r.row_count for r in counts.collect()}
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()],
                                  "table_name string, row_count bigint")
@@ -136,8 +150,8 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """Every stored table of ``database`` with its row count."""
-    counts = {t: wh.open_table(spark, database, t).count() for t in wh.stored_tables(spark, database)}
-    return _counts_frame(spark, counts)
+    return _counts_frame(spark, stored_row_counts(spark, database,
+                                                  wh.stored_tables(spark, database)))
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
