@@ -9,7 +9,10 @@ matching dimension rows once per salt.  Cold keys join unchanged.
 
 The hot-key list is bounded by construction: a key is hot when it holds more
 than ``1 / (4 * partitions)`` of the rows, so at most ``4 * partitions`` keys
-qualify.  The list travels to the executors as a literal set.
+qualify.  A key must also hold more than ``spark.clinstar.hotKeyMinRows``
+rows (default one million): below that a single task handles it easily and
+salting would only add work.  The list travels to the executors as a
+literal set.
 """
 
 from __future__ import annotations
@@ -20,6 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HOT_SHARE_DIVISOR = 4
+HOT_MIN_ROWS_SETTING = "spark.clinstar.hotKeyMinRows"
+_DEFAULT_HOT_MIN_ROWS = 1_000_000
+
+
+def hot_min_rows(spark) -> int:
+    return int(spark.conf.get(HOT_MIN_ROWS_SETTING, str(_DEFAULT_HOT_MIN_ROWS)))
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -30,7 +39,8 @@ def hot_keys(df: DataFrame, key: str) -> list:
     total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.where(F.col(key).isNotNull())
                 .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") * F.lit(limit) > total))
+                .where((F.col("_rows") * F.lit(limit) > total)
+                       & (F.col("_rows") > F.lit(hot_min_rows(spark)))))
     # At most ``limit`` keys can pass the filter.
     return [row[0] for row in counts.select(key).collect()]
 
@@ -49,7 +59,8 @@ def hot_keys_of(frames: dict[str, DataFrame], key: str) -> dict[str, list]:
               .groupBy("_table", "_key").agg(F.count(F.lit(1)).alias("_rows")))
     # One row per table in ``totals``.
     hot = (counts.join(F.broadcast(totals), "_table")
-           .where(F.col("_rows") * F.lit(limit) > F.col("_total")))
+           .where((F.col("_rows") * F.lit(limit) > F.col("_total"))
+                  & (F.col("_rows") > F.lit(hot_min_rows(spark)))))
     found: dict[str, list] = {name: [] for name in names}
     for row in hot.select("_table", "_key").collect():
         found[row[0]].append(row[1])

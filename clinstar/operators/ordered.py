@@ -32,12 +32,12 @@ from clinstar.operators.keys import dense_keys
 _BLOCKS_PER_PARTITION = 4
 
 
-def _split(df: DataFrame, group: str,
-           force_hot: bool) -> tuple[DataFrame | None, DataFrame | None]:
+def _split(df: DataFrame, group: str, force_hot: bool,
+           hot: list | None) -> tuple[DataFrame | None, DataFrame | None]:
     """(rows of ordinary groups, rows of hot groups); None when there are none."""
     if force_hot:
         return None, df
-    hot = hot_keys(df, group)
+    hot = hot_keys(df, group) if hot is None else hot
     if not hot:
         return df, None
     is_hot = F.coalesce(F.col(group).isin(hot), F.lit(False))
@@ -93,7 +93,8 @@ def _windowed(df: DataFrame, group: str, order: Sequence[Column], value: Column,
 
 
 def previous_in_group(df: DataFrame, group: str, order: Sequence[Column], value: Column,
-                      with_seq: bool = False, force_hot: bool = False) -> DataFrame:
+                      with_seq: bool = False, force_hot: bool = False,
+                      hot: list | None = None) -> DataFrame:
     """Append ``_prev``: the last non-null ``value`` strictly before each row.
 
     "Before" is the ``order`` within the row's ``group``.  With ``with_seq``
@@ -101,12 +102,13 @@ def previous_in_group(df: DataFrame, group: str, order: Sequence[Column], value:
     ``value`` should carry the group (for instance as a struct field) when
     the caller must tell a same-group predecessor from none: on the balanced
     path a predecessor found in an earlier block may belong to another
-    group.
+    group.  ``hot`` may name the hot groups when the caller can find them
+    more cheaply than from ``df`` (any superset is correct).
     """
-    cold, hot = _split(df, group, force_hot)
-    if hot is None:
+    cold, hot_rows = _split(df, group, force_hot, hot)
+    if hot_rows is None:
         return _windowed(cold, group, order, value, with_seq)
-    balanced = _balanced(hot, group, order, value, with_seq)
+    balanced = _balanced(hot_rows, group, order, value, with_seq)
     if cold is None:
         return balanced
     return _windowed(cold, group, order, value, with_seq).unionByName(balanced)

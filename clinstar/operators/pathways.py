@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinstar.operators.joins import hot_keys
 from clinstar.operators.ordered import previous_in_group
 
 ACTIVITY_TOTALS = ("total_encounters", "total_lab_tests", "total_appointments")
@@ -134,8 +135,13 @@ def patient_timeline(encounters: DataFrame, lab_results: DataFrame,
     events = timeline_events(encounters, lab_results, appointments)
     order = [F.col("event_time").asc(), F.col("kind").asc(), F.col("event_id").asc()]
     mark = F.struct(F.col("nhs_number").alias("g"), F.col("event_time").alias("t"))
+    # A patient has no more events than feed rows, so hot numbers are found
+    # from the feeds' number columns alone.
+    numbers = (encounters.select("nhs_number").unionByName(lab_results.select("nhs_number"))
+               .unionByName(appointments.select("nhs_number")))
+    hot = None if force_hot else hot_keys(numbers, "nhs_number")
     ranked = previous_in_group(events, "nhs_number", order, mark, with_seq=True,
-                               force_hot=force_hot)
+                               force_hot=force_hot, hot=hot)
     previous = F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev.t"))
     return ranked.select(
         "nhs_number", F.col("_seq").alias("seq"), "event_time", "kind", "event_id",
@@ -166,7 +172,8 @@ def readmissions(encounters: DataFrame, within_hours: int = 720,
     mark = F.when((F.col("k") == 1) & F.col("t").isNotNull(),
                   F.struct(F.col("nhs_number").alias("g"), F.col("t"),
                            F.col("encounter_id").alias("id")))
-    scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot)
+    hot = None if force_hot else hot_keys(docs.select("nhs_number"), "nhs_number")
+    scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot, hot=hot)
     marked = scanned.withColumn(
         "next", F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev")))
     stays = marked.where(F.col("k") == 0).select("nhs_number", "encounter_id",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.operators.current import latest_versions
+from clinstar.operators.joins import skew_safe_left_join
 from clinstar.session import scratch_path
 
 DNA = "DNA (Did Not Attend)"
@@ -43,8 +44,9 @@ def appointment_features(appointments: DataFrame, patients: DataFrame,
     history = (rows.where(F.col("label").isNotNull() & F.col("nhs_number").isNotNull())
                .groupBy("nhs_number")
                .agg(F.count(F.lit(1)).alias("_seen"), F.sum("label").alias("_dna")))
-    rows = rows.join(history, "nhs_number", "left").join(_patient_ages(patients), "nhs_number",
-                                                        "left")
+    # One row per number on the right; hot numbers on the left are salted.
+    per_number = history.join(_patient_ages(patients), "nhs_number", "full")
+    rows = skew_safe_left_join(rows, per_number, "nhs_number", ["appointment_id"])
     in_history = F.col("label").isNotNull() & F.col("nhs_number").isNotNull()
     own = F.when(in_history, F.col("label")).otherwise(F.lit(0.0))
     counted = F.when(in_history, 1).otherwise(0)

@@ -29,6 +29,9 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="clinstar-tests-")
     session = build_session("local[4]", app_name="clinstar-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoints,
+                                   # Treat every key above its share as hot, so the
+                                   # salted and balanced paths run on small tables.
+                                   "spark.clinstar.hotKeyMinRows": "0",
                                    "spark.sql.warehouse.dir": os.path.join(checkpoints, "wh")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
