@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinstar.operators.joins import hot_keys, skew_safe_left_join
 from clinstar.session import work_dir
 
 
@@ -63,10 +64,13 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, ke
     work_dir(nodes.sparkSession)
     labels = nodes.select(F.col(node), F.col(node).alias("label")).checkpoint()
     links = memberships.select(node, key).checkpoint()
+    # A key shared by very many nodes (a placeholder number) is salted when
+    # its label is sent back to its nodes.
+    hot = hot_keys(links, key)
     for _ in range(max_rounds):
         key_labels = (links.join(labels, node)
                       .groupBy(key).agg(F.min("label").alias("key_label")))
-        offered = (links.join(key_labels, key)
+        offered = (skew_safe_left_join(links, key_labels, key, [node], hot=hot)
                    .groupBy(node).agg(F.min("key_label").alias("offer")))
         updated = (labels.join(offered, node, "left")
                    .select(node, F.least(F.col("label"), F.coalesce("offer", "label"))

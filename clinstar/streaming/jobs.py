@@ -13,9 +13,11 @@ and neither loses nor repeats rows:
   ignored).  Exact repeats are removed within a 48-hour watermark on the
   arrival time, which bounds that state; the daily counts are upserted into
   a stored table after every micro-batch.
-* ``attendance_by_site`` - appointment updates are merged into a
-  current-state table (latest version wins, so replays are harmless) and
-  the per site/day/status counts are republished from it.
+* ``attendance_by_site`` - a custom stateful operator keeps each
+  appointment's latest version in the state store and turns every change
+  of its site, day or status into -1/+1 deltas, which are added to a small
+  counts table; the table remembers the last batch applied, so a replayed
+  batch is skipped.
 
 Stored tables are replaced through ``publish``: each micro-batch writes a new
 version folder and then switches the catalog table, so a failure mid-batch
@@ -29,7 +31,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import merge_current
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import typed_encounters
 from clinstar.sources.schemas import read_schema
@@ -114,21 +115,78 @@ def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root:
     return _run(writer, checkpoint, available_now)
 
 
+_GROUP = ("location", "appointment_date", "attendance_status")
+_TRACK_STATE = ("version string, location string, appointment_date date, "
+                "attendance_status string")
+_TRACK_OUTPUT = ("location string, appointment_date date, attendance_status string, "
+                 "delta long")
+
+
+def _ordering(version: tuple) -> tuple:
+    # Nulls sort first, as in a struct comparison.
+    return tuple((v is not None, v if v is not None else "") for v in version)
+
+
+def track_latest(key, batches, state):
+    """Keep an appointment's latest version; emit -1/+1 when its group changes.
+
+    Runs once per appointment id per micro-batch on the few versions that
+    arrived for it.  The state holds (version, location, date, status) of the
+    latest version seen, where ``version`` is last_updated as sortable text.
+    """
+    import pandas as pd
+
+    stored = tuple(state.get) if state.exists else None
+    best = stored
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            candidate = (row.version, row.location, row.appointment_date, row.attendance_status)
+            if best is None or _ordering(candidate) > _ordering(best):
+                best = candidate
+    if best is None or best == stored:
+        return
+    changes = []
+    if stored is not None:
+        changes.append((*stored[1:], -1))
+    changes.append((*best[1:], 1))
+    state.update(best)
+    yield pd.DataFrame(changes, columns=[*_GROUP, "delta"])
+
+
 def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True, table: str = "attendance_by_site"):
-    """Keep ``database.table`` = latest-status appointments per site, day and status."""
+    """Keep ``database.table`` = latest-status appointments per site, day and status.
+
+    The latest version of every appointment lives in the streaming state
+    store (partitioned by appointment id); each micro-batch only touches the
+    appointments it carries.  Their group changes are summed and added to
+    the counts table, which records the last batch applied so a replayed
+    batch is skipped.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     updates = read_feed_stream(spark, source_dir, "appointments", max_files_per_trigger)
-    state = f"{table}_appointments"
+    versions = updates.select(
+        "appointment_id",
+        F.date_format("last_updated", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("version"),
+        *_GROUP)
+    deltas = versions.groupBy("appointment_id").applyInPandasWithState(
+        track_latest, _TRACK_OUTPUT, _TRACK_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        merge_current(spark, batch, database, state, "appointment_id", "last_updated", root,
-                      version)
-        current = wh.open_table(spark, database, state)
-        counts = current.groupBy("location", "appointment_date", "attendance_status").agg(
-            F.count(F.lit(1)).alias("appointments"))
-        wh.publish(spark, counts, database, table, root, version)
-
-    writer = updates.writeStream.foreachBatch(apply)
+        change = batch.groupBy(*_GROUP).agg(F.sum("delta").alias("appointments"))
+        merged = change
+        if wh.table_exists(spark, database, table):
+            stored = wh.open_table(spark, database, table)
+            applied = stored.select(F.max("applied_batch")).first()[0]
+            if applied is not None and applied >= batch_id:
+                return
+            merged = stored.select(*_GROUP, "appointments").unionByName(change)
+        counts = (merged.groupBy(*_GROUP).agg(F.sum("appointments").alias("appointments"))
+                  .where(F.col("appointments") != 0)
+                  .withColumn("applied_batch", F.lit(batch_id).cast("long")))
+        wh.publish(spark, counts, database, table, root, _version(batch_id))
+
+    writer = deltas.writeStream.outputMode("append").foreachBatch(apply)
     return _run(writer, checkpoint, available_now)
