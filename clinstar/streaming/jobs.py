@@ -13,11 +13,11 @@ and neither loses nor repeats rows:
   ignored).  Exact repeats are removed within a 48-hour watermark on the
   arrival time, which bounds that state; the daily counts are upserted into
   a stored table after every micro-batch.
-* ``attendance_by_site`` - a custom stateful operator keeps each
-  appointment's latest version in the state store and turns every change
-  of its site, day or status into -1/+1 deltas, which are added to a small
-  counts table; the table remembers the last batch applied, so a replayed
-  batch is skipped.
+* ``attendance_by_site`` - each appointment's latest version is kept in a
+  state table hash-partitioned by appointment id; a micro-batch reads and
+  rewrites only the buckets it touches and adds the -1/+1 changes of its
+  appointments' site, day and status to a small counts table, which
+  remembers the last batch applied so a replay does not count twice.
 
 Stored tables are replaced through ``publish``: each micro-batch writes a new
 version folder and then switches the catalog table, so a failure mid-batch
@@ -31,6 +31,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.operators.current import latest_versions
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import typed_encounters
 from clinstar.sources.schemas import read_schema
@@ -116,77 +117,73 @@ def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root:
 
 
 _GROUP = ("location", "appointment_date", "attendance_status")
-_TRACK_STATE = ("version string, location string, appointment_date date, "
-                "attendance_status string")
-_TRACK_OUTPUT = ("location string, appointment_date date, attendance_status string, "
-                 "delta long")
+_STATE_COLUMNS = ("appointment_id", "last_updated", *_GROUP)
 
 
-def _ordering(version: tuple) -> tuple:
-    # Nulls sort first, as in a struct comparison.
-    return tuple((v is not None, v if v is not None else "") for v in version)
-
-
-def track_latest(key, batches, state):
-    """Keep an appointment's latest version; emit -1/+1 when its group changes.
-
-    Runs once per appointment id per micro-batch on the few versions that
-    arrived for it.  The state holds (version, location, date, status) of the
-    latest version seen, where ``version`` is last_updated as sortable text.
-    """
-    import pandas as pd
-
-    stored = tuple(state.get) if state.exists else None
-    best = stored
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            candidate = (row.version, row.location, row.appointment_date, row.attendance_status)
-            if best is None or _ordering(candidate) > _ordering(best):
-                best = candidate
-    if best is None or best == stored:
-        return
-    changes = []
-    if stored is not None:
-        changes.append((*stored[1:], -1))
-    changes.append((*best[1:], 1))
-    state.update(best)
-    yield pd.DataFrame(changes, columns=[*_GROUP, "delta"])
+def _read_state(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """The stored current versions in ``buckets`` (a partition-pruned read)."""
+    try:
+        state = spark.read.parquet(path)
+    except Exception as exc:  # no state yet: the first batch creates it
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return state.where(F.col("bucket").isin(buckets)).select(*_STATE_COLUMNS, "bucket")
 
 
 def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, table: str = "attendance_by_site"):
+                       available_now: bool = True, table: str = "attendance_by_site",
+                       state_buckets: int = 64):
     """Keep ``database.table`` = latest-status appointments per site, day and status.
 
-    The latest version of every appointment lives in the streaming state
-    store (partitioned by appointment id); each micro-batch only touches the
-    appointments it carries.  Their group changes are summed and added to
-    the counts table, which records the last batch applied so a replayed
-    batch is skipped.
+    The latest version of every appointment is kept in a state table
+    hash-partitioned into ``state_buckets`` buckets by appointment id.  Each
+    micro-batch reads only the buckets its appointments fall in, reduces
+    stored and new versions to the latest per appointment, turns the change
+    of each touched appointment into -1 (old site/day/status) and +1 (new)
+    deltas added to the counts table, and rewrites only the touched buckets
+    (dynamic partition overwrite).  The counts table records the last batch
+    applied: a replayed batch skips the counts and re-applies the
+    idempotent state merge.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     updates = read_feed_stream(spark, source_dir, "appointments", max_files_per_trigger)
-    versions = updates.select(
-        "appointment_id",
-        F.date_format("last_updated", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("version"),
-        *_GROUP)
-    deltas = versions.groupBy("appointment_id").applyInPandasWithState(
-        track_latest, _TRACK_OUTPUT, _TRACK_STATE, "append", GroupStateTimeout.NoTimeout)
+    state_path = f"{root}/{table}_state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy(*_GROUP).agg(F.sum("delta").alias("appointments"))
-        merged = change
-        if wh.table_exists(spark, database, table):
-            stored = wh.open_table(spark, database, table)
-            applied = stored.select(F.max("applied_batch")).first()[0]
-            if applied is not None and applied >= batch_id:
-                return
-            merged = stored.select(*_GROUP, "appointments").unionByName(change)
-        counts = (merged.groupBy(*_GROUP).agg(F.sum("appointments").alias("appointments"))
-                  .where(F.col("appointments") != 0)
-                  .withColumn("applied_batch", F.lit(batch_id).cast("long")))
-        wh.publish(spark, counts, database, table, root, _version(batch_id))
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(apply)
+        bucket = F.pmod(F.xxhash64("appointment_id"), F.lit(state_buckets)).cast("int")
+        arrived = batch.select(*_STATE_COLUMNS).withColumn("bucket", bucket)
+        touched = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = _read_state(spark, state_path, touched)
+        latest_new = latest_versions(arrived, "appointment_id", "last_updated")
+        merged = latest_new if stored is None else latest_versions(
+            stored.unionByName(arrived), "appointment_id", "last_updated")
+        # Cut the lineage to the stored buckets before they are overwritten.
+        merged = merged.checkpoint()
+
+        counted = wh.table_exists(spark, database, table)
+        applied = (wh.open_table(spark, database, table).select(F.max("applied_batch")).first()[0]
+                   if counted else None)
+        if applied is None or applied < batch_id:
+            ids = latest_new.select("appointment_id")
+            now = merged.join(ids, "appointment_id", "left_semi").select(
+                *_GROUP, F.lit(1).alias("delta"))
+            change = now
+            if stored is not None:
+                before = stored.join(ids, "appointment_id", "left_semi").select(
+                    *_GROUP, F.lit(-1).alias("delta"))
+                change = now.unionByName(before)
+            totals = change.select(*_GROUP, F.col("delta").alias("appointments"))
+            if counted:
+                totals = wh.open_table(spark, database, table).select(
+                    *_GROUP, "appointments").unionByName(totals)
+            counts = (totals.groupBy(*_GROUP).agg(F.sum("appointments").alias("appointments"))
+                      .where(F.col("appointments") != 0)
+                      .withColumn("applied_batch", F.lit(batch_id).cast("long")))
+            wh.publish(spark, counts, database, table, root, _version(batch_id))
+        wh.land_partitioned(merged, state_path, "bucket")
+
+    writer = updates.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)
