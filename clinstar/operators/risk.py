@@ -78,7 +78,7 @@ def _pipeline(reg_param: float) -> Pipeline:
         VectorAssembler(inputCols=[*NUMERIC, *encoded], outputCol="features",
                         handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           elasticNetParam=0.0, standardization=True, maxIter=50),
+                           elasticNetParam=0.0, standardization=True, maxIter=25, tol=1e-5),
     ])
 
 
