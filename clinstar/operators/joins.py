@@ -7,7 +7,9 @@ rows.  A sort-merge join sends every row of a key to one task, so
 spreads each hot key's rows over ``buckets`` salts and replicates the few
 matching dimension rows once per salt.  Cold keys join unchanged.
 
-The hot-key list is bounded by construction: a key is hot when it holds more
+Each hot key gets about one average partition of rows per salt bucket (at
+most 1,024 buckets), so even a key holding a third of all rows is spread
+over many tasks.  The hot-key list is bounded by construction: a key is hot when it holds more
 than ``1 / (4 * partitions)`` of the rows, so at most ``4 * partitions`` keys
 qualify.  A key must also hold more than ``spark.clinstar.hotKeyMinRows``
 rows (default one million): below that a single task handles it easily and
@@ -21,8 +23,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _HOT_SHARE_DIVISOR = 4
+_MAX_SALTS = 1024
 HOT_MIN_ROWS_SETTING = "spark.clinstar.hotKeyMinRows"
 _DEFAULT_HOT_MIN_ROWS = 1_000_000
 
@@ -31,25 +35,42 @@ def hot_min_rows(spark) -> int:
     return int(spark.conf.get(HOT_MIN_ROWS_SETTING, str(_DEFAULT_HOT_MIN_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """Non-null values of ``key`` holding more rows than a quarter partition."""
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: int, total: int, parts: int) -> int:
+    """About one average partition of rows per salt bucket."""
+    spread = -(-rows * parts // max(total, 1))
+    return int(min(_MAX_SALTS, max(2, spread)))
+
+
+def hot_key_salts(df: DataFrame, key: str) -> dict:
+    """Hot values of ``key`` mapped to the number of salt buckets each needs."""
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _partitions(spark)
     limit = parts * _HOT_SHARE_DIVISOR
     total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.where(F.col(key).isNotNull())
                 .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
                 .where((F.col("_rows") * F.lit(limit) > total)
-                       & (F.col("_rows") > F.lit(hot_min_rows(spark)))))
+                       & (F.col("_rows") > F.lit(hot_min_rows(spark))))
+                .select(key, "_rows", total.alias("_total")))
     # At most ``limit`` keys can pass the filter.
-    return [row[0] for row in counts.select(key).collect()]
+    return {row[0]: _salts(row[1], row[2], parts) for row in counts.collect()}
 
 
-def hot_keys_of(frames: dict[str, DataFrame], key: str) -> dict[str, list]:
-    """``hot_keys`` of several tables in one job; each judged against its own size."""
+def hot_keys(df: DataFrame, key: str) -> list:
+    """Non-null values of ``key`` holding more rows than a quarter partition."""
+    return list(hot_key_salts(df, key))
+
+
+def hot_keys_of(frames: dict[str, DataFrame], key: str) -> dict[str, dict]:
+    """``hot_key_salts`` of several tables in one job; each judged against its own size."""
     names = list(frames)
     spark = frames[names[0]].sparkSession
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions")) * _HOT_SHARE_DIVISOR
+    parts = _partitions(spark)
+    limit = parts * _HOT_SHARE_DIVISOR
     tagged = None
     for name in names:
         part = frames[name].select(F.lit(name).alias("_table"), F.col(key).alias("_key"))
@@ -61,28 +82,42 @@ def hot_keys_of(frames: dict[str, DataFrame], key: str) -> dict[str, list]:
     hot = (counts.join(F.broadcast(totals), "_table")
            .where((F.col("_rows") * F.lit(limit) > F.col("_total"))
                   & (F.col("_rows") > F.lit(hot_min_rows(spark)))))
-    found: dict[str, list] = {name: [] for name in names}
-    for row in hot.select("_table", "_key").collect():
-        found[row[0]].append(row[1])
+    found: dict[str, dict] = {name: {} for name in names}
+    for row in hot.select("_table", "_key", "_rows", "_total").collect():
+        found[row[0]][row[1]] = _salts(row[2], row[3], parts)
     return found
 
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
-                        salt_by: Sequence[str], buckets: int = 16,
-                        hot: list | None = None) -> DataFrame:
+                        salt_by: Sequence[str], hot: dict | list | None = None) -> DataFrame:
     """``left.join(right, key, "left")`` with hot keys salted on both sides.
 
+    ``hot`` maps hot keys to their salt counts (found from ``left`` when
+    omitted; a plain list gets 16 salts each).  The (key, salts) table has
+    at most ``4 * partitions`` rows and is broadcast to both sides.
     ``salt_by`` names left columns whose hash spreads a hot key's rows; the
     salt is a deterministic function of the row, so a re-run task sends each
     row to the same place.  Null keys match nothing, as in any equi-join.
     """
-    hot = hot_keys(left, key) if hot is None else hot
+    hot = hot_key_salts(left, key) if hot is None else hot
     if not hot:
         return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_by), F.lit(buckets))).otherwise(F.lit(0)))
-    zero, last = F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(zero, last)).otherwise(F.array(zero))))
+    if not isinstance(hot, dict):
+        hot = {k: 16 for k in hot}
+    spark = left.sparkSession
+    schema = StructType([StructField(key, left.schema[key].dataType, True),
+                         StructField("_salts", LongType(), False)])
+    salts = F.broadcast(spark.createDataFrame([(k, int(n)) for k, n in hot.items()], schema))
+    salted_left = (left.join(salts, key, "left")
+                   .withColumn("_salt", F.when(F.col("_salts").isNotNull(),
+                                               F.pmod(F.xxhash64(*salt_by), F.col("_salts")))
+                               .otherwise(F.lit(0).cast("long")))
+                   .drop("_salts"))
+    zero = F.lit(0).cast("long")
+    salted_right = (right.join(salts, key, "left")
+                    .withColumn("_salt", F.explode(
+                        F.when(F.col("_salts").isNotNull(),
+                               F.sequence(zero, F.col("_salts") - 1))
+                        .otherwise(F.array(zero))))
+                    .drop("_salts"))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

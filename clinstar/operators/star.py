@@ -45,12 +45,12 @@ def _patient_lookup(dim: DataFrame) -> DataFrame:
 
 
 def _fact(activity: DataFrame, dim: DataFrame, columns: tuple[str, ...], date_col: str,
-          salt_by: list[str], hot: list | None) -> DataFrame:
+          salt_by: list[str], hot: dict | list | None) -> DataFrame:
     linked = skew_safe_left_join(activity, _patient_lookup(dim), "nhs_number", salt_by, hot=hot)
     return linked.withColumn("date_key", date_key(date_col)).select(*columns)
 
 
-def fact_encounters(encounters: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+def fact_encounters(encounters: DataFrame, dim: DataFrame, hot: dict | list | None = None) -> DataFrame:
     """Encounters (numbers already repaired) with patient and date keys.
 
     ``hot`` lists numbers to salt; by default they are found from the feed.
@@ -59,7 +59,7 @@ def fact_encounters(encounters: DataFrame, dim: DataFrame, hot: list | None = No
                  ["encounter_id", "created_timestamp"], hot)
 
 
-def fact_lab_tests(lab_results: DataFrame, dim: DataFrame, hot: list | None = None) -> DataFrame:
+def fact_lab_tests(lab_results: DataFrame, dim: DataFrame, hot: dict | list | None = None) -> DataFrame:
     """Lab component rows with patient key and the order's date key.
 
     Pending, rejected, repeated and corrected rows all stay.
@@ -69,7 +69,7 @@ def fact_lab_tests(lab_results: DataFrame, dim: DataFrame, hot: list | None = No
 
 
 def fact_appointments(appointments: DataFrame, dim: DataFrame,
-                      hot: list | None = None) -> DataFrame:
+                      hot: dict | list | None = None) -> DataFrame:
     """Appointment rows (every version) with patient and date keys."""
     return _fact(appointments, dim, FACT_APPOINTMENT_COLUMNS, "appointment_date",
                  ["appointment_id", "last_updated"], hot)

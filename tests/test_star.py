@@ -72,3 +72,21 @@ def test_fact_keeps_orphans_and_multiplies_shared_numbers(spark):
     got = sorted((r.test_id, r.patient_key, r.date_key) for r in fact.collect())
     assert got == [("L1", 1, 20240101), ("L1", 2, 20240101), ("L2", None, 20240101),
                    ("L3", None, 20240101)]
+
+
+def test_salted_join_equals_plain_left_join(spark):
+    from clinstar.operators.joins import hot_key_salts, skew_safe_left_join
+    # One number carries most rows; another appears on both sides twice.
+    left = spark.createDataFrame(
+        [(f"L{i}", "HOT" if i % 10 else f"N{i % 7}") for i in range(3000)]
+        + [("X1", None), ("X2", "TWICE")], "id string, nhs_number string")
+    right = spark.createDataFrame(
+        [("HOT", 1), ("TWICE", 2), ("TWICE", 3)] + [(f"N{i}", 10 + i) for i in range(5)],
+        "nhs_number string, patient_key int")
+    salts = hot_key_salts(left, "nhs_number")
+    assert salts.get("HOT", 0) >= 2
+    salted = skew_safe_left_join(left, right, "nhs_number", ["id"], hot=salts)
+    plain = left.join(right, "nhs_number", "left")
+    cols = ["id", "nhs_number", "patient_key"]
+    assert sorted(map(tuple, salted.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, plain.select(*cols).collect()), key=repr)
