@@ -80,6 +80,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     root = root or f"{wh.default_root(spark)}/{database}"
     run_id = run_id or wh.new_run_id()
     feeds = Feeds.open(spark, source_dir, fmt, encounters_fmt)
+    for name in ("patients", "encounters", "lab_results", "appointments"):
+        feeds.table(name)  # fail before anything is written if a feed is missing
     report = LoadReport(run_id=run_id, database=database)
     report.quality = quality_measures(feeds)
     log.info("run %s quality %s", run_id, report.quality)
@@ -113,7 +115,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
             feed("fact_appointments", "appointments"), stored_dim, hot["appointments"]),
     }
     for table, build in builds.items():
-        versions[table], report.rows_out[table] = wh.write_version(build(), root, table, run_id)
+        versions[table], report.rows_out[table] = wh.write_version(
+            _clustered(table, build()), root, table, run_id)
 
     for table in WAREHOUSE_TABLES:
         wh.point_table(spark, database, table, versions[table])
@@ -137,6 +140,12 @@ def stored_row_counts(spark: SparkSession, database: str, tables) -> dict[str, i
     return {r.table_name: r.row_count for r in counts.collect()}
 
 
+def _clustered(table: str, df: DataFrame) -> DataFrame:
+    """Facts are sorted by date key within each file, so Parquet min/max
+    statistics let date-filtered reads skip row groups (no extra shuffle)."""
+    return df.sortWithinPartitions("date_key") if table in FACTS else df
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()],
                                  "table_name string, row_count bigint")

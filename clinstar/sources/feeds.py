@@ -14,8 +14,6 @@ waits become whole minutes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -107,38 +105,49 @@ TYPERS = {
 }
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The raw feeds and code lists of one drop folder, read lazily."""
+    """The raw feeds and code lists of one drop folder.
+
+    Each table is opened on first use, so a job that needs one feed lists
+    and plans only that feed's files.
+    """
+
+    TABLES = ("patients", "encounters", "lab_results", "appointments",
+              "diagnosis_codes", "formulary", "lab_panels")
 
-    patients: DataFrame
-    encounters: DataFrame
-    lab_results: DataFrame
-    appointments: DataFrame
-    diagnosis_codes: DataFrame
-    formulary: DataFrame
-    lab_panels: DataFrame
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                 encounters_fmt: str | None = None):
+        self._spark = spark
+        self._source_dir = source_dir
+        self._formats = {name: fmt for name in self.TABLES}
+        self._formats["encounters"] = encounters_fmt or fmt
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet",
              encounters_fmt: str | None = None) -> "Feeds":
-        """Open every feed of ``source_dir`` named ``<feed>.<fmt>``.
+        """Feeds of ``source_dir`` named ``<feed>.<fmt>``.
 
         Encounter documents may use a different format (JSON) from the flat
         feeds (CSV); code lists use the flat format.
         """
-        enc_fmt = encounters_fmt or fmt
-        read = lambda name, f: read_feed(spark, feed_path(source_dir, name, f), name, f)
-        return cls(
-            patients=read("patients", fmt),
-            encounters=read("encounters", enc_fmt),
-            lab_results=read("lab_results", fmt),
-            appointments=read("appointments", fmt),
-            diagnosis_codes=read("diagnosis_codes", fmt),
-            formulary=read("formulary", fmt),
-            lab_panels=read("lab_panels", fmt),
-        )
+        return cls(spark, source_dir, fmt, encounters_fmt)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            fmt = self._formats[name]
+            self._opened[name] = read_feed(self._spark, feed_path(self._source_dir, name, fmt),
+                                           name, fmt)
+        return self._opened[name]
+
+    patients = property(lambda self: self.table("patients"))
+    encounters = property(lambda self: self.table("encounters"))
+    lab_results = property(lambda self: self.table("lab_results"))
+    appointments = property(lambda self: self.table("appointments"))
+    diagnosis_codes = property(lambda self: self.table("diagnosis_codes"))
+    formulary = property(lambda self: self.table("formulary"))
+    lab_panels = property(lambda self: self.table("lab_panels"))
 
     def typed(self, name: str) -> DataFrame:
         """Feed ``name`` in its landed form (numbers repaired)."""
-        return TYPERS[name](getattr(self, name))
+        return TYPERS[name](self.table(name))
