@@ -50,7 +50,7 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0))
+    return wh.observed(obs, "rows")
 
 
 def quality_measures(feeds: Feeds) -> dict[str, float | None]:
@@ -231,7 +231,7 @@ def ingest_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
         typed = typed.withColumn("number_valid", number_is_valid("nhs_number"))
     out = f"{root or wh.default_root(spark)}/landed/{feed}/run={run_id}"
     rows = wh.write_observed(typed, out)
-    malformed = int(observation.get.get("bad", 0))
+    malformed = wh.observed(observation, "bad")
     if malformed:
         log.warning("%s: %d malformed records in %s", feed, malformed, path)
     return IngestResult(spark.read.parquet(out), out, rows, malformed)

@@ -39,6 +39,10 @@ def stream_lab_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_attendance_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     database, base = _places(spark, source_dir, "attendance_by_site")
     jobs.attendance_by_site(spark, source_dir, database, f"{base}/tables", f"{base}/checkpoint")
+    if not wh.table_exists(spark, database, "attendance_by_site"):
+        # No appointment has arrived yet.
+        return spark.createDataFrame([], "location string, appointment_date date, "
+                                         "attendance_status string, appointments bigint")
     return wh.open_table(spark, database, "attendance_by_site").select(
         "location", "appointment_date", "attendance_status", "appointments")
 

@@ -48,6 +48,19 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"`{database}`.`{table}`")
 
 
+def observed(observation: Observation, name: str) -> int:
+    """A count recorded by ``observation`` during an action that has finished.
+
+    When the optimizer proves the observed input empty it drops the
+    observation from the plan, and no metrics are produced: that means zero.
+    """
+    try:
+        metrics = observation.get
+    except Exception:
+        return 0
+    return int(metrics.get(name) or 0)
+
+
 def write_observed(df: DataFrame, path: str, mode: str = "overwrite",
                    partition_by: list[str] | None = None, **options) -> int:
     """Write ``df`` as Parquet and return the number of rows written."""
@@ -58,7 +71,7 @@ def write_observed(df: DataFrame, path: str, mode: str = "overwrite",
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.parquet(path)
-    return int(observation.get.get("rows", 0))
+    return observed(observation, "rows")
 
 
 def write_version(df: DataFrame, root: str, table: str, run_id: str) -> tuple[str, int]:
