@@ -115,8 +115,12 @@ def land_partitioned(df: DataFrame, path: str, partition: str) -> int:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A flat table as CSV with a header, quoted fields and text kept as written."""
-    (df.write.mode("overwrite")
+    """A flat table as CSV with a header, quoted fields and text kept as written.
+
+    The target must not exist yet: files already at ``path`` are never
+    replaced.
+    """
+    (df.write.mode("errorifexists")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
@@ -124,8 +128,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Nested records as JSON Lines, keeping null fields."""
-    (df.write.mode("overwrite")
+    """Nested records as JSON Lines, keeping null fields; ``path`` must not exist yet."""
+    (df.write.mode("errorifexists")
      .option("ignoreNullFields", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
      .json(path))
