@@ -16,13 +16,11 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.operators.current import latest_versions
 from clinstar.operators.joins import skew_safe_left_join
-from clinstar.session import scratch_path
 
 DNA = "DNA (Did Not Attend)"
 CATEGORICAL = ("priority", "appointment_type", "specialty", "reminder_method")
@@ -82,26 +80,47 @@ def _pipeline(reg_param: float) -> Pipeline:
     ])
 
 
-def train_dna_model(features: DataFrame, reg_param: float = 0.01,
-                    model_dir: str | None = None) -> PipelineModel:
-    """Fit the model on rows with a known outcome.
+def train_dna_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the model on rows with a known outcome."""
+    return _pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
 
-    The fitted pipeline is saved to ``model_dir`` (default: a new folder
-    below the shared work folder) and loaded back: the stored copy is the
-    model of record, and the reloaded model carries no training summary, so
-    scoring tasks ship only coefficients.
+
+def margin_expression(model: PipelineModel) -> Column:
+    """The fitted linear predictor as a native column expression.
+
+    Numeric features enter with their coefficients; each categorical value
+    seen in training enters through a ``CASE`` on its label (unseen values
+    add nothing, as the encoder's dropped slot).  The coefficient and label
+    lists are bounded by the feature count, and scoring needs no model
+    object on the executors.
     """
-    fitted = _pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
-    path = model_dir or scratch_path(features.sparkSession, "dna-model")
-    fitted.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    indexer, _, _, regression = model.stages
+    weights = regression.coefficients.toArray()
+    margin = F.lit(float(regression.intercept))
+    for position, name in enumerate(NUMERIC):
+        margin = margin + F.col(name) * F.lit(float(weights[position]))
+    offset = len(NUMERIC)
+    for column, labels in zip(CATEGORICAL, indexer.labelsArray):
+        cases = None
+        for index, label in enumerate(labels):
+            term = F.when(F.col(f"{column}_cat") == F.lit(label),
+                          F.lit(float(weights[offset + index])))
+            cases = term if cases is None else cases.when(
+                F.col(f"{column}_cat") == F.lit(label), F.lit(float(weights[offset + index])))
+        if cases is not None:
+            margin = margin + cases.otherwise(F.lit(0.0))
+        # The indexer adds an "unknown" slot after the labels.
+        offset += len(labels) + 1
+    if offset != len(weights):
+        raise ValueError(f"feature layout has {offset} slots, the model {len(weights)}")
+    return margin
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of non-attendance for each row."""
-    scored = model.transform(features)
-    return scored.withColumn("dna_probability",
-                             vector_to_array(F.col("probability")).getItem(1))
+    margin = margin_expression(model)
+    return features.withColumn("dna_probability",
+                               F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 def dna_risk(appointments: DataFrame, patients: DataFrame, as_of: dt.date,

@@ -44,3 +44,17 @@ def test_every_future_appointment_is_scored(spark):
     assert rows and all(0.0 <= r.dna_probability <= 1.0 for r in rows)
     assert all(r.appointment_date >= dt.date(2025, 7, 1) for r in rows)
     assert len({r.appointment_id for r in rows}) == len(rows)
+
+
+def test_native_scoring_equals_the_fitted_pipeline(spark):
+    f = Feeds.open(spark, data_dir("sf0.01"))
+    features = risk.appointment_features(f.appointments, f.patients, dt.date(2025, 7, 1))
+    model = risk.train_dna_model(features)
+    sample = features.where(F.col("label").isNotNull()).limit(300)
+    ours = {r.appointment_id: r.dna_probability
+            for r in risk.score(model, sample).select("appointment_id", "dna_probability")
+            .collect()}
+    from pyspark.ml.functions import vector_to_array
+    theirs = model.transform(sample).select(
+        "appointment_id", vector_to_array("probability")[1].alias("p")).collect()
+    assert theirs and all(abs(ours[r.appointment_id] - r.p) < 1e-9 for r in theirs)
