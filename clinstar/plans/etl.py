@@ -14,6 +14,7 @@ warehouse below the same root.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,9 +84,6 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     for name in ("patients", "encounters", "lab_results", "appointments"):
         feeds.table(name)  # fail before anything is written if a feed is missing
     report = LoadReport(run_id=run_id, database=database)
-    report.quality = quality_measures(feeds)
-    log.info("run %s quality %s", run_id, report.quality)
-
     observed_in: dict[str, list[Observation]] = {t: [] for t in WAREHOUSE_TABLES}
 
     def feed(table: str, name: str) -> DataFrame:
@@ -93,14 +91,22 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         observed_in[table].append(obs)
         return df
 
-    activity = ("encounters", "lab_results", "appointments")
-    hot = hot_keys_of({name: feeds.typed(name) for name in activity}, "nhs_number")
+    def write(table: str, build):
+        return wh.write_version(_clustered(table, build()), root, table, run_id)
 
+    activity = ("encounters", "lab_results", "appointments")
+    first = run_concurrently({
+        "quality": lambda: quality_measures(feeds),
+        "hot": lambda: hot_keys_of({name: feeds.typed(name) for name in activity},
+                                   "nhs_number"),
+        "dim_patient": lambda: write(
+            "dim_patient", lambda: star.dim_patient(feed("dim_patient", "patients"))),
+    })
+    report.quality, hot = first["quality"], first["hot"]
+    log.info("run %s quality %s", run_id, report.quality)
     versions: dict[str, str] = {}
-    path, report.rows_out["dim_patient"] = wh.write_version(
-        star.dim_patient(feed("dim_patient", "patients")), root, "dim_patient", run_id)
-    versions["dim_patient"] = path
-    stored_dim = spark.read.parquet(path)
+    versions["dim_patient"], report.rows_out["dim_patient"] = first["dim_patient"]
+    stored_dim = spark.read.parquet(versions["dim_patient"])
 
     builds = {
         "dim_date": lambda: star.dim_date(star.distinct_activity_days(
@@ -114,9 +120,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         "fact_appointments": lambda: star.fact_appointments(
             feed("fact_appointments", "appointments"), stored_dim, hot["appointments"]),
     }
-    for table, build in builds.items():
-        versions[table], report.rows_out[table] = wh.write_version(
-            _clustered(table, build()), root, table, run_id)
+    written = run_concurrently({t: (lambda t=t, b=b: write(t, b)) for t, b in builds.items()})
+    for table, (path, rows) in written.items():
+        versions[table], report.rows_out[table] = path, rows
 
     for table in WAREHOUSE_TABLES:
         wh.point_table(spark, database, table, versions[table])
@@ -146,6 +152,19 @@ def _clustered(table: str, df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions("date_key") if table in FACTS else df
 
 
+def run_concurrently(tasks: dict, workers: int = 6) -> dict:
+    """Run independent Spark actions from driver threads and wait for all.
+
+    Each action is its own job; small jobs then share the executors instead
+    of leaving cores idle between them, and the scheduler queues large
+    ones.  The first failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(list(futures.values()))
+    return {name: future.result() for name, future in futures.items()}
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()],
                                  "table_name string, row_count bigint")
@@ -199,11 +218,17 @@ def stage_feeds(spark: SparkSession, source_dir: str, run_id: str | None = None,
     run_id = run_id or wh.new_run_id()
     base = f"{root or wh.default_root(spark)}/staging"
     feeds = Feeds.open(spark, source_dir, fmt)
-    landed = []
-    for name in ("patients", "encounters", "lab_results", "appointments"):
-        tagged = getattr(feeds, name).withColumn("feed", F.lit(name)).withColumn(
+    names = ("patients", "encounters", "lab_results", "appointments")
+
+    def land(name: str) -> int:
+        tagged = feeds.table(name).withColumn("feed", F.lit(name)).withColumn(
             "run_id", F.lit(run_id))
-        landed.append((name, run_id, wh.land_partitioned(tagged, f"{base}/{name}", "run_id")))
+        return wh.land_partitioned(tagged, f"{base}/{name}", "run_id")
+
+    for name in names:
+        feeds.table(name)
+    rows = run_concurrently({name: (lambda name=name: land(name)) for name in names})
+    landed = [(name, run_id, rows[name]) for name in names]
     return spark.createDataFrame(landed, "feed string, run_id string, rows_landed bigint")
 
 
