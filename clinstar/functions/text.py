@@ -11,6 +11,21 @@ _DOSE_MG = r"(?i)^([0-9]+(\.[0-9]+)?) *mg\z"
 _DURATION_DAYS = r"^([0-9]+) +days?\z"
 
 
+def business_id(prefix: str, number: Column | str, width: int,
+                suffix: Column | str | None = None) -> Column:
+    """``prefix`` + number zero-padded to ``width`` (+ ``_`` + suffix, spaces as ``_``).
+
+    Numbers longer than ``width`` are written in full, never truncated; a
+    null number gives a null id.
+    """
+    n = (F.col(number) if isinstance(number, str) else number).cast("long")
+    text = F.when(n.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%0{width}d", n)))
+    if suffix is None:
+        return text
+    tail = F.col(suffix) if isinstance(suffix, str) else suffix
+    return F.concat(text, F.lit("_"), F.replace(tail, F.lit(" "), F.lit("_")))
+
+
 def dose_mg(dose: Column | str) -> Column:
     """Milligrams of a dose written as a number and ``mg``; null otherwise."""
     text = F.col(dose) if isinstance(dose, str) else dose

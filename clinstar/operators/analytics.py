@@ -119,18 +119,31 @@ def utilisation_quartiles(top: DataFrame) -> DataFrame:
         F.max(n).alias("max"))
 
 
-def activity_drilldown(encounters: DataFrame) -> DataFrame:
-    """Encounter counts by year > department > type with every subtotal.
+def drilldown(df: DataFrame, levels: dict[str, Column | str],
+              where: Column | None = None) -> DataFrame:
+    """Row counts over a hierarchy of ``levels`` with a subtotal at every level.
 
-    ``level`` is the number of rolled-up columns: 0 for detail rows, 3 for
+    ``levels`` maps output names to columns, outermost first.  ``level`` is
+    the number of rolled-up columns: 0 for detail rows, ``len(levels)`` for
     the grand total; it tells a rolled-up null from a null data value.
     """
-    dated = encounters.withColumn("year", F.year("encounter_date"))
-    rolled = dated.rollup("year", "department", "encounter_type").agg(
-        F.count(F.lit(1)).alias("count"),
-        (F.grouping("year") + F.grouping("department") + F.grouping("encounter_type"))
-        .cast("int").alias("level"))
-    return rolled.select("year", "department", "encounter_type", "level", "count")
+    rows = df if where is None else df.where(where)
+    named = rows.select(*[(F.col(c) if isinstance(c, str) else c).alias(name)
+                          for name, c in levels.items()])
+    names = list(levels)
+    depth = None
+    for name in names:
+        depth = F.grouping(name) if depth is None else depth + F.grouping(name)
+    rolled = named.rollup(*names).agg(F.count(F.lit(1)).alias("count"),
+                                      depth.cast("int").alias("level"))
+    return rolled.select(*names, "level", "count")
+
+
+def activity_drilldown(encounters: DataFrame, where: Column | None = None) -> DataFrame:
+    """Encounter counts by year > department > type with every subtotal."""
+    return drilldown(encounters, {"year": F.year("encounter_date"),
+                                  "department": "department",
+                                  "encounter_type": "encounter_type"}, where)
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:

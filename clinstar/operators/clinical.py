@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinstar.functions.calendar import at_time_of_day, completed_years
 from clinstar.functions.identifiers import complete_number
-from clinstar.functions.text import dose_mg, duration_days
+from clinstar.functions.text import business_id, dose_mg, duration_days
 from clinstar.operators.small import broadcast_if_small
 
 
@@ -235,8 +235,7 @@ def business_ids(lab_results: DataFrame) -> DataFrame:
     pattern = r"(?s)^LAB([0-9]+)_.+"
     rows = lab_results.where(F.col("test_id").rlike(pattern))
     order_no = F.regexp_extract("test_id", pattern, 1).try_cast("long")
-    rebuilt = F.concat(F.lit("LAB"), F.format_string("%010d", order_no), F.lit("_"),
-                       F.replace(F.col("test_component"), F.lit(" "), F.lit("_")))
+    rebuilt = business_id("LAB", order_no, 10, "test_component")
     return rows.select("test_id", order_no.alias("order_no"), rebuilt.alias("rebuilt"),
                        (rebuilt == F.col("test_id")).alias("matches"))
 

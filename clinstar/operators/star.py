@@ -85,12 +85,21 @@ def activity_dates(encounters: DataFrame, lab_results: DataFrame,
 
 
 def distinct_activity_days(encounters: DataFrame, lab_results: DataFrame,
-                           appointments: DataFrame) -> DataFrame:
-    """Distinct calendar days with any activity; nulls skipped."""
+                           appointments: DataFrame, grain: str = "day") -> DataFrame:
+    """Distinct activity dates; nulls skipped.
+
+    ``grain="day"`` (default) gives one row per calendar day.  ``"instant"``
+    keeps distinct timestamps, as a dimension keyed on raw event times would;
+    its date keys then repeat, so it must not be joined as a day dimension.
+    """
     days = activity_dates(encounters, lab_results, appointments)
-    return (days.select(F.to_date("date").alias("date"))
-                .where(F.col("date").isNotNull())
-                .distinct())
+    if grain == "instant":
+        value = F.col("date")
+    elif grain == "day":
+        value = F.to_date("date")
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
+    return days.select(value.alias("date")).where(F.col("date").isNotNull()).distinct()
 
 
 def dim_date(days: DataFrame) -> DataFrame:

@@ -64,3 +64,13 @@ def test_turnaround_truncates_partial_days(spark):
                    F.to_timestamp_ntz("r").alias("result_date"))
     got = {r.test_id: r.turnaround_days for r in clinical.lab_turnaround(df).collect()}
     assert got == {"t": 1, "u": -1}
+
+
+def test_business_ids_pad_without_truncating(spark):
+    from clinstar.functions.text import business_id
+    df = spark.createDataFrame([(7, "White Cell Count"), (12345678901, "CRP")],
+                               "n long, c string")
+    got = [r.i for r in df.select(business_id("LAB", "n", 10, "c").alias("i")).collect()]
+    assert got == ["LAB0000000007_White_Cell_Count", "LAB12345678901_CRP"]
+    plain = df.select(business_id("APT", "n", 8).alias("i")).collect()
+    assert plain[0].i == "APT00000007"

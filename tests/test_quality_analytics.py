@@ -61,3 +61,15 @@ def test_completeness_counts_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), ""), (None, None)], "x double, s string")
     got = {r.column_name: (r.non_null, r.pct) for r in quality.column_completeness(df).collect()}
     assert got["x"][0] == 1 and got["s"][0] == 2
+
+
+def test_drilldown_with_filter_and_custom_levels(spark):
+    from clinstar.operators.analytics import drilldown
+    rows = [("A", "x"), ("A", "y"), ("B", None), ("B", None)]
+    df = spark.createDataFrame(rows, "dept string, kind string")
+    got = {(r.dept, r.kind, r.level): r["count"]
+           for r in drilldown(df, {"dept": "dept", "kind": "kind"},
+                              F.col("dept") != "C").collect()}
+    assert got[(None, None, 2)] == 4
+    assert got[("B", None, 0)] == 2 and got[("B", None, 1)] == 2
+    assert got[("A", "x", 0)] == 1

@@ -90,3 +90,16 @@ def test_salted_join_equals_plain_left_join(spark):
     cols = ["id", "nhs_number", "patient_key"]
     assert sorted(map(tuple, salted.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, plain.select(*cols).collect()), key=repr)
+
+
+def test_instant_grain_keeps_distinct_times(spark):
+    rows = [("2024-01-01 09:00:00",), ("2024-01-01 15:00:00",), ("2024-01-01 15:00:00",)]
+    enc = spark.createDataFrame(rows, "t string").select(
+        F.to_timestamp_ntz("t").alias("encounter_date"))
+    lab = enc.select(F.col("encounter_date").alias("order_date"))
+    apt = spark.createDataFrame([("2024-01-01",)], "d string").select(
+        F.to_date("d").alias("appointment_date"))
+    assert star.distinct_activity_days(enc, lab, apt).count() == 1
+    instants = star.distinct_activity_days(enc, lab, apt, grain="instant")
+    assert instants.count() == 3
+    assert {r.date_key for r in star.dim_date(instants).collect()} == {20240101}
