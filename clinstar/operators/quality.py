@@ -171,7 +171,9 @@ def _range_counts(df: DataFrame, name: str, value: Column, low: Column, high: Co
 def check_date_ranges(patients: DataFrame, encounters: DataFrame, lab_results: DataFrame,
                       appointments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Missing, too-early and too-late values of each dated column (inclusive bounds)."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    # Built from text: a Python datetime literal would pass through the
+    # process's local time zone.
+    as_of_ts = F.to_timestamp_ntz(F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")))
     as_of_day = F.lit(as_of.date())
     plus = lambda days: F.timestamp_add("DAY", F.lit(days), as_of_ts)
     ts = lambda text: F.to_timestamp_ntz(F.lit(text))
