@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clinstar.functions.identifiers import number_is_valid
 from clinstar.operators import analytics, quality, star
 from clinstar.operators.joins import hot_keys_of
-from clinstar.plans._sql import percent, repaired_number
+from clinstar.plans._sql import percent, repaired_number, valid_number
 from clinstar.plans import star as star_jobs
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import MALFORMED, TYPERS, Feeds, feed_path, read_feed
@@ -342,3 +342,15 @@ UNION ALL SELECT 'attendance_rate',
              "count(*) FILTER (WHERE attendance_status IS DISTINCT FROM 'Scheduled')")}
     FROM appointments
 """
+
+INGEST_PATIENTS_SQL = f"SELECT *, {valid_number()} AS number_valid FROM patients"
+
+INGEST_ENCOUNTERS_SQL = f"SELECT * REPLACE ({repaired_number()} AS nhs_number) FROM encounters"
+
+INGEST_LAB_RESULTS_SQL = f"SELECT * REPLACE ({repaired_number()} AS nhs_number) FROM lab_results"
+
+INGEST_APPOINTMENTS_SQL = f"""
+SELECT * REPLACE ({repaired_number()} AS nhs_number,
+                  CAST(trunc(wait_time_minutes) AS INTEGER) AS wait_time_minutes)
+FROM appointments
+"""

@@ -18,6 +18,10 @@ CASES = [
     (etl.warehouse_row_counts, etl.WAREHOUSE_ROW_COUNTS_SQL),
     (etl.layer_totals, etl.LAYER_TOTALS_SQL),
     (etl.dashboard_summary, etl.DASHBOARD_SUMMARY_SQL),
+    (etl.ingest_patients, etl.INGEST_PATIENTS_SQL),
+    (etl.ingest_encounters, etl.INGEST_ENCOUNTERS_SQL),
+    (etl.ingest_lab_results, etl.INGEST_LAB_RESULTS_SQL),
+    (etl.ingest_appointments, etl.INGEST_APPOINTMENTS_SQL),
 ]
 
 
