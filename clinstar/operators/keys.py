@@ -9,8 +9,9 @@ a task is re-run, and each partition's offset is the running total of the
 row counts of the partitions before it: a table with one row per partition,
 broadcast back.
 
-For dimensions known to stay small (code-list sized), ``small=True`` uses a
-plain window, which avoids the checkpoint.
+For dimensions expected to stay small (code-list sized), ``small=True``
+first counts the rows; up to ``SMALL_ROWS`` they are numbered with one
+plain window (no checkpoint), beyond it the distributed path is used.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from clinstar.session import work_dir
 
 _POSITION_BITS = 33
+SMALL_ROWS = 1_000_000
 
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
@@ -37,7 +39,8 @@ def dense_keys(df: DataFrame, order_by: Sequence[str | Column], name: str,
     order; callers order by a unique key when the assignment matters.
     """
     order = _order_columns(order_by)
-    if small:
+    if small and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        # Size checked: one task numbers at most SMALL_ROWS rows.
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
     spark = df.sparkSession

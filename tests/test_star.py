@@ -103,3 +103,12 @@ def test_instant_grain_keeps_distinct_times(spark):
     instants = star.distinct_activity_days(enc, lab, apt, grain="instant")
     assert instants.count() == 3
     assert {r.date_key for r in star.dim_date(instants).collect()} == {20240101}
+
+
+def test_small_key_path_falls_back_beyond_its_bound(spark, monkeypatch):
+    from clinstar.operators import keys
+    monkeypatch.setattr(keys, "SMALL_ROWS", 10)
+    df = spark.range(50).select(F.format_string("D%03d", "id").alias("department"))
+    keyed = keys.dense_keys(df, ["department"], "k", small=True)
+    assert sorted((r.k, r.department) for r in keyed.collect()) == \
+        [(i + 1, f"D{i:03d}") for i in range(50)]
