@@ -122,3 +122,26 @@ def test_audit_appends_runs(spark):
     audit = spark.read.parquet(f"{root}/load_audit")
     assert sorted({r.run_id for r in audit.collect()}) == ["a", "b"]
     assert len(a) == 6 and audit.count() == 12
+
+
+def test_ingest_counts_malformed_json_documents(spark):
+    import json
+    folder = tempfile.mkdtemp(prefix="badjson-")
+    # Made-up encounter documents for the test; the last line is cut short.
+    doc = {"encounter_id": "ENC0000000001", "nhs_number": 123456789,
+           "encounter_date": "2024-01-01T09:00:00", "encounter_type": "Inpatient",
+           "department": "Cardiology",
+           "primary_diagnosis": {"icd10_code": "I10", "description": "Hypertension"},
+           "secondary_diagnoses": [], "medications": [], "clinical_note": None,
+           "vitals": None, "lab_tests_ordered": ["FBC"], "disposition": "Discharged Home",
+           "length_of_stay_days": 3, "discharge_date": "2024-01-04T09:00:00",
+           "clinician_id": "CLIN0001", "created_timestamp": "2024-01-04T10:00:00"}
+    second = dict(doc, encounter_id="ENC0000000002", nhs_number=9434765919)
+    with open(os.path.join(folder, "encounters.jsonl"), "w") as fh:
+        fh.write(json.dumps(doc) + "\n" + json.dumps(second) + "\n")
+        fh.write('{"encounter_id": "ENC0000000003", "nhs_number": \n')
+    result = etl.ingest_feed(spark, os.path.join(folder, "encounters.jsonl"), "encounters",
+                             "jsonl", root=tempfile.mkdtemp(prefix="land-"))
+    assert (result.rows, result.malformed) == (3, 1)
+    got = {r.encounter_id: r.nhs_number for r in result.table.collect() if r.encounter_id}
+    assert got == {"ENC0000000001": "0123456789", "ENC0000000002": "9434765919"}
