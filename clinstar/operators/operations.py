@@ -8,7 +8,7 @@ patient with very many orders is not sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.functions.calendar import month_start
@@ -111,3 +111,81 @@ def lab_repeat_tests(lab_results: DataFrame, within_hours: int = 168,
     return (flagged.groupBy("test_component")
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if("_repeat").alias("repeats"))
             .withColumn("pct", pct("repeats", "orders")))
+
+
+def ward_occupancy_by_day(encounters: DataFrame) -> DataFrame:
+    """Admitted patients present per department and calendar day.
+
+    A stay counts on every day from its admission day to its discharge day,
+    both included.  Each stay adds +1 on its admission day and -1 on the day
+    after discharge; these changes are summed per (department, day) before
+    any shuffle, so the running total per department works on at most one
+    row per calendar day, however many stays there are.
+    """
+    stays = (encounters.dropDuplicates(["encounter_id"])
+             .where(admitted() & F.col("discharge_date").isNotNull()
+                    & (F.col("discharge_date") >= F.col("encounter_date")))
+             .select("department", F.to_date("encounter_date").alias("admitted_on"),
+                     F.to_date("discharge_date").alias("left_on")))
+    changes = (stays.select("department", F.col("admitted_on").alias("day"),
+                            F.lit(1).alias("change"))
+               .unionByName(stays.select("department", F.date_add("left_on", 1).alias("day"),
+                                         F.lit(-1).alias("change")))
+               .groupBy("department", "day").agg(F.sum("change").alias("change")))
+    span = changes.groupBy("department").agg(F.min("day").alias("first"),
+                                             F.max("day").alias("last"))
+    calendar = span.select("department",
+                           F.explode(F.sequence("first", "last")).alias("day"))
+    daily = calendar.join(changes, ["department", "day"], "left").fillna(0, ["change"])
+    running = Window.partitionBy("department").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (daily.withColumn("occupied", F.sum("change").over(running).cast("long"))
+            .where(F.col("occupied") > 0).select("department", "day", "occupied"))
+
+
+def dna_repeat_offenders(appointments: DataFrame, as_of, months: int = 12,
+                         at_least: int = 2) -> DataFrame:
+    """Patients with ``at_least`` non-attendances in the ``months`` before ``as_of``.
+
+    Latest appointment versions only; counts and the latest such date per
+    (repaired) patient number.
+    """
+    latest = latest_versions(appointments, "appointment_id", "last_updated")
+    start = F.add_months(F.lit(as_of), -months)
+    missed = latest.where((F.col("attendance_status") == "DNA (Did Not Attend)")
+                          & F.col("nhs_number").isNotNull()
+                          & (F.col("appointment_date") >= start)
+                          & (F.col("appointment_date") < F.lit(as_of)))
+    return (missed.groupBy("nhs_number")
+            .agg(F.count(F.lit(1)).alias("dna_count"), F.max("appointment_date").alias("last_dna"))
+            .where(F.col("dna_count") >= at_least))
+
+
+# Turnaround targets in hours by urgency; other urgencies use the routine target.
+TURNAROUND_TARGET_HOURS = {"Emergency": 4, "Urgent": 24, "Routine": 72}
+
+
+def result_turnaround_breaches(lab_results: DataFrame,
+                               targets: dict[str, int] | None = None) -> DataFrame:
+    """Completed orders per laboratory and order week, and how many missed their target.
+
+    Each order contributes its latest row (as for turnaround percentiles);
+    a breach is a result more than the urgency's target hours after the
+    order.
+    """
+    targets = targets or TURNAROUND_TARGET_HOURS
+    from clinstar.operators.analytics import latest_per_key
+    rows = lab_results.withColumn("order_no", lab_order("test_id"))
+    latest = latest_per_key(rows, "order_no", "created_timestamp",
+                            ["order_no", "created_timestamp", "test_id", "status", "order_date",
+                             "result_date", "laboratory", "urgency"])
+    done = latest.where((F.col("status") == "Completed") & F.col("order_date").isNotNull()
+                        & F.col("result_date").isNotNull())
+    target = F.lit(targets.get("Routine", 72))
+    for urgency, hours in targets.items():
+        target = F.when(F.col("urgency") == urgency, F.lit(hours)).otherwise(target)
+    seconds = F.timestamp_diff("SECOND", F.col("order_date"), F.col("result_date"))
+    breach = seconds > target * F.lit(3600)
+    return (done.groupBy("laboratory", _week("order_date").alias("week"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(breach).alias("breaches"))
+            .withColumn("pct", pct("breaches", "orders")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinstar.operators import operations
@@ -106,3 +108,69 @@ SELECT test_component, CAST(count(*) AS BIGINT) AS orders,
            AS pct
 FROM seq GROUP BY 1
 """
+
+
+# Extract date of the feed drop.
+AS_OF = dt.date(2025, 7, 1)
+
+
+def ward_occupancy_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.ward_occupancy_by_day(Feeds.open(spark, source_dir).encounters)
+
+
+def dna_repeat_offenders(spark: SparkSession, source_dir: str,
+                         as_of: dt.date = AS_OF) -> DataFrame:
+    return operations.dna_repeat_offenders(Feeds.open(spark, source_dir).typed("appointments"),
+                                           as_of)
+
+
+def result_turnaround_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.result_turnaround_breaches(Feeds.open(spark, source_dir).lab_results)
+
+
+# Brute force: one row per stay and day.
+WARD_OCCUPANCY_BY_DAY_SQL = """
+WITH stays AS (
+    SELECT DISTINCT ON (encounter_id) * FROM encounters),
+admitted AS (
+    SELECT department, CAST(encounter_date AS DATE) AS a, CAST(discharge_date AS DATE) AS d
+    FROM stays
+    WHERE (encounter_type = 'Inpatient'
+           OR (encounter_type = 'Emergency' AND disposition = 'Admitted'))
+      AND discharge_date IS NOT NULL AND discharge_date >= encounter_date),
+days AS (
+    SELECT department, CAST(unnest(generate_series(a, d, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM admitted)
+SELECT department, day, CAST(count(*) AS BIGINT) AS occupied FROM days GROUP BY 1, 2
+"""
+
+DNA_REPEAT_OFFENDERS_SQL = f"""
+WITH latest AS (
+    SELECT {repaired_number()} AS n, appointment_date, attendance_status FROM appointments
+    QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY last_updated DESC) = 1)
+SELECT n AS nhs_number, CAST(count(*) AS BIGINT) AS dna_count, max(appointment_date) AS last_dna
+FROM latest
+WHERE attendance_status = 'DNA (Did Not Attend)' AND n IS NOT NULL
+  AND appointment_date >= DATE '2024-07-01' AND appointment_date < DATE '2025-07-01'
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+RESULT_TURNAROUND_BREACHES_SQL = f"""
+WITH rows AS (
+    SELECT *, regexp_extract(test_id, '^(.*)_[^_]*$', 1) AS order_no FROM lab_results),
+latest AS (
+    SELECT * FROM rows
+    QUALIFY row_number() OVER (PARTITION BY order_no
+                               ORDER BY created_timestamp DESC, test_id DESC) = 1),
+done AS (
+    SELECT laboratory, CAST(date_trunc('week', order_date) AS DATE) AS week,
+           date_diff('second', order_date, result_date) >
+               3600 * CASE urgency WHEN 'Emergency' THEN 4 WHEN 'Urgent' THEN 24 ELSE 72 END
+               AS breach
+    FROM latest
+    WHERE status = 'Completed' AND order_date IS NOT NULL AND result_date IS NOT NULL)
+SELECT laboratory, week, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE breach) AS BIGINT) AS breaches,
+       {percent('count(*) FILTER (WHERE breach)', 'count(*)')} AS pct
+FROM done GROUP BY 1, 2
+"""
