@@ -54,7 +54,14 @@ def test_native_scoring_equals_the_fitted_pipeline(spark):
     ours = {r.appointment_id: r.dna_probability
             for r in risk.score(model, sample).select("appointment_id", "dna_probability")
             .collect()}
-    from pyspark.ml.functions import vector_to_array
-    theirs = model.transform(sample).select(
-        "appointment_id", vector_to_array("probability")[1].alias("p")).collect()
-    assert theirs and all(abs(ours[r.appointment_id] - r.p) < 1e-9 for r in theirs)
+    # Reference: the fitted feature stages, then the logistic function in Python.
+    from pyspark.ml import PipelineModel
+    stages = PipelineModel(model.stages[:-1])
+    regression = model.stages[-1]
+    weights = regression.coefficients.toArray()
+    rows = stages.transform(sample).select("appointment_id", "features").collect()
+    assert rows
+    for r in rows:
+        margin = regression.intercept + float(r.features.dot(weights))
+        expected = 1.0 / (1.0 + math.exp(-margin))
+        assert abs(ours[r.appointment_id] - expected) < 1e-9
