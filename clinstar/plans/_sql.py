@@ -8,12 +8,14 @@ by the tests.
 # An activity feed's patient number as linking text: integers written in
 # decimal, 1-9 digit values left-padded with zeros to ten, others kept.
 def repaired_number(column: str = "nhs_number") -> str:
+    """SQL for an activity number as linking text (1-9 digits left-padded to ten)."""
     text = f"CAST({column} AS VARCHAR)"
     return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,9}}') "
             f"THEN lpad({text}, 10, '0') ELSE {text} END")
 
 
 def yyyymmdd(column: str) -> str:
+    """SQL for the integer yyyymmdd key of a date or timestamp column."""
     return f"CAST(year({column}) * 10000 + month({column}) * 100 + day({column}) AS INTEGER)"
 
 
@@ -33,6 +35,7 @@ def valid_number(column: str = "nhs_number") -> str:
 
 
 def percent(numerator: str, denominator: str) -> str:
+    """SQL for 100 * numerator / denominator, null when the denominator is 0."""
     return f"CAST({numerator} AS DOUBLE) * 100.0 / NULLIF(CAST({denominator} AS DOUBLE), 0)"
 
 

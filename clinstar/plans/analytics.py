@@ -11,58 +11,72 @@ from clinstar.sources.feeds import Feeds
 
 
 def age_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, minimum and maximum age over patient rows with an age."""
     return analytics.age_stats(Feeds.open(spark, source_dir).patients)
 
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient rows per gender value as written, null included."""
     return analytics.gender_distribution(Feeds.open(spark, source_dir).patients)
 
 
 def encounters_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounter rows per encounter type, largest first."""
     return analytics.encounters_by_type(Feeds.open(spark, source_dir).encounters)
 
 
 def lab_tests_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab component rows per panel type, largest first."""
     return analytics.lab_tests_by_type(Feeds.open(spark, source_dir).lab_results)
 
 
 def lab_result_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal and Normal counts among lab rows that carry a flag."""
     return analytics.lab_result_split(Feeds.open(spark, source_dir).lab_results)
 
 
 def abnormal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal share of lab rows that carry a flag."""
     return analytics.abnormal_rate(Feeds.open(spark, source_dir).lab_results)
 
 
 def abnormal_rate_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal share of all lab rows, flagged or not."""
     return analytics.abnormal_rate_all(Feeds.open(spark, source_dir).lab_results)
 
 
 def appointments_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointment rows per appointment type, largest first."""
     return analytics.appointments_by_type(Feeds.open(spark, source_dir).appointments)
 
 
 def attendance_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointment rows per attendance status, largest first."""
     return analytics.attendance_distribution(Feeds.open(spark, source_dir).appointments)
 
 
 def active_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of patient rows marked active."""
     return analytics.active_patients(Feeds.open(spark, source_dir).patients)
 
 
 def mean_attended_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean wait in minutes over attended appointments with a wait."""
     return analytics.mean_attended_wait(Feeds.open(spark, source_dir).appointments)
 
 
 def top_cities(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k cities with the most patient rows (ties by city)."""
     return analytics.top_cities(Feeds.open(spark, source_dir).patients, k)
 
 
 def top_departments(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """The k departments with the most encounters (ties by department)."""
     return analytics.top_departments(Feeds.open(spark, source_dir).encounters, k)
 
 
 def category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and percentage of each gender, panel type and attendance status."""
     f = Feeds.open(spark, source_dir)
     return analytics.category_shares({
         "gender": (f.patients, "gender"),
@@ -72,6 +86,7 @@ def category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def utilisation_quartiles(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Five-number summary of encounters per gender over the top utilisers."""
     f = Feeds.open(spark, source_dir)
     top = pathways.top_utilisers(f.patients, f.typed("encounters"), f.typed("lab_results"),
                                  f.typed("appointments"), k)
@@ -79,18 +94,22 @@ def utilisation_quartiles(spark: SparkSession, source_dir: str, k: int = 20) ->
 
 
 def activity_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounter counts by year, department and type with all subtotals."""
     return analytics.activity_drilldown(Feeds.open(spark, source_dir).encounters)
 
 
 def dna_rate_by_specialty_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Did-not-attend share per specialty and month, latest versions."""
     return analytics.dna_rate_by_specialty_month(Feeds.open(spark, source_dir).appointments)
 
 
 def lab_turnaround_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile order-to-result hours per lab and urgency."""
     return analytics.lab_turnaround_percentiles(Feeds.open(spark, source_dir).lab_results)
 
 
 def abnormal_rate_by_component(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal share per lab component and order month, current results."""
     return analytics.abnormal_rate_by_component(Feeds.open(spark, source_dir).lab_results)
 
 

@@ -14,46 +14,56 @@ AS_OF = dt.date(2025, 7, 1)
 
 
 def complete_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute each patient number's check digit from its first nine digits."""
     return clinical.complete_identifiers(Feeds.open(spark, source_dir).patients)
 
 
 def patient_ages(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Completed years of age at the extract date and agreement with the feed."""
     return clinical.patient_ages(Feeds.open(spark, source_dir).patients, as_of)
 
 
 def registration_tenure(spark: SparkSession, source_dir: str,
                         as_of: dt.date = AS_OF) -> DataFrame:
+    """Years each patient has been registered, capped at sixty."""
     return clinical.registration_tenure(Feeds.open(spark, source_dir).patients, as_of)
 
 
 def describe_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code list's description of each encounter's primary code."""
     f = Feeds.open(spark, source_dir)
     return clinical.describe_diagnoses(f.encounters, f.diagnosis_codes)
 
 
 def secondary_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per secondary diagnosis, flagging repeats of the primary."""
     return clinical.secondary_diagnoses(Feeds.open(spark, source_dir).encounters)
 
 
 def prescriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per medication with numeric dose and duration and a formulary check."""
     f = Feeds.open(spark, source_dir)
     return clinical.prescriptions(f.encounters, f.formulary)
 
 
 def encounter_vitals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each encounter's vital signs as columns."""
     return clinical.encounter_vitals(Feeds.open(spark, source_dir).encounters)
 
 
 def ordered_panels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per lab panel ordered during an encounter."""
     return clinical.ordered_panels(Feeds.open(spark, source_dir).encounters)
 
 
 def expand_panels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components, units and ranges of every panel ordered in an encounter."""
     f = Feeds.open(spark, source_dir)
     return clinical.expand_panels(f.encounters, f.lab_panels)
 
 
 def discharge_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discharge time derived from type, disposition and stay, against the record."""
     return clinical.discharge_dates(Feeds.open(spark, source_dir).encounters)
 
 
@@ -67,26 +77,32 @@ def nest_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_abnormal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal flag recomputed from value and range, against the record."""
     return clinical.flag_abnormal(Feeds.open(spark, source_dir).lab_results)
 
 
 def clamp_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab values limited to their range and rounded half-to-even."""
     return clinical.clamp_results(Feeds.open(spark, source_dir).lab_results)
 
 
 def lab_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole days from order to result for each lab row."""
     return clinical.lab_turnaround(Feeds.open(spark, source_dir).lab_results)
 
 
 def business_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild each lab test id from its order number and component."""
     return clinical.business_ids(Feeds.open(spark, source_dir).lab_results)
 
 
 def route_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department implied by appointment type and specialty, against the record."""
     return clinical.route_appointments(Feeds.open(spark, source_dir).appointments)
 
 
 def appointment_timings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slot, booking lead days, wait and overrun of each appointment row."""
     return clinical.appointment_timings(Feeds.open(spark, source_dir).appointments)
 
 

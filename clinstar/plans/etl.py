@@ -70,6 +70,7 @@ def quality_measures(feeds: Feeds) -> dict[str, float | None]:
 
 
 def default_database(source_dir: str) -> str:
+    """Catalog database holding the warehouse built from ``source_dir``."""
     return f"clinstar_{wh.source_tag(source_dir)}"
 
 
@@ -183,11 +184,13 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the load, then list the stored warehouse tables with their row counts."""
     report = build_warehouse(spark, source_dir)
     return table_row_counts(spark, report.database)
 
 
 def layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the load, then total the stored rows of dimension and of fact tables."""
     counts = warehouse_row_counts(spark, source_dir)
     layer = F.when(F.col("table_name").startswith("dim_"), F.lit("dimension")).otherwise(
         F.lit("fact"))

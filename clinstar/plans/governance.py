@@ -13,11 +13,13 @@ DEMO_SECRET = "clinstar-demo-secret"
 
 
 def pseudonymise(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Patient feed with keyed number tokens and without direct identifiers."""
     key = secret or spark.conf.get("spark.clinstar.pseudonymise.secret", DEMO_SECRET)
     return governance.pseudonymise(Feeds.open(spark, source_dir).patients, key)
 
 
 def feed_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first n records of each feed by id, as JSON text."""
     f = Feeds.open(spark, source_dir)
     return governance.feed_preview({
         "patients": (f.patients, "patient_id"),
@@ -28,10 +30,12 @@ def feed_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 
 def duplicate_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient numbers held by two or more patient ids."""
     return identity.duplicate_registrations(Feeds.open(spark, source_dir).patients)
 
 
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person clusters of registrations linked by number or name and birth date."""
     return identity.patient_identity_clusters(Feeds.open(spark, source_dir).patients)
 
 

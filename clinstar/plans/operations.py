@@ -12,24 +12,29 @@ from clinstar.sources.feeds import Feeds
 
 
 def length_of_stay_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admitted stays per department and month: count, mean, median, max."""
     return operations.length_of_stay_by_department(Feeds.open(spark, source_dir).encounters)
 
 
 def clinician_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters, lab orders and attended appointments per clinician and week."""
     f = Feeds.open(spark, source_dir)
     return operations.clinician_workload(f.encounters, f.lab_results, f.appointments)
 
 
 def appointment_wait_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median lead days and mean wait of attended appointments per specialty and month."""
     return operations.appointment_wait_trend(Feeds.open(spark, source_dir).appointments)
 
 
 def medication_off_formulary_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Off-formulary share of prescriptions per primary diagnosis code."""
     f = Feeds.open(spark, source_dir)
     return operations.medication_off_formulary_rate(f.encounters, f.formulary)
 
 
 def lab_repeat_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab orders per component repeated for a patient within seven days."""
     return operations.lab_repeat_tests(Feeds.open(spark, source_dir).typed("lab_results"))
 
 
@@ -115,16 +120,19 @@ AS_OF = dt.date(2025, 7, 1)
 
 
 def ward_occupancy_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admitted patients present per department and calendar day."""
     return operations.ward_occupancy_by_day(Feeds.open(spark, source_dir).encounters)
 
 
 def dna_repeat_offenders(spark: SparkSession, source_dir: str,
                          as_of: dt.date = AS_OF) -> DataFrame:
+    """Patients with two or more non-attendances in the year before the extract."""
     return operations.dna_repeat_offenders(Feeds.open(spark, source_dir).typed("appointments"),
                                            as_of)
 
 
 def result_turnaround_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed lab orders per lab and week that missed their urgency target."""
     return operations.result_turnaround_breaches(Feeds.open(spark, source_dir).lab_results)
 
 

@@ -16,16 +16,19 @@ def _activity_feeds(spark: SparkSession, source_dir: str):
 
 
 def patient_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct encounters, lab components and appointments per patient key."""
     feeds, enc, lab, apt = _activity_feeds(spark, source_dir)
     return pathways.patient_activity(star.dim_patient(feeds.patients), enc, lab, apt)
 
 
 def top_utilisers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k patients with the most encounters, with demographics and all totals."""
     feeds, enc, lab, apt = _activity_feeds(spark, source_dir)
     return pathways.top_utilisers(feeds.patients, enc, lab, apt, k)
 
 
 def pathway_sample(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k patients with the most encounters; patients without any are eligible."""
     feeds, enc, lab, apt = _activity_feeds(spark, source_dir)
     return pathways.pathway_sample(feeds.patients, enc, lab, apt, k)
 
@@ -71,11 +74,13 @@ LIMIT 5
 
 
 def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's encounters, lab orders and attended appointments in time order."""
     _, enc, lab, apt = _activity_feeds(spark, source_dir)
     return pathways.patient_timeline(enc, lab, apt)
 
 
 def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient stays followed by an inpatient or emergency encounter within 30 days."""
     return pathways.readmissions(Feeds.open(spark, source_dir).encounters, within_hours=720)
 
 

@@ -15,45 +15,55 @@ AS_OF = dt.date(2025, 7, 1)
 
 
 def flag_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient row's number with its modulus-11 validity."""
     return quality.flag_identifiers(Feeds.open(spark, source_dir).patients)
 
 
 def identifier_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and share of patient rows with a valid number."""
     return quality.identifier_validity(Feeds.open(spark, source_dir).patients)
 
 
 def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-null count and share of every patient column."""
     return quality.column_completeness(Feeds.open(spark, source_dir).patients)
 
 
 def mean_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unweighted mean of the patient columns' completeness percentages."""
     return quality.mean_completeness(Feeds.open(spark, source_dir).patients)
 
 
 def diagnosis_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of encounters carrying a primary diagnosis."""
     return quality.diagnosis_coverage(Feeds.open(spark, source_dir).encounters)
 
 
 def lab_completion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of lab rows with status Completed."""
     return quality.lab_completion_rate(Feeds.open(spark, source_dir).lab_results)
 
 
 def attendance_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attended appointments over all not still scheduled."""
     return quality.attendance_rate(Feeds.open(spark, source_dir).appointments)
 
 
 def extract_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per feed and their total."""
     f = Feeds.open(spark, source_dir)
     return quality.extract_counts({"patients": f.patients, "encounters": f.encounters,
                                    "lab_results": f.lab_results, "appointments": f.appointments})
 
 
 def check_diagnosis_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ICD-10 shape and code-list membership of each primary code."""
     f = Feeds.open(spark, source_dir)
     return quality.check_diagnosis_codes(f.encounters, f.diagnosis_codes)
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null numbers, orphans and shared numbers of each activity feed."""
     f = Feeds.open(spark, source_dir)
     return quality.check_references(f.patients, {
         "encounters": f.typed("encounters"), "lab_results": f.typed("lab_results"),
@@ -62,18 +72,21 @@ def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_date_ranges(spark: SparkSession, source_dir: str,
                       as_of: dt.datetime = dt.datetime.combine(AS_OF, dt.time())) -> DataFrame:
+    """Missing, too-early and too-late values of each dated column."""
     f = Feeds.open(spark, source_dir)
     return quality.check_date_ranges(f.patients, f.encounters, f.lab_results, f.appointments,
                                      as_of)
 
 
 def rule_violations(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rows breaking each cross-field rule of the source systems."""
     f = Feeds.open(spark, source_dir)
     return quality.rule_violations(f.patients, f.encounters, f.lab_results, f.appointments,
                                    as_of)
 
 
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number validity, completeness and error rate against their targets."""
     f = Feeds.open(spark, source_dir)
     return quality.quality_scorecard(f.patients, f.typed("encounters"), f.typed("lab_results"),
                                      f.typed("appointments"), f.diagnosis_codes)

@@ -16,47 +16,57 @@ from clinstar.sources.feeds import Feeds
 
 
 def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient dimension with dense keys in patient_id order."""
     return star.dim_patient(Feeds.open(spark, source_dir).patients)
 
 
 def fact_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounter fact with patient and date keys."""
     feeds = Feeds.open(spark, source_dir)
     return star.fact_encounters(feeds.typed("encounters"), star.dim_patient(feeds.patients))
 
 
 def fact_lab_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab fact (one row per component) with patient and order date keys."""
     feeds = Feeds.open(spark, source_dir)
     return star.fact_lab_tests(feeds.typed("lab_results"), star.dim_patient(feeds.patients))
 
 
 def fact_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointment fact (every version) with patient and date keys."""
     feeds = Feeds.open(spark, source_dir)
     return star.fact_appointments(feeds.typed("appointments"), star.dim_patient(feeds.patients))
 
 
 def distinct_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct days with any encounter, lab order or appointment."""
     feeds = Feeds.open(spark, source_dir)
     return star.distinct_activity_days(feeds.encounters, feeds.lab_results, feeds.appointments)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension over the observed activity days."""
     return star.dim_date(distinct_activity_days(spark, source_dir))
 
 
 def primary_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary diagnosis code and description of each encounter."""
     return star.primary_diagnoses(Feeds.open(spark, source_dir).encounters)
 
 
 def dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct primary diagnosis pairs keyed by first appearance."""
     return star.dim_diagnosis(Feeds.open(spark, source_dir).encounters)
 
 
 def dim_clinician(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per clinician id across the activity feeds."""
     feeds = Feeds.open(spark, source_dir)
     return star.dim_clinician(feeds.encounters, feeds.lab_results, feeds.appointments)
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct departments across encounters and appointments."""
     feeds = Feeds.open(spark, source_dir)
     return star.dim_department(feeds.encounters, feeds.appointments)
 

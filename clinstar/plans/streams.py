@@ -24,12 +24,14 @@ def _places(spark: SparkSession, source_dir: str, job: str) -> tuple[str, str]:
 
 
 def stream_encounter_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream encounter documents into a table of distinct documents."""
     _, base = _places(spark, source_dir, "encounter_ingest")
     jobs.encounter_ingest(spark, source_dir, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*jobs.ENCOUNTER_COLUMNS)
 
 
 def stream_lab_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream on-time lab results into daily counts per laboratory."""
     database, base = _places(spark, source_dir, "lab_volume_by_day")
     jobs.lab_volume_by_day(spark, source_dir, database, f"{base}/tables", f"{base}/checkpoint")
     return wh.open_table(spark, database, "lab_volume_by_day").select(
@@ -37,6 +39,7 @@ def stream_lab_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_attendance_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream appointment updates into counts per site, day and status."""
     database, base = _places(spark, source_dir, "attendance_by_site")
     jobs.attendance_by_site(spark, source_dir, database, f"{base}/tables", f"{base}/checkpoint")
     if not wh.table_exists(spark, database, "attendance_by_site"):
