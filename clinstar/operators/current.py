@@ -7,17 +7,26 @@ arrive in, and merging the same rows twice changes nothing.  The reduction
 is partially aggregated in each task before the shuffle, so a key with many
 versions costs one row per task.
 
-``merge_current`` applies a batch to a stored table: the stored rows and the
-batch are reduced together and written as a new version of the table.
+A stored current-state table is Parquet partitioned into hash buckets of
+the key.  ``merge_current`` reads only the buckets a batch touches, reduces
+their stored rows together with the batch, cuts the lineage with
+``checkpoint()`` and overwrites just those buckets (dynamic partition
+overwrite).  A small batch therefore rewrites a small part of the table;
+because the merge is idempotent, re-running a merge that failed part-way
+leaves the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.session import work_dir
 from clinstar.sources import warehouse as wh
 
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
 
 def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (all columns kept)."""
@@ -27,16 +36,42 @@ def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
                          for c in df.columns])
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, database: str, table: str, key: str,
-                  order: str, root: str, version: str) -> int:
-    """Merge ``batch`` into ``database.table``; returns the table's new row count.
+def bucket_of(key: str, buckets: int) -> Column:
+    """Hash bucket of a key; the partition column of current-state tables."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Stored rows of the given buckets (a partition-pruned read), or None if none stored."""
+    try:
+        stored = spark.read.parquet(path)
+    except Exception as exc:  # nothing stored yet: the first merge creates the table
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return stored.where(F.col(BUCKET).isin(buckets))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The whole current-state table, without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
+                  buckets: int = DEFAULT_BUCKETS) -> int:
+    """Merge ``batch`` into the current-state table at ``path``; returns rows rewritten.
 
     A stored row is replaced only by a row of the same key with a later
-    ``order``.  The new version is written to its own folder before the
-    catalog switches to it, so a failed merge leaves the table unchanged.
+    ``order``.
     """
-    combined = batch
-    if wh.table_exists(spark, database, table):
-        combined = wh.open_table(spark, database, table).unionByName(batch)
-    return wh.publish(spark, latest_versions(combined, key, order), database, table, root,
-                      version)
+    work_dir(spark)
+    arrived = batch.withColumn(BUCKET, bucket_of(key, buckets))
+    # At most ``buckets`` values.
+    touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
+    if not touched:
+        return 0
+    stored = read_buckets(spark, path, touched)
+    combined = arrived if stored is None else stored.unionByName(arrived)
+    # Cut the lineage to the stored buckets before they are overwritten.
+    merged = latest_versions(combined, key, order).checkpoint()
+    return wh.land_partitioned(merged, path, BUCKET)

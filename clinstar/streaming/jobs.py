@@ -31,7 +31,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import latest_versions
+from clinstar.operators.current import BUCKET, bucket_of, latest_versions, read_buckets
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import typed_encounters
 from clinstar.sources.schemas import read_schema
@@ -120,17 +120,6 @@ _GROUP = ("location", "appointment_date", "attendance_status")
 _STATE_COLUMNS = ("appointment_id", "last_updated", *_GROUP)
 
 
-def _read_state(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """The stored current versions in ``buckets`` (a partition-pruned read)."""
-    try:
-        state = spark.read.parquet(path)
-    except Exception as exc:  # no state yet: the first batch creates it
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return state.where(F.col("bucket").isin(buckets)).select(*_STATE_COLUMNS, "bucket")
-
-
 def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True, table: str = "attendance_by_site",
@@ -151,12 +140,15 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
     state_path = f"{root}/{table}_state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("appointment_id"), F.lit(state_buckets)).cast("int")
-        arrived = batch.select(*_STATE_COLUMNS).withColumn("bucket", bucket)
-        touched = [r[0] for r in arrived.select("bucket").distinct().collect()]
+        arrived = batch.select(*_STATE_COLUMNS).withColumn(
+            BUCKET, bucket_of("appointment_id", state_buckets))
+        # At most ``state_buckets`` values.
+        touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        stored = _read_state(spark, state_path, touched)
+        stored = read_buckets(spark, state_path, touched)
+        if stored is not None:
+            stored = stored.select(*_STATE_COLUMNS, BUCKET)
         latest_new = latest_versions(arrived, "appointment_id", "last_updated")
         merged = latest_new if stored is None else latest_versions(
             stored.unionByName(arrived), "appointment_id", "last_updated")
@@ -183,7 +175,7 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
                       .where(F.col("appointments") != 0)
                       .withColumn("applied_batch", F.lit(batch_id).cast("long")))
             wh.publish(spark, counts, database, table, root, _version(batch_id))
-        wh.land_partitioned(merged, state_path, "bucket")
+        wh.land_partitioned(merged, state_path, BUCKET)
 
     writer = updates.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

@@ -7,9 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import latest_versions, merge_current
+from clinstar.operators.current import latest_versions, merge_current, read_current
 from clinstar.plans import current as current_jobs
-from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import Feeds
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
 
@@ -25,11 +24,8 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, sql, folder):
     root = tempfile.mkdtemp(prefix="cur-")
     # Merging the same drop twice leaves the same table.
-    job(spark, data_dir(folder), database="cur_twice", root=root)
-    assert_matches_sql(job(spark, data_dir(folder), database="cur_twice", root=root), sql,
-                       data_dir(folder))
-    for t in ("appointments", "lab_results", "patients"):
-        spark.sql(f"DROP TABLE IF EXISTS cur_twice.{t}")
+    job(spark, data_dir(folder), root=root)
+    assert_matches_sql(job(spark, data_dir(folder), root=root), sql, data_dir(folder))
 
 
 def test_batches_in_any_order_give_the_same_table(spark):
@@ -38,15 +34,26 @@ def test_batches_in_any_order_give_the_same_table(spark):
     bucket = F.pmod(F.xxhash64("test_id", "created_timestamp", "result_value"), F.lit(3))
     parts = [feed.where(bucket == i) for i in range(3)]
     for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
-        root = tempfile.mkdtemp(prefix="cur-")
-        name = f"batches_{''.join(map(str, order))}"
-        for step, i in enumerate(order):
-            merge_current(spark, parts[i], name, "lab", "test_id", "created_timestamp", root,
-                          f"v{step}")
-        got = sorted(spark_rows(wh.open_table(spark, name, "lab")), key=repr)
+        path = tempfile.mkdtemp(prefix="cur-") + "/lab"
+        for i in order:
+            merge_current(spark, parts[i], path, "test_id", "created_timestamp", buckets=8)
+        got = sorted(spark_rows(read_current(spark, path).select(*feed.columns)), key=repr)
         assert got == expected
 
 
+def test_small_batch_rewrites_only_its_buckets(spark):
+    import os
+    feed = Feeds.open(spark, data_dir("odd")).appointments
+    path = tempfile.mkdtemp(prefix="cur-") + "/apt"
+    merge_current(spark, feed, path, "appointment_id", "last_updated", buckets=16)
+    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path)
+              if d.startswith("bucket=")}
+    one = feed.where(F.col("appointment_id") == feed.first().appointment_id)
+    merge_current(spark, one, path, "appointment_id", "last_updated", buckets=16)
+    changed = [d for d in stamps if os.path.getmtime(os.path.join(path, d)) != stamps[d]]
+    assert len(changed) == 1
+
+
 def test_later_version_replaces_earlier_only(spark):
     rows = [("A1", "2024-01-01 10:00:00", "Scheduled"), ("A1", "2024-02-01 10:00:00", "Attended"),
             ("A2", "2024-01-05 10:00:00", "Scheduled")]
