@@ -145,3 +145,22 @@ def test_ingest_counts_malformed_json_documents(spark):
     assert (result.rows, result.malformed) == (3, 1)
     got = {r.encounter_id: r.nhs_number for r in result.table.collect() if r.encounter_id}
     assert got == {"ENC0000000001": "0123456789", "ENC0000000002": "9434765919"}
+
+
+def test_reads_an_indented_json_array_of_documents(spark):
+    import json
+    folder = tempfile.mkdtemp(prefix="array-")
+    feeds = Feeds.open(spark, data_dir("sf0.001"))
+    original = feeds.encounters.orderBy("encounter_id").limit(25)
+    docs = []
+    for row in original.collect():
+        doc = row.asDict(recursive=True)
+        for key in ("encounter_date", "discharge_date", "created_timestamp"):
+            if doc[key] is not None:
+                doc[key] = doc[key].isoformat()
+        docs.append(doc)
+    with open(os.path.join(folder, "encounters.json"), "w") as fh:
+        json.dump(docs, fh, indent=2)
+    back = read_feed(spark, os.path.join(folder, "encounters.json"), "encounters", "json")
+    as_text = original.withColumn("nhs_number", F.col("nhs_number").cast("string"))
+    assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(as_text), key=repr)
