@@ -52,8 +52,14 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFram
     return stored.where(F.col(BUCKET).isin(buckets))
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The whole current-state table, without its bucket column."""
+def read_current(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The whole current-state table, without its bucket column.
+
+    Before the first non-empty merge there is no table; with ``like`` an
+    empty frame of that schema is returned instead.
+    """
+    if like is not None and read_buckets(spark, path, [0]) is None:
+        return spark.createDataFrame([], like.schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 

@@ -22,8 +22,9 @@ def current_path(spark: SparkSession, source_dir: str, feed: str, root: str | No
 def _merge(spark: SparkSession, source_dir: str, feed: str, key: str, order: str,
            root: str | None) -> DataFrame:
     path = current_path(spark, source_dir, feed, root)
-    merge_current(spark, getattr(Feeds.open(spark, source_dir), feed), path, key, order)
-    return read_current(spark, path)
+    batch = getattr(Feeds.open(spark, source_dir), feed)
+    merge_current(spark, batch, path, key, order)
+    return read_current(spark, path, like=batch)
 
 
 def appointments_upsert(spark: SparkSession, source_dir: str,
