@@ -109,9 +109,14 @@ def stored_tables(spark: SparkSession, database: str) -> list[str]:
 
 
 def land_partitioned(df: DataFrame, path: str, partition: str) -> int:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions present."""
-    return write_observed(df, path, mode="overwrite", partition_by=[partition],
-                          partitionOverwriteMode="dynamic")
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions present.
+
+    A ``rebalance`` on the partition column lets adaptive execution group
+    each partition's rows into a few well-sized files (splitting large
+    ones) instead of every task writing a small file into every partition.
+    """
+    return write_observed(df.hint("rebalance", partition), path, mode="overwrite",
+                          partition_by=[partition], partitionOverwriteMode="dynamic")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
