@@ -45,8 +45,9 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFram
     """Stored rows of the given buckets (a partition-pruned read), or None if none stored."""
     try:
         stored = spark.read.parquet(path)
-    except Exception as exc:  # nothing stored yet: the first merge creates the table
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:  # nothing stored yet (no folder, or no rows written)
+        text = str(exc)
+        if any(m in text for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
     return stored.where(F.col(BUCKET).isin(buckets))
@@ -72,12 +73,14 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     """
     work_dir(spark)
     arrived = batch.withColumn(BUCKET, bucket_of(key, buckets))
+    if read_buckets(spark, path, [0]) is None:
+        # First merge: nothing stored to read or to protect.
+        return wh.land_partitioned(latest_versions(arrived, key, order), path, BUCKET)
     # At most ``buckets`` values.
     touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
     stored = read_buckets(spark, path, touched)
-    combined = arrived if stored is None else stored.unionByName(arrived)
     # Cut the lineage to the stored buckets before they are overwritten.
-    merged = latest_versions(combined, key, order).checkpoint()
+    merged = latest_versions(stored.unionByName(arrived), key, order).checkpoint()
     return wh.land_partitioned(merged, path, BUCKET)
