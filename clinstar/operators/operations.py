@@ -51,7 +51,9 @@ def clinician_workload(encounters: DataFrame, lab_results: DataFrame,
            .agg(F.count_distinct(lab_order("test_id")).alias("lab_orders"))
            .select("clinician_id", "week", zero.alias("encounters"), "lab_orders",
                    zero.alias("appointments")))
-    attended = (latest_versions(appointments, "appointment_id", "last_updated")
+    versions = appointments.select("appointment_id", "last_updated", "attendance_status",
+                                   "clinician_id", "appointment_date")
+    attended = (latest_versions(versions, "appointment_id", "last_updated")
                 .where((F.col("attendance_status") == "Attended")
                        & F.col("clinician_id").isNotNull()))
     apt = (attended.groupBy("clinician_id", _week("appointment_date").alias("week"))
@@ -66,7 +68,10 @@ def clinician_workload(encounters: DataFrame, lab_results: DataFrame,
 
 def appointment_wait_trend(appointments: DataFrame) -> DataFrame:
     """Attended appointments per specialty and month: median lead days, mean wait."""
-    attended = (latest_versions(appointments, "appointment_id", "last_updated")
+    versions = appointments.select("appointment_id", "last_updated", "attendance_status",
+                                   "specialty", "appointment_date", "booking_date",
+                                   "wait_time_minutes")
+    attended = (latest_versions(versions, "appointment_id", "last_updated")
                 .where(F.col("attendance_status") == "Attended"))
     lead = F.datediff(F.col("appointment_date"), F.to_date("booking_date")).cast("double")
     return attended.groupBy("specialty", month_start("appointment_date").alias("month")).agg(
@@ -150,7 +155,9 @@ def dna_repeat_offenders(appointments: DataFrame, as_of, months: int = 12,
     Latest appointment versions only; counts and the latest such date per
     (repaired) patient number.
     """
-    latest = latest_versions(appointments, "appointment_id", "last_updated")
+    versions = appointments.select("appointment_id", "last_updated", "attendance_status",
+                                   "nhs_number", "appointment_date")
+    latest = latest_versions(versions, "appointment_id", "last_updated")
     start = F.add_months(F.lit(as_of), -months)
     missed = latest.where((F.col("attendance_status") == "DNA (Did Not Attend)")
                           & F.col("nhs_number").isNotNull()

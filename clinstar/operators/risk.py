@@ -35,7 +35,10 @@ def _patient_ages(patients: DataFrame) -> DataFrame:
 def appointment_features(appointments: DataFrame, patients: DataFrame,
                          as_of: dt.date) -> DataFrame:
     """Latest appointment versions with features and, for past outcomes, a label."""
-    latest = latest_versions(appointments, "appointment_id", "last_updated")
+    needed = ("appointment_id", "last_updated", "nhs_number", "attendance_status",
+              "appointment_date", "booking_date", "appointment_datetime", "reminder_sent",
+              *CATEGORICAL)
+    latest = latest_versions(appointments.select(*needed), "appointment_id", "last_updated")
     status = F.col("attendance_status")
     outcome = status.isin("Attended", DNA) & (F.col("appointment_date") < F.lit(as_of))
     rows = latest.withColumn("label", F.when(outcome, (status == DNA).cast("double")))
