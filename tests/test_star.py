@@ -112,3 +112,14 @@ def test_small_key_path_falls_back_beyond_its_bound(spark, monkeypatch):
     keyed = keys.dense_keys(df, ["department"], "k", small=True)
     assert sorted((r.k, r.department) for r in keyed.collect()) == \
         [(i + 1, f"D{i:03d}") for i in range(50)]
+
+
+def test_dense_keys_are_stable_across_recomputation(spark):
+    # Input whose row order depends on a shuffle; keys must not move between evaluations.
+    rows = [(f"P{i % 400:05d}", i) for i in range(2000)]
+    df = (spark.createDataFrame(rows, "patient_id string, n int")
+          .groupBy("patient_id").agg(F.sum("n").alias("n")).repartition(5))
+    keyed = dense_keys(df, ["patient_id"], "k", partitions=6)
+    first = {r.patient_id: r.k for r in keyed.collect()}
+    second = {r.patient_id: r.k for r in keyed.collect()}
+    assert first == second and sorted(first.values()) == list(range(1, 401))
