@@ -55,6 +55,7 @@ def test_small_batch_rewrites_only_its_buckets(spark):
 
 
 def test_later_version_replaces_earlier_only(spark):
+    # Made-up appointment versions for the test.
     rows = [("A1", "2024-01-01 10:00:00", "Scheduled"), ("A1", "2024-02-01 10:00:00", "Attended"),
             ("A2", "2024-01-05 10:00:00", "Scheduled")]
     df = spark.createDataFrame(rows, "appointment_id string, t string, status string") \

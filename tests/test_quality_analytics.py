@@ -30,6 +30,7 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
+# Made-up patient numbers for the test, valid and invalid by construction.
 NUMBER_CASES = [
     ("9434765919", True), ("0123456789", True), ("1000000060", True), ("0000000000", True),
     ("1000000010", False), ("9434765918", False), ("94347659AB", False), ("123456789", False),

@@ -53,6 +53,7 @@ def test_day_of_week_starts_monday_at_zero(spark):
 
 
 def test_fact_keeps_orphans_and_multiplies_shared_numbers(spark):
+    # Made-up registrations and lab rows for the test.
     patients = spark.createDataFrame(
         [("PAS1", "0123456789"), ("PAS2", "0123456789"), ("PAS3", "9434765919")],
         "patient_id string, nhs_number string")
