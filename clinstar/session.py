@@ -35,6 +35,10 @@ def build_session(master: str = "local[*]", app_name: str = "clinstar",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming de-duplication keeps one entry per document id: keep it
+        # on local disk in RocksDB rather than in executor memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
