@@ -4,17 +4,18 @@ Clinical feeds are skewed: a single patient number (a test patient, a
 long-stay patient, a placeholder number) can hold a tenth or more of all lab
 rows.  A sort-merge join sends every row of a key to one task, so
 ``skew_safe_left_join`` first finds the hot keys with one aggregate, then
-spreads each hot key's rows over ``buckets`` salts and replicates the few
-matching dimension rows once per salt.  Cold keys join unchanged.
+spreads each hot key's rows over salt buckets and replicates the few
+matching dimension rows once per bucket.  Cold keys join unchanged.
 
 Each hot key gets about one average partition of rows per salt bucket (at
 most 1,024 buckets), so even a key holding a third of all rows is spread
-over many tasks.  The hot-key list is bounded by construction: a key is hot when it holds more
-than ``1 / (4 * partitions)`` of the rows, so at most ``4 * partitions`` keys
-qualify.  A key must also hold more than ``spark.clinstar.hotKeyMinRows``
-rows (default one million): below that a single task handles it easily and
-salting would only add work.  The list travels to the executors as a
-literal set.
+over many tasks.  The hot-key list is bounded by construction: a key is hot
+when it holds more than ``1 / (4 * partitions)`` of the rows, so at most
+``4 * partitions`` keys qualify.  A key must also hold more than
+``spark.clinstar.hotKeyMinRows`` rows (default one million): below that a
+single task handles it easily and salting would only add work.  The
+(key, salt count) table reaches the executors as a broadcast of at most
+that many rows.
 """
 
 from __future__ import annotations
