@@ -196,3 +196,53 @@ def result_turnaround_breaches(lab_results: DataFrame,
     return (done.groupBy("laboratory", _week("order_date").alias("week"))
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if(breach).alias("breaches"))
             .withColumn("pct", pct("breaches", "orders")))
+
+
+def bed_days_by_diagnosis(encounters: DataFrame) -> DataFrame:
+    """Admitted stays and bed-days per primary diagnosis code and admission month."""
+    stays = (encounters.dropDuplicates(["encounter_id"])
+             .where(admitted() & F.col("length_of_stay_days").isNotNull()))
+    return (stays.groupBy(F.col("primary_diagnosis.icd10_code").alias("icd10_code"),
+                          month_start("encounter_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("stays"),
+                 F.sum("length_of_stay_days").cast("long").alias("bed_days")))
+
+
+def abnormal_result_follow_up(lab_results: DataFrame, encounters: DataFrame,
+                              within_days: int = 14, force_hot: bool = False) -> DataFrame:
+    """Abnormal current results with no encounter of the patient soon after the result.
+
+    Current results are the latest row per test id; an abnormal completed
+    result is followed up when the same (repaired) number has an encounter
+    after the result time and at most ``within_days`` days later.  Each
+    result takes the patient's next encounter from one ordered scan, as an
+    as-of join; ``next_encounter`` is that encounter's time, null when there
+    is none at all.
+    """
+    current = latest_versions(
+        lab_results.select("test_id", "created_timestamp", "nhs_number", "test_component",
+                           "status", "is_abnormal", "result_date", "result_value"),
+        "test_id", "created_timestamp")
+    flagged = current.where((F.col("status") == "Completed") & F.col("is_abnormal")
+                            & F.col("result_date").isNotNull()
+                            & F.col("nhs_number").isNotNull())
+    visits = (encounters.where(F.col("nhs_number").isNotNull()
+                               & F.col("encounter_date").isNotNull())
+              .select("nhs_number", "encounter_id", "encounter_date").distinct())
+    events = (flagged.select("nhs_number", F.col("test_id").alias("id"),
+                             F.col("result_date").alias("t"), F.lit(0).alias("k"))
+              .unionByName(visits.select("nhs_number", F.col("encounter_id").alias("id"),
+                                         F.col("encounter_date").alias("t"),
+                                         F.lit(1).alias("k"))))
+    order = [F.col("t").desc(), F.col("k").asc(), F.col("id").desc()]
+    mark = F.when(F.col("k") == 1, F.struct(F.col("nhs_number").alias("g"), F.col("t")))
+    hot = None if force_hot else hot_keys(events.select("nhs_number"), "nhs_number")
+    scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot, hot=hot)
+    following = F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev.t"))
+    results = scanned.where(F.col("k") == 0).select(F.col("id").alias("test_id"),
+                                                     following.alias("next_encounter"))
+    limit = F.timestamp_add("DAY", F.lit(within_days), F.col("result_date"))
+    return (flagged.join(results, "test_id")
+            .where(F.col("next_encounter").isNull() | (F.col("next_encounter") > limit))
+            .select("test_id", "nhs_number", "test_component", "result_date", "result_value",
+                    "next_encounter"))

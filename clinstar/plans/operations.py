@@ -182,3 +182,48 @@ SELECT laboratory, week, CAST(count(*) AS BIGINT) AS orders,
        {percent('count(*) FILTER (WHERE breach)', 'count(*)')} AS pct
 FROM done GROUP BY 1, 2
 """
+
+
+def bed_days_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admitted stays and bed-days per primary diagnosis code and admission month."""
+    return operations.bed_days_by_diagnosis(Feeds.open(spark, source_dir).encounters)
+
+
+def abnormal_result_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Abnormal current results with no encounter of the patient within 14 days after."""
+    f = Feeds.open(spark, source_dir)
+    return operations.abnormal_result_follow_up(f.typed("lab_results"), f.typed("encounters"))
+
+
+BED_DAYS_BY_DIAGNOSIS_SQL = """
+WITH stays AS (SELECT DISTINCT ON (encounter_id) * FROM encounters)
+SELECT primary_diagnosis.icd10_code AS icd10_code,
+       CAST(date_trunc('month', encounter_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS stays, CAST(sum(length_of_stay_days) AS BIGINT) AS bed_days
+FROM stays
+WHERE (encounter_type = 'Inpatient' OR (encounter_type = 'Emergency' AND disposition = 'Admitted'))
+  AND length_of_stay_days IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Brute force: the next encounter of the same patient by subquery.
+ABNORMAL_RESULT_FOLLOW_UP_SQL = f"""
+WITH cur AS (
+    SELECT * REPLACE ({repaired_number()} AS nhs_number) FROM lab_results
+    QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY created_timestamp DESC) = 1),
+flagged AS (
+    SELECT * FROM cur
+    WHERE status = 'Completed' AND is_abnormal AND result_date IS NOT NULL
+      AND nhs_number IS NOT NULL),
+visits AS (
+    SELECT {repaired_number()} AS n, encounter_date FROM encounters
+    WHERE nhs_number IS NOT NULL AND encounter_date IS NOT NULL),
+nexts AS (
+    SELECT f.*, (SELECT min(v.encounter_date) FROM visits v
+                 WHERE v.n = f.nhs_number AND v.encounter_date > f.result_date)
+               AS next_encounter
+    FROM flagged f)
+SELECT test_id, nhs_number, test_component, result_date, result_value, next_encounter
+FROM nexts
+WHERE next_encounter IS NULL OR next_encounter > result_date + INTERVAL 14 DAY
+"""

@@ -23,3 +23,10 @@ def test_repeat_tests_balanced_path(spark):
     lab = Feeds.open(spark, data_dir("odd")).typed("lab_results")
     assert_matches_sql(operations.lab_repeat_tests(lab, force_hot=True),
                        operation_jobs.LAB_REPEAT_TESTS_SQL, data_dir("odd"))
+
+
+def test_follow_up_balanced_path(spark):
+    f = Feeds.open(spark, data_dir("odd"))
+    got = operations.abnormal_result_follow_up(f.typed("lab_results"), f.typed("encounters"),
+                                               force_hot=True)
+    assert_matches_sql(got, operation_jobs.ABNORMAL_RESULT_FOLLOW_UP_SQL, data_dir("odd"))
