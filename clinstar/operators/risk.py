@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clinstar.operators.current import latest_versions
 from clinstar.operators.joins import skew_safe_left_join
+from clinstar.session import work_dir
 
 DNA = "DNA (Did Not Attend)"
 CATEGORICAL = ("priority", "appointment_type", "specialty", "reminder_method")
@@ -129,7 +130,10 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def dna_risk(appointments: DataFrame, patients: DataFrame, as_of: dt.date,
              reg_param: float = 0.01) -> DataFrame:
     """Future appointments (latest version Scheduled, on or after ``as_of``) with risk."""
-    features = appointment_features(appointments, patients, as_of).cache()
+    # Materialised once in the shared checkpoint folder: training makes one
+    # pass per iteration, and nothing stays pinned in executor memory.
+    work_dir(appointments.sparkSession)
+    features = appointment_features(appointments, patients, as_of).checkpoint()
     model = train_dna_model(features, reg_param)
     future = features.where((F.col("attendance_status") == "Scheduled")
                             & (F.col("appointment_date") >= F.lit(as_of)))
