@@ -236,7 +236,10 @@ def abnormal_result_follow_up(lab_results: DataFrame, encounters: DataFrame,
                                          F.lit(1).alias("k"))))
     order = [F.col("t").desc(), F.col("k").asc(), F.col("id").desc()]
     mark = F.when(F.col("k") == 1, F.struct(F.col("nhs_number").alias("g"), F.col("t")))
-    hot = None if force_hot else hot_keys(events.select("nhs_number"), "nhs_number")
+    # A patient has no more events than feed rows: find hot numbers from the
+    # feeds' number columns, without computing the events twice.
+    numbers = lab_results.select("nhs_number").unionByName(encounters.select("nhs_number"))
+    hot = None if force_hot else hot_keys(numbers, "nhs_number")
     scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot, hot=hot)
     following = F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev.t"))
     results = scanned.where(F.col("k") == 0).select(F.col("id").alias("test_id"),
