@@ -148,7 +148,7 @@ def dim_clinician(encounters: DataFrame, lab_results: DataFrame,
            .unionByName(appointments.select("clinician_id", "clinician_name")))
     named = (ids.where(F.col("clinician_id").isNotNull())
                 .groupBy("clinician_id").agg(F.min("clinician_name").alias("clinician_name")))
-    return dense_keys(named, ["clinician_id"], "clinician_key")
+    return dense_keys(named, ["clinician_id"], "clinician_key", small=True)
 
 
 def dim_department(encounters: DataFrame, appointments: DataFrame) -> DataFrame:
