@@ -12,6 +12,9 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame building blocks
 * ``plans``     - jobs that read a feed folder and run one question end to end
 * ``streaming`` - Structured Streaming versions of the continuous jobs
+
+``python -m clinstar list`` shows every job; ``python -m clinstar <job>
+<folder>`` runs one.
 """
 
 __version__ = "0.1.0"

@@ -17,3 +17,13 @@ def test_every_job_is_listed_with_a_description():
     lines = out.getvalue().splitlines()
     assert len(lines) == len(registry)
     assert all(len(line.split(None, 1)) == 2 for line in lines)
+
+
+def test_running_a_job_writes_its_result(spark):
+    import tempfile
+
+    from tests.conftest import data_dir
+    out = tempfile.mkdtemp(prefix="cli-") + "/top_cities"
+    assert main(["top_cities", data_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["city", "count"] and written.count() == 5
