@@ -51,3 +51,27 @@ SELECT nhs_number, CAST(count(DISTINCT patient_id) AS BIGINT) AS registrations,
 FROM patients WHERE nhs_number IS NOT NULL
 GROUP BY nhs_number HAVING count(DISTINCT patient_id) >= 2
 """
+
+# Reachability over shared keys by recursion: every pair of registrations
+# sharing a key is a link, and each id reaches its whole component.
+PATIENT_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE ids AS (SELECT DISTINCT patient_id FROM patients),
+keys AS (
+    SELECT DISTINCT patient_id, 'n:' || replace(nhs_number, ' ', '') AS k FROM patients
+    WHERE nhs_number IS NOT NULL AND length(replace(nhs_number, ' ', '')) > 0
+    UNION
+    SELECT DISTINCT patient_id,
+           'p' || chr(1) || CAST(date_of_birth AS VARCHAR) || chr(1)
+           || lower(upper(regexp_replace(first_name, '^\s+|\s+$', '', 'g'))) || chr(1)
+           || lower(upper(regexp_replace(last_name, '^\s+|\s+$', '', 'g')))
+    FROM patients
+    WHERE date_of_birth IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL),
+links AS (SELECT DISTINCT a.patient_id AS src, b.patient_id AS dst
+          FROM keys a JOIN keys b ON a.k = b.k),
+reach(src, dst) AS (
+    SELECT patient_id, patient_id FROM ids
+    UNION
+    SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS patient_id, min(dst) AS person_id, CAST(count(DISTINCT dst) AS BIGINT) AS size
+FROM reach GROUP BY src
+"""

@@ -15,6 +15,7 @@ from tests.conftest import assert_matches_sql, data_dir
 CASES = [
     (governance_jobs.pseudonymise, governance_jobs.PSEUDONYMISE_SQL),
     (governance_jobs.duplicate_registrations, governance_jobs.DUPLICATE_REGISTRATIONS_SQL),
+    (governance_jobs.patient_identity_clusters, governance_jobs.PATIENT_IDENTITY_CLUSTERS_SQL),
     (pathway_jobs.patient_timeline, pathway_jobs.PATIENT_TIMELINE_SQL),
     (pathway_jobs.readmissions_30d, pathway_jobs.READMISSIONS_30D_SQL),
 ]
