@@ -51,8 +51,10 @@ def test_plan_is_native_and_pair_free(spark, name, job):
 def test_flagship_reads_only_needed_columns(spark):
     plan = _plan(pathways.top_utilisers(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
-    patients = [s for s in scans if "patient_id" in s]
-    assert patients and "address_line1" not in patients[0] and "email" not in patients[0]
+    # The patient dimension comes from its checkpoint, which holds only its own columns.
+    dims = [line for line in plan.splitlines()
+            if line.startswith("Arguments:") and "patient_id" in line]
+    assert dims and all("address_line1" not in line for line in dims) and "email" not in patients[0]
     assert all("clinical_note" not in s for s in scans)
 
 
@@ -60,3 +62,14 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(analytics.mean_attended_wait(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(attendance_status), EqualTo(attendance_status,Attended)]" \
         in plan
+
+
+def test_fact_build_reads_only_linked_columns(spark):
+    plan = _plan(star.fact_lab_tests(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    lab = [s for s in scans if "test_id" in s]
+    assert lab and all(c not in lab[0] for c in ("specimen_type", "laboratory", "unit"))
+    # The patient dimension comes from its checkpoint, which holds only its own columns.
+    dims = [line for line in plan.splitlines()
+            if line.startswith("Arguments:") and "patient_id" in line]
+    assert dims and all("address_line1" not in line for line in dims)
