@@ -110,7 +110,10 @@ def read_records(stream, keep_payload: bool = True) -> Iterator[dict]:
             size += len(piece)
             if keep_payload:
                 kept.append(piece)
-        if b"".join(members.take(4)) != b"\r\n\r\n" or members.ready or members.more():
+        ending = b"".join(members.take(4))
+        while not members.ready and members.more():
+            pass  # the checksum of the member may be all that is left
+        if ending != b"\r\n\r\n" or members.ready:
             raise ValueError("a record is longer than its Content-Length")
         named = fields.get("warc-payload-digest", "").removeprefix("sha1:")
         revisit = kind == "revisit"
