@@ -29,20 +29,21 @@ MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин",
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita",
                  "Госпожа", "Κυρία")
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s"
+#: Words that introduce a secret, up to its first character.
+_SECRET_LABEL = r"(?:token|password|passwd|secret|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?"
 #: What is detected, in order of precedence; the first that matches wins.
+#: Titles and labels belong to the match, which spares a look back from every letter.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]*[\p{L}\p{N}_%+-]@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b"
-              r"|(?<=\b(?:token|password|passwd|secret|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)"
-              r"[A-Za-z0-9_+/-]{8,}",
+    "name": rf"\b{_TITLE}{_NAME}(?:\s{_NAME})?",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|\b{_SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
              r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<=\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s)"
-            rf"{_NAME}(?:\s{_NAME})?",
 }
 _MOST_DRAWS = 40
 _SYLLABLES = {
@@ -149,7 +150,7 @@ def surrogate(entity: Column, female: Column, key: str, draw: Column) -> Column:
 
 def _found(text: Column) -> Column:
     """Entities of a text in order; a quick look first spares texts that can't have any."""
-    hint = "[@0-9]|" + "|".join(MALE_TITLES + FEMALE_TITLES) + "|passw|token|secret|api_?key|AKIA"
+    hint = rf"[@0-9=:]|\b{_TITLE}"
     return F.when(text.rlike(hint), F.regexp_extract_all(text, F.lit(_any_entity()), F.lit(0)))
 
 
@@ -158,8 +159,11 @@ def _between(text: Column) -> Column:
     return F.split(text, _any_entity(), -1)
 
 
-def _female(before: Column) -> Column:
-    return before.rlike(rf"\b(?:{'|'.join(FEMALE_TITLES)})\.?\s$")
+def _parts(found: Column) -> Column:
+    """A match as its introduction, which stays, the entity, and whether a woman's title leads it."""
+    lead = F.regexp_extract(found, rf"^(?:{_TITLE}|{_SECRET_LABEL})", 0)
+    return F.struct(lead.alias("lead"), F.substr(found, F.length(lead) + 1).alias("entity"),
+                    lead.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b").alias("female"))
 
 
 def _second_draws(entities: DataFrame, key: str) -> DataFrame:
@@ -201,10 +205,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     split = (texts.withColumn("entities", _found(F.col("text")))
              .withColumn("between", F.when(F.size("entities") > 0, _between(F.col("text")))))
-    pairs = F.transform("entities", lambda e, i: F.struct(
-        e.alias("entity"), _female(F.get("between", i)).alias("female")))
-    split = split.withColumn("entities", F.when(F.size("entities") > 0, pairs))
-    entities = stored(split.select("id", F.inline("entities")).distinct(), "entities")
+    split = stored(split.withColumn("entities", F.when(F.size("entities") > 0,
+                                                       F.transform("entities", _parts))),
+                   "split-texts")
+    entities = stored(split.select("id", F.inline("entities")).drop("lead").distinct(), "entities")
     redrawn = stored(_second_draws(entities.select("entity", "female").distinct(), key), "redrawn")
     draws = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
@@ -217,14 +221,17 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
         draws = F.col("draws")
     chosen = F.transform("entities", lambda e: F.struct(
         _kind(e["entity"]).alias("kind"),
+        e["lead"].alias("lead"),
         surrogate(e["entity"], e["female"], key,
                   F.coalesce(F.try_element_at(draws, e["entity"]), F.lit(0))).alias("surrogate")))
     split = split.withColumn("replaced", chosen)
     pieces = F.transform("between", lambda piece, i: F.concat(
-        piece, F.coalesce(F.get("replaced", i)["surrogate"], F.lit(""))))
+        piece, F.coalesce(F.concat(F.get("replaced", i)["lead"], F.get("replaced", i)["surrogate"]),
+                          F.lit(""))))
+    named = F.transform("replaced", lambda r: F.struct(r["kind"], r["surrogate"]))
     return split.select(
         F.col("id").alias(id_column),
         F.when(F.col("entities").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
         .alias("text"),
-        F.coalesce("replaced", F.array().cast("array<struct<kind:string,surrogate:string>>"))
+        F.coalesce(named, F.array().cast("array<struct<kind:string,surrogate:string>>"))
         .alias("replaced"))

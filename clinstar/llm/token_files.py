@@ -39,7 +39,9 @@ END_ID = 2
 DICTIONARY_DOCUMENTS = 2_000
 DICTIONARY_CHARACTERS = 4_000_000
 DICTIONARY_BYTES = 64 << 10
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 900_000
+#: Letters whose lower case depends on their place, or on who is asked.
+_OWN_CASE = re.compile("[\u03a3\u0130]")
 #: Separators that str.split() takes for white space, unlike Unicode and tokenizers.
 _NO_SPACE = re.compile("[\x1c-\x1f]")
 _WORD = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
@@ -50,8 +52,9 @@ _READ_BYTES = 4 << 20
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space.
 
-    Such a tokenizer never joins two words, so the ids of a text are those of
-    its words in turn.  Words recur; each is encoded once and then looked up.
+    Such a tokenizer never joins two words, nor letters with a comma or full
+    stop behind them, so the ids of a text are those of its words and marks
+    in turn.  They recur; each is encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -60,19 +63,31 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
+
+    def _add(self, words: set[str]) -> None:
+        """Encode unknown ``words`` together; a mark behind a word is looked up by itself."""
+        marked = {w for w in words if w[-1] in ",." and w[:-1].isalpha()}
+        new = [w for w in (words - marked) | {w[:-1] for w in marked} | {w[-1] for w in marked}
+               if w not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Serialized ids of each text, without special tokens."""
         for text in texts:
+            if self.lower and not _OWN_CASE.search(text):
+                text = text.lower()
             words = text.split() if not _NO_SPACE.search(text) else _WORD.findall(text)
-            new = list({w for w in words if w not in self.known})
+            new = {w for w in words if w not in self.known}
             if new:
                 if len(self.known) > _CACHED_WORDS:
                     self.known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                        new, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                    new = set(words)
+                self._add(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
