@@ -102,6 +102,10 @@ def _long_spans(texts: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("last", F.col("first") + SPAN_WORDS - 1))
 
 
+def _run_of(length: int):
+    return lambda i: F.struct(i.alias("first"), F.slice("words", i, length).alias("run"))
+
+
 def _short_items(texts: DataFrame, items: DataFrame) -> list[DataFrame]:
     """Occurrences of items too short for a span, one table for each length in use."""
     lengths = [row[0] for row in items.select(F.size("words").alias("n"))
@@ -109,8 +113,7 @@ def _short_items(texts: DataFrame, items: DataFrame) -> list[DataFrame]:
     found = []
     for n in sorted(lengths):
         whole = items.where(F.size("words") == n).select("item", F.col("words").alias("run"))
-        runs = F.transform(_places(F.size("words") - (n - 1)), lambda i, n=n: F.struct(
-            i.alias("first"), F.slice("words", i, n).alias("run")))
+        runs = F.transform(_places(F.size("words") - (n - 1)), _run_of(n))
         found.append(texts.select("id", "key", F.inline(runs)).join(whole, "run")
                      .select("id", "key", "item", "first",
                              (F.col("first") + n - 1).alias("last")))

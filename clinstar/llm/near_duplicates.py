@@ -128,11 +128,11 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     for number, block in enumerate(_blocks(max_bits)):
         word = block.word(F.col("fingerprint"))
         home.append(F.struct(F.lit(number).alias("block"), block.anchor(word).alias("anchor")))
-        reach.append(F.transform(
-            block.anchors_in_reach(word),
-            lambda anchor, n=number: F.struct(F.lit(n).alias("block"), anchor.alias("anchor"))))
+        reach.append(F.struct(F.lit(number).alias("block"),
+                              block.anchors_in_reach(word).alias("anchors")))
     waiting = distinct.select(F.col("fingerprint").alias("a"), F.inline(F.array(*home)))
-    visiting = distinct.select(F.col("fingerprint").alias("b"), F.inline(F.flatten(F.array(*reach))))
+    visiting = (distinct.select(F.col("fingerprint").alias("b"), F.inline(F.array(*reach)))
+                .select("b", "block", F.explode("anchors").alias("anchor")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return (waiting.join(visiting, ["block", "anchor"]).where((F.col("a") < F.col("b")) & near)
             .select("a", "b").distinct())
