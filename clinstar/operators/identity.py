@@ -2,17 +2,10 @@
 
 Clusters are connected components of the graph whose nodes are patient ids
 and whose links are shared match keys (a number, or a birth date with the
-normalised full name).  Instead of materialising id-to-id edges, which
-would emit every pair inside a large group, each match key is a hyperedge:
-the hash-min label propagation alternates
-
-1. key label  = min(label of the ids carrying the key)      (group by key)
-2. id label   = min(own label, labels of its keys)          (group by id)
-
-until no label changes.  Both steps are partial aggregations, so a key held
-by many ids costs one row per task.  Lineage is cut with ``checkpoint()``
-into the shared checkpoint folder after every round, so a lost executor
-never replays more than one round.
+normalised full name).  Every holder of a key is linked to its first holder,
+never to all others, so a key held by very many ids adds one link for each.
+Keys and components meet their rows in joins between stored tables, which
+adaptive execution splits when one key or one person holds many rows.
 """
 
 from __future__ import annotations
@@ -20,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinstar.operators.joins import hot_keys, skew_safe_left_join
-from clinstar.session import work_dir
+from clinstar.operators.components import connected_components
+from clinstar.operators.keys import dense_keys
+from clinstar.sources.scratch import stored
 
 
 def duplicate_registrations(patients: DataFrame) -> DataFrame:
@@ -54,39 +48,17 @@ def match_keys(patients: DataFrame) -> DataFrame:
     return by_number.unionByName(by_name).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, key: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node of its component.
-
-    ``nodes`` has one row per node; ``memberships`` has (node, key) rows
-    linking a node to the hyperedges it belongs to.
-    """
-    work_dir(nodes.sparkSession)
-    labels = nodes.select(F.col(node), F.col(node).alias("label")).checkpoint()
-    links = memberships.select(node, key).checkpoint()
-    # A key shared by very many nodes (a placeholder number) is salted when
-    # its label is sent back to its nodes.
-    hot = hot_keys(links, key)
-    for _ in range(max_rounds):
-        key_labels = (links.join(labels, node)
-                      .groupBy(key).agg(F.min("label").alias("key_label")))
-        offered = (skew_safe_left_join(links, key_labels, key, [node], hot=hot)
-                   .groupBy(node).agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least(F.col("label"), F.coalesce("offer", "label"))
-                           .alias("label"), (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select(node, "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """One row per patient id with its person (smallest id of its cluster) and size."""
-    ids = patients.select("patient_id").distinct()
-    labels = connected_components(ids, match_keys(patients), "patient_id", "key")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("patient_id", F.col("label").alias("person_id"), "size"))
+    ids = stored(dense_keys(patients.select("patient_id").distinct(), ["patient_id"], "number"),
+                 "patient-numbers")
+    members = stored(match_keys(patients).join(ids, "patient_id").select("number", "key"),
+                     "match-keys")
+    firsts = stored(members.groupBy("key").agg(F.min("number").alias("first")), "first-of-key")
+    found = connected_components(members.join(firsts, "key"), "number", "first")
+    labels = stored(ids.join(found, F.col("number") == F.col("node"), "left")
+                    .select("patient_id", F.coalesce("component", "number").alias("component")),
+                    "patient-clusters")
+    people = stored(labels.groupBy("component").agg(F.min("patient_id").alias("person_id"),
+                                                    F.count(F.lit(1)).alias("size")), "people")
+    return labels.join(people, "component").select("patient_id", "person_id", "size")

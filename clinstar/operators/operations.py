@@ -82,10 +82,11 @@ def appointment_wait_trend(appointments: DataFrame) -> DataFrame:
 
 def medication_off_formulary_rate(encounters: DataFrame, formulary: DataFrame) -> DataFrame:
     """Prescriptions and the share not on the formulary, per primary diagnosis code."""
+    encounters = encounters.dropDuplicates(["encounter_id"])
     coded = prescriptions(encounters, formulary).join(
         encounters.select("encounter_id",
-                          F.col("primary_diagnosis.icd10_code").alias("icd10_code"))
-        .dropDuplicates(["encounter_id"]), "encounter_id", "left")
+                          F.col("primary_diagnosis.icd10_code").alias("icd10_code")),
+        "encounter_id", "left")
     return (coded.groupBy("icd10_code")
             .agg(F.count(F.lit(1)).alias("prescriptions"),
                  F.count_if(~F.col("on_formulary")).alias("off_formulary"))

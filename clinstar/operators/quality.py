@@ -161,10 +161,11 @@ def check_references(patients: DataFrame, activity: dict[str, DataFrame]) -> Dat
 # Date ranges ---------------------------------------------------------------
 
 def _range_counts(df: DataFrame, name: str, value: Column, low: Column, high: Column) -> DataFrame:
+    bounded = value.isNotNull() & low.isNotNull() & high.isNotNull()
     return df.agg(
         F.count_if(value.isNull()).alias("missing"),
-        F.count_if(value.isNotNull() & low.isNotNull() & (value < low)).alias("too_early"),
-        F.count_if(value.isNotNull() & high.isNotNull() & (value > high)).alias("too_late"),
+        F.count_if(bounded & (value < low)).alias("too_early"),
+        F.count_if(bounded & (value > high)).alias("too_late"),
     ).select(F.lit(name).alias("column_name"), "missing", "too_early", "too_late")
 
 

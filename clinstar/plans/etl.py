@@ -17,6 +17,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +101,10 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         "quality": lambda: quality_measures(feeds),
         "hot": lambda: hot_keys_of({name: feeds.typed(name) for name in activity},
                                    "nhs_number"),
+        # Counted apart: range partitioning reads its input more than once.
+        "patients_in": lambda: feeds.patients.count(),
         "dim_patient": lambda: write(
-            "dim_patient", lambda: star.dim_patient(feed("dim_patient", "patients"))),
+            "dim_patient", lambda: star.dim_patient(feeds.typed("patients"))),
     })
     report.quality, hot = first["quality"], first["hot"]
     log.info("run %s quality %s", run_id, report.quality)
@@ -128,6 +131,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     for table in WAREHOUSE_TABLES:
         wh.point_table(spark, database, table, versions[table])
         report.rows_in[table] = sum(_rows(o) for o in observed_in[table])
+    report.rows_in["dim_patient"] = first["patients_in"]
 
     stored = stored_row_counts(spark, database, WAREHOUSE_TABLES)
     for table in WAREHOUSE_TABLES:
@@ -198,18 +202,28 @@ def layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
                                                     .alias("row_count"))
 
 
+def _audited(spark: SparkSession, audit_path: str, run_id: str) -> bool:
+    try:
+        audit = spark.read.parquet(audit_path)
+    except AnalysisException:  # the first run finds no audit table
+        return False
+    return not audit.where(F.col("run_id") == run_id).isEmpty()
+
+
 def load_audit(spark: SparkSession, source_dir: str, run_id: str | None = None,
                root: str | None = None) -> DataFrame:
     """Run the load and append its audit records; returns this run's records.
 
-    The audit table is partitioned by run id: a new run adds a partition,
-    and repeating a run id replaces only that run's records.
+    The audit table is partitioned by run id and only grows: a run id that
+    has records already is refused before anything is loaded.
     """
+    audit_path = f"{root or wh.default_root(spark)}/load_audit"
+    if run_id is not None and _audited(spark, audit_path, run_id):
+        raise ValueError(f"run {run_id} has been audited before")
     report = build_warehouse(spark, source_dir, run_id=run_id, root=root)
     rows = [(report.run_id, t, report.rows_in[t], report.rows_out[t]) for t in WAREHOUSE_TABLES]
     records = spark.createDataFrame(rows, "run_id string, table_name string, rows_in bigint, "
                                           "rows_out bigint")
-    audit_path = f"{root or wh.default_root(spark)}/load_audit"
     wh.land_partitioned(records, audit_path, "run_id")
     return spark.read.parquet(audit_path).where(F.col("run_id") == report.run_id).select(
         "run_id", "table_name", "rows_in", "rows_out")
@@ -283,8 +297,8 @@ def fact_row_count(activity: DataFrame, dim_rows_per_number: DataFrame) -> DataF
     """Rows a left join to the patient dimension produces, without building it."""
     per_number = activity.groupBy("nhs_number").agg(F.count(F.lit(1)).alias("_rows"))
     joined = per_number.join(dim_rows_per_number, "nhs_number", "left")
-    return joined.agg(F.sum(F.col("_rows") * F.greatest(F.coalesce("_dim_rows", F.lit(1)),
-                                                        F.lit(1))).alias("n"))
+    rows = F.sum(F.col("_rows") * F.greatest(F.coalesce("_dim_rows", F.lit(1)), F.lit(1)))
+    return joined.agg(F.coalesce(rows, F.lit(0)).alias("n"))
 
 
 def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:

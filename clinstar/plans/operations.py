@@ -87,7 +87,8 @@ GROUP BY 1, 2
 
 MEDICATION_OFF_FORMULARY_RATE_SQL = f"""
 WITH x AS (
-    SELECT primary_diagnosis.icd10_code AS code, unnest(medications) AS m FROM encounters),
+    SELECT primary_diagnosis.icd10_code AS code, unnest(medications) AS m
+    FROM (SELECT DISTINCT ON (encounter_id) * FROM encounters)),
 p AS (
     SELECT code, EXISTS (SELECT 1 FROM formulary f
                          WHERE f.icd10_code = x.code AND f.medication = x.m.medication) AS listed

@@ -174,8 +174,10 @@ def _ranges(name: str, table: str, value: str, low: str, high: str) -> str:
     return f"""
     SELECT '{name}' AS column_name,
            CAST(count(*) FILTER (WHERE {value} IS NULL) AS BIGINT) AS missing,
-           CAST(count(*) FILTER (WHERE {value} < {low}) AS BIGINT) AS too_early,
-           CAST(count(*) FILTER (WHERE {value} > {high}) AS BIGINT) AS too_late
+           CAST(count(*) FILTER (WHERE {value} < {low} AND {high} IS NOT NULL)
+                AS BIGINT) AS too_early,
+           CAST(count(*) FILTER (WHERE {value} > {high} AND {low} IS NOT NULL)
+                AS BIGINT) AS too_late
     FROM {table}"""
 
 

@@ -91,28 +91,38 @@ def on_time(order_col: str = "order_date", arrival_col: str = "created_timestamp
 def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True, table: str = "lab_volume_by_day"):
-    """Keep ``database.table`` = on-time results and completions per lab and day."""
+    """Keep ``database.table`` = on-time results and completions per lab and day.
+
+    On-time rows are kept below ``root`` by batch and order day, so that a row
+    that arrives in a later file still counts once, however old its day is.
+    Only the days a batch touches are counted again.
+    """
     rows = read_feed_stream(spark, source_dir, "lab_results", max_files_per_trigger)
     timely = rows.where(on_time())
-    # Watermarks need a zoned timestamp; the cast keeps the wall-clock value.
-    arrived = timely.withColumn("_arrival", F.col("created_timestamp").cast("timestamp"))
-    unique = (arrived.withWatermark("_arrival", "48 hours")
-              .dropDuplicatesWithinWatermark([c for c in timely.columns]))
-    counts = unique.groupBy("laboratory", F.to_date("order_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("results"),
-        F.count_if(F.col("status") == "Completed").alias("completed"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = batch
+    every_column = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    wanted = timely.select("laboratory", F.to_date("order_date").alias("day"),
+                           F.coalesce(F.col("status") == "Completed", F.lit(False))
+                           .alias("completed"), every_column.alias("row_digest"))
+    seen = f"{root}/{table}_rows"
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own partitions; those of other batches stay.
+        (batch.distinct().withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "day").parquet(seen))
+        stored_rows = spark.read.parquet(seen)
+        days = stored_rows.where(F.col("batch") == batch_id).select("day").distinct()
+        counts = (stored_rows.join(days, "day", "left_semi").drop("batch").distinct()
+                  .groupBy("laboratory", "day")
+                  .agg(F.count(F.lit(1)).alias("results"),
+                       F.count_if("completed").alias("completed")))
         if wh.table_exists(spark, database, table):
-            stored = wh.open_table(spark, database, table)
-            keys = batch.select("laboratory", "day")
-            kept = stored.join(keys, (stored["laboratory"].eqNullSafe(keys["laboratory"]))
-                               & (stored["day"].eqNullSafe(keys["day"])), "left_anti")
-            merged = kept.unionByName(batch)
-        wh.publish(spark, merged, database, table, root, _version(batch_id))
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+            earlier = wh.open_table(spark, database, table)
+            counts = earlier.join(days, "day", "left_anti").select(counts.columns).unionByName(
+                counts)
+        wh.publish(spark, counts, database, table, root, _version(batch_id))
+
+    writer = wanted.writeStream.outputMode("append").foreachBatch(recount)
     return _run(writer, checkpoint, available_now)
 
 

@@ -122,6 +122,16 @@ def test_audit_appends_runs(spark):
     audit = spark.read.parquet(f"{root}/load_audit")
     assert sorted({r.run_id for r in audit.collect()}) == ["a", "b"]
     assert len(a) == 6 and audit.count() == 12
+    feeds = Feeds.open(spark, data_dir("sf0.001"))
+    n = {f: feeds.table(f).count() for f in ("patients", "encounters", "lab_results",
+                                             "appointments")}
+    assert {r.table_name: r.rows_in for r in a} == {
+        "dim_patient": n["patients"], "dim_diagnosis": n["encounters"],
+        "dim_date": n["encounters"] + n["lab_results"] + n["appointments"],
+        "fact_encounters": n["encounters"], "fact_lab_tests": n["lab_results"],
+        "fact_appointments": n["appointments"]}
+    with pytest.raises(ValueError):
+        etl.load_audit(spark, data_dir("sf0.001"), run_id="a", root=root)
 
 
 def test_ingest_counts_malformed_json_documents(spark):
