@@ -28,14 +28,17 @@ MOST_BROADCAST_PRINTS = 200_000
 _WINDOW = SPAN_WORDS - GRAM_WORDS + 1
 _PLACE_BITS = 28
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: ASCII digits and letters, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What lies between words: all of ASCII but digits and letters.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _words_any_case(text: Column) -> Column:
+    """Splitting is several times faster than extracting every word."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), "")
 
 
 def _words(text: Column) -> Column:
-    lower = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _SMALL)
-    return F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
+    return _words_any_case(F.translate(text, _CAPITALS, _SMALL))
 
 
 def _row_key() -> Column:
@@ -162,7 +165,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and the ``items`` it shares spans with."""
     hits = stored(benchmark_hits(docs, benchmark), "contaminated")
-    count = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD_ANY_CASE)).cast("long")
+    count = F.size(_words_any_case(F.col("text"))).cast("long")
     all_rows = (docs.select(F.col("doc_id").alias("id"), "text")
                 .select("id", _row_key().alias("key"), count.alias("n_words")))
     return (all_rows.alias("d").join(hits.alias("h"), (F.col("d.key") == F.col("h.key"))
