@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,14 +42,18 @@ DICTIONARY_CHARACTERS = 4_000_000
 DICTIONARY_BYTES = 64 << 10
 _CACHED_WORDS = 900_000
 #: Letters whose lower case depends on their place, or on who is asked.
-_OWN_CASE = re.compile("[\u03a3\u0130]")
+_OWN_CASE = "\u03a3\u0130"
 #: Separators that str.split() takes for white space, unlike Unicode and tokenizers.
-_NO_SPACE = re.compile("[\x1c-\x1f]")
+_NO_SPACE = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
 _WRITE_BYTES = 4 << 20
 _READ_BYTES = 4 << 20
 
 
+def _has_any(text: str, letters: str) -> bool:
+    return any(letter in text for letter in letters)
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space.
 
@@ -72,17 +77,18 @@ class WordEncoder:
         new = [w for w in (words - marked) | {w[:-1] for w in marked} | {w[-1] for w in marked}
                if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Serialized ids of each text, without special tokens."""
         for text in texts:
-            if self.lower and not _OWN_CASE.search(text):
+            if self.lower and not _has_any(text, _OWN_CASE):
                 text = text.lower()
-            words = text.split() if not _NO_SPACE.search(text) else _WORD.findall(text)
-            new = {w for w in words if w not in self.known}
+            words = _WORD.findall(text) if _has_any(text, _NO_SPACE) else text.split()
+            new = set(words).difference(self.known)
             if new:
                 if len(self.known) > _CACHED_WORDS:
                     self.known.clear()
