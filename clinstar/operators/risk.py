@@ -3,8 +3,8 @@
 Training rows are the latest version of each past appointment that ended
 Attended or DNA.  Features are booking and scheduling facts (lead time,
 hour, weekday, reminder, priority, type, specialty), the patient's age, and
-the patient's own attendance history: counts of earlier outcomes with the
-row's own outcome left out, so the label never leaks into its features.
+the patient's own attendance history: outcomes of days before the booking,
+so a row never sees its own label nor anything later.
 The model is a regularised logistic regression trained with Spark ML
 (distributed L-BFGS), so training and scoring scale with the cluster.
 """
@@ -16,12 +16,12 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.operators.current import latest_versions
-from clinstar.operators.joins import skew_safe_left_join
 from clinstar.session import work_dir
+from clinstar.sources.scratch import stored
 
 DNA = "DNA (Did Not Attend)"
 CATEGORICAL = ("priority", "appointment_type", "specialty", "reminder_method")
@@ -33,6 +33,26 @@ def _patient_ages(patients: DataFrame) -> DataFrame:
             .groupBy("nhs_number").agg(F.max("age").alias("age")))
 
 
+def _known_at_booking(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per number and booking day: outcomes of earlier days, and the patient's age.
+
+    Outcomes are summed per day first, so the running totals of a number
+    work on at most one row per calendar day.
+    """
+    known = rows.where(F.col("nhs_number").isNotNull())
+    outcomes = known.where(F.col("label").isNotNull()).select(
+        "nhs_number", F.col("appointment_date").alias("_day"), F.lit(1).alias("seen"), "label")
+    bookings = known.select("nhs_number", F.to_date("booking_date").alias("_day"),
+                            F.lit(0).alias("seen"), F.lit(0.0).alias("label"))
+    daily = outcomes.unionByName(bookings).groupBy("nhs_number", "_day").agg(
+        F.sum("seen").alias("seen"), F.sum("label").alias("dna"))
+    earlier = (Window.partitionBy("nhs_number").orderBy("_day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (daily.select("nhs_number", "_day", F.sum("seen").over(earlier).alias("_seen"),
+                         F.sum("dna").over(earlier).alias("_dna"))
+            .join(_patient_ages(patients), "nhs_number", "left"))
+
+
 def appointment_features(appointments: DataFrame, patients: DataFrame,
                          as_of: dt.date) -> DataFrame:
     """Latest appointment versions with features and, for past outcomes, a label."""
@@ -42,18 +62,12 @@ def appointment_features(appointments: DataFrame, patients: DataFrame,
     latest = latest_versions(appointments.select(*needed), "appointment_id", "last_updated")
     status = F.col("attendance_status")
     outcome = status.isin("Attended", DNA) & (F.col("appointment_date") < F.lit(as_of))
-    rows = latest.withColumn("label", F.when(outcome, (status == DNA).cast("double")))
-    history = (rows.where(F.col("label").isNotNull() & F.col("nhs_number").isNotNull())
-               .groupBy("nhs_number")
-               .agg(F.count(F.lit(1)).alias("_seen"), F.sum("label").alias("_dna")))
-    # One row per number on the right; hot numbers on the left are salted.
-    per_number = history.join(_patient_ages(patients), "nhs_number", "full")
-    rows = skew_safe_left_join(rows, per_number, "nhs_number", ["appointment_id"])
-    in_history = F.col("label").isNotNull() & F.col("nhs_number").isNotNull()
-    own = F.when(in_history, F.col("label")).otherwise(F.lit(0.0))
-    counted = F.when(in_history, 1).otherwise(0)
-    prior_seen = F.coalesce(F.col("_seen"), F.lit(0)) - counted
-    prior_dna = F.coalesce(F.col("_dna"), F.lit(0.0)) - own
+    rows = stored(latest.withColumn("label", F.when(outcome, (status == DNA).cast("double")))
+                  .withColumn("_day", F.to_date("booking_date")), "latest-appointments")
+    # The booking day spreads the rows of a hot number.
+    rows = rows.join(_known_at_booking(rows.drop("_day"), patients), ["nhs_number", "_day"], "left")
+    prior_seen = F.coalesce(F.col("_seen"), F.lit(0))
+    prior_dna = F.coalesce(F.col("_dna"), F.lit(0.0))
     # Shrink each patient's rate toward a typical rate so short histories stay cautious.
     prior_rate = (prior_dna + F.lit(0.1)) / (prior_seen + F.lit(1.0))
     return rows.select(

@@ -65,3 +65,30 @@ def test_native_scoring_equals_the_fitted_pipeline(spark):
         margin = regression.intercept + float(r.features.dot(weights))
         expected = 1.0 / (1.0 + math.exp(-margin))
         assert abs(ours[r.appointment_id] - expected) < 1e-9
+
+
+def test_planted_habits_are_learnt_from_earlier_outcomes_only(spark):
+    """Made-up patients: every third misses four of five appointments, the others one of ten."""
+    f = Feeds.open(spark, data_dir("sf0.001"))
+    rows = spark.range(6000).selectExpr("id", "id % 300 AS who", "CAST(id / 300 AS INT) AS visit",
+                                        "pmod(xxhash64(id), 100) AS luck")
+    made = rows.selectExpr(
+        "CAST(id AS STRING) AS appointment_id", "CAST(1000000000 + who AS STRING) AS nhs_number",
+        "date_add(DATE '2024-01-01', visit * 20) AS appointment_date",
+        "CASE WHEN luck < IF(who % 3 = 0, 80, 10) THEN 'DNA (Did Not Attend)' ELSE 'Attended' END"
+        " AS attendance_status")
+    made = made.select("*", F.date_sub("appointment_date", 10).cast("timestamp_ntz").alias("booking_date"),
+                       F.col("appointment_date").cast("timestamp_ntz").alias("appointment_datetime"),
+                       F.col("appointment_date").cast("timestamp_ntz").alias("last_updated"),
+                       F.lit(True).alias("reminder_sent"),
+                       *[F.lit("x").alias(c) for c in risk.CATEGORICAL])
+    features = risk.appointment_features(made, f.patients, dt.date(2026, 1, 1)).cache()
+    seen = {r.appointment_id: r.prior_seen for r in features.collect()}
+    assert all(seen[str(i)] == i // 300 for i in range(6000))
+    cutoff = F.lit(dt.date(2024, 9, 1))
+    train, test = (features.where(F.col("appointment_date") < cutoff),
+                   features.where(F.col("appointment_date") >= cutoff))
+    pairs = [(r.label, r.dna_probability)
+             for r in risk.score(risk.train_dna_model(train), test).collect()]
+    base = train.agg(F.avg("label")).first()[0]
+    assert _log_loss(pairs) < 0.8 * _log_loss([(y, base) for y, _ in pairs])
