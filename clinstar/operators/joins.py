@@ -7,9 +7,9 @@ rows.  A sort-merge join sends every row of a key to one task, so
 spreads each hot key's rows over salt buckets and replicates the few
 matching dimension rows once per bucket.  Cold keys join unchanged.
 
-Each hot key gets about one average partition of rows per salt bucket (at
-most 1,024 buckets), so even a key holding a third of all rows is spread
-over many tasks.  The hot-key list is bounded by construction: a key is hot
+Each hot key gets about one average partition of rows per salt bucket, so
+even a key holding a third of all rows is spread over many tasks.  Rows
+without a key match nothing and are spread by their own hash.  The hot-key list is bounded by construction: a key is hot
 when it holds more than ``1 / (4 * partitions)`` of the rows, so at most
 ``4 * partitions`` keys qualify.  A key must also hold more than
 ``spark.clinstar.hotKeyMinRows`` rows (default one million): below that a
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _HOT_SHARE_DIVISOR = 4
-_MAX_SALTS = 1024
 HOT_MIN_ROWS_SETTING = "spark.clinstar.hotKeyMinRows"
 _DEFAULT_HOT_MIN_ROWS = 1_000_000
 
@@ -43,7 +42,7 @@ def _partitions(spark) -> int:
 def _salts(rows: int, total: int, parts: int) -> int:
     """About one average partition of rows per salt bucket."""
     spread = -(-rows * parts // max(total, 1))
-    return int(min(_MAX_SALTS, max(2, spread)))
+    return int(max(2, spread))
 
 
 def hot_key_salts(df: DataFrame, key: str) -> dict:
@@ -98,11 +97,16 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
     at most ``4 * partitions`` rows and is broadcast to both sides.
     ``salt_by`` names left columns whose hash spreads a hot key's rows; the
     salt is a deterministic function of the row, so a re-run task sends each
-    row to the same place.  Null keys match nothing, as in any equi-join.
+    row to the same place.  Null keys match nothing, as in any equi-join, so
+    their rows may go anywhere.
     """
     hot = hot_key_salts(left, key) if hot is None else hot
+    zero, own_hash = F.lit(0).cast("long"), F.xxhash64(*salt_by)
     if not hot:
-        return left.join(right, key, "left")
+        # Not a constant: the optimizer would take it out of the join keys.
+        by_key = F.xxhash64(key)
+        spread = left.withColumn("_salt", F.when(F.col(key).isNull(), own_hash).otherwise(by_key))
+        return spread.join(right.withColumn("_salt", by_key), [key, "_salt"], "left").drop("_salt")
     if not isinstance(hot, dict):
         hot = {k: 16 for k in hot}
     spark = left.sparkSession
@@ -110,11 +114,11 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str,
                          StructField("_salts", LongType(), False)])
     salts = F.broadcast(spark.createDataFrame([(k, int(n)) for k, n in hot.items()], schema))
     salted_left = (left.join(salts, key, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNotNull(),
-                                               F.pmod(F.xxhash64(*salt_by), F.col("_salts")))
-                               .otherwise(F.lit(0).cast("long")))
+                   .withColumn("_salt", F.when(F.col(key).isNull(), own_hash)
+                               .when(F.col("_salts").isNotNull(),
+                                     F.pmod(own_hash, F.col("_salts")))
+                               .otherwise(zero))
                    .drop("_salts"))
-    zero = F.lit(0).cast("long")
     salted_right = (right.join(salts, key, "left")
                     .withColumn("_salt", F.explode(
                         F.when(F.col("_salts").isNotNull(),

@@ -124,3 +124,21 @@ def test_dense_keys_are_stable_across_recomputation(spark):
     first = {r.patient_id: r.k for r in keyed.collect()}
     second = {r.patient_id: r.k for r in keyed.collect()}
     assert first == second and sorted(first.values()) == list(range(1, 401))
+
+
+def test_rows_without_a_number_are_spread(spark):
+    from clinstar.operators.joins import skew_safe_left_join
+    left = spark.range(8000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN id END AS number")
+    right = spark.range(8000).selectExpr("id AS number", "id AS found")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = skew_safe_left_join(left, right, "number", ["id"], hot={})
+        parts = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert joined.where("found IS NOT NULL").count() == 4000 and joined.count() == 8000
+        assert len(parts) == 8 and max(r["count"] for r in parts) < 1500
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
