@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from clinstar.plans import (analytics, approx, clinical, current, etl, governance, operations,
+from clinstar.plans import (analytics, approx, care, clinical, current, etl, governance, operations,
                             pathways, quality, risk, star, streams)
 
 _MODULES = (star, pathways, quality, analytics, clinical, governance, etl, current, streams,
-            approx, operations, risk)
+            approx, care, operations, risk)
 
 
 def jobs() -> dict:

@@ -174,18 +174,17 @@ def dna_rate_by_specialty_month(appointments: DataFrame) -> DataFrame:
 
 
 def lab_order(test_id: Column | str) -> Column:
-    """The order part of a test id: everything before the last underscore."""
+    """The order part of a test id, before its first underscore; components may hold more."""
     text = F.col(test_id) if isinstance(test_id, str) else test_id
-    return F.regexp_extract(text, r"^(.*)_[^_]*$", 1)
+    return F.substring_index(text, "_", 1)
 
 
 def lab_turnaround_percentiles(lab_results: DataFrame) -> DataFrame:
     """Median and 90th percentile order-to-result hours per laboratory and urgency.
 
-    Each order contributes the latest of its rows.  The exact percentile
-    keeps a value -> count map per group; turnaround hours come from whole
-    seconds over a few days, so the map is bounded by the time resolution
-    rather than by the number of rows.
+    Each order contributes the latest of its rows.  Orders are first counted
+    by whole seconds, so the percentiles work on at most one row per second
+    of turnaround, however many orders there are.
     """
     rows = lab_results.withColumn("order_no", lab_order("test_id"))
     latest = latest_per_key(rows, "order_no", "created_timestamp",
@@ -195,11 +194,12 @@ def lab_turnaround_percentiles(lab_results: DataFrame) -> DataFrame:
                         & F.col("result_date").isNotNull()
                         & (F.col("result_date") >= F.col("order_date")))
     hours = F.timestamp_diff("SECOND", F.col("order_date"), F.col("result_date")) / F.lit(3600.0)
-    return (done.withColumn("hours", hours)
+    return (done.groupBy("laboratory", "urgency", hours.alias("hours"))
+            .agg(F.count(F.lit(1)).alias("n"))
             .groupBy("laboratory", "urgency")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.percentile("hours", F.lit(0.5)).alias("p50_hours"),
-                 F.percentile("hours", F.lit(0.9)).alias("p90_hours")))
+            .agg(F.sum("n").alias("orders"),
+                 F.percentile("hours", F.lit(0.5), F.col("n")).alias("p50_hours"),
+                 F.percentile("hours", F.lit(0.9), F.col("n")).alias("p90_hours")))
 
 
 def abnormal_rate_by_component(lab_results: DataFrame) -> DataFrame:

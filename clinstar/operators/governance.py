@@ -29,18 +29,24 @@ def pseudonymise(patients: DataFrame, secret: str,
     return patients.select(kept[0], keyed_token("nhs_number", secret).alias("token"), *kept[1:])
 
 
-def preview(df: DataFrame, feed: str, id_col: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest id, each as JSON text with nulls kept."""
-    first = df.orderBy(F.col(id_col).asc_nulls_last()).limit(n)
+def preview(df: DataFrame, feed: str, id_col: str, n: int = 5,
+            version: str | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest id, each as JSON text with nulls kept.
+
+    Rows that share an id come in the order of their ``version`` column.
+    """
+    order = [F.col(c).asc_nulls_last() for c in (id_col, version) if c]
+    first = df.orderBy(*order).limit(n)
     record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                        {"ignoreNullFields": "false"})
     return first.select(F.lit(feed).alias("feed"), F.col(id_col).cast("string").alias("id"),
                         record.alias("record"))
 
 
-def feed_preview(feeds: dict[str, tuple[DataFrame, str]], n: int = 5) -> DataFrame:
-    """``preview`` of every feed, unioned."""
-    parts = [preview(df, name, id_col, n) for name, (df, id_col) in feeds.items()]
+def feed_preview(feeds: dict[str, tuple], n: int = 5) -> DataFrame:
+    """``preview`` of every feed, given as (table, id column, version column if any), unioned."""
+    parts = [preview(df, name, id_col, n, *version)
+             for name, (df, id_col, *version) in feeds.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

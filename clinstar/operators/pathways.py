@@ -108,14 +108,13 @@ def timeline_events(encounters: DataFrame, lab_results: DataFrame,
     counts when its latest version is Attended.  Rows without a number are
     dropped first.
     """
-    from clinstar.operators.analytics import lab_order
     has_number = F.col("nhs_number").isNotNull()
     enc = (encounters.where(has_number)
            .select("nhs_number", F.col("encounter_date").alias("event_time"),
                    F.lit("encounter").alias("kind"), F.col("encounter_id").alias("event_id"))
            .distinct())
     lab = (lab_results.where(has_number)
-           .groupBy("nhs_number", lab_order("test_id").alias("event_id"))
+           .groupBy("nhs_number", F.regexp_extract("test_id", r"^(.*)_[^_]*$", 1).alias("event_id"))
            .agg(F.min("order_date").alias("event_time"))
            .select("nhs_number", "event_time", F.lit("lab_order").alias("kind"), "event_id"))
     apt = (_latest_attended(appointments.where(has_number))

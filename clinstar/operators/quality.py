@@ -10,6 +10,8 @@ dropped.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,6 +209,13 @@ def _iff(a: Column, b: Column) -> Column:
     return a != b
 
 
+def _all_iff(columns: list[str], b: Column) -> Column:
+    """Violation of "every column is filled where b holds and null elsewhere"."""
+    some_null = reduce(or_, [F.col(c).isNull() for c in columns])
+    some_filled = reduce(or_, [F.col(c).isNotNull() for c in columns])
+    return F.when(b, some_null).otherwise(some_filled)
+
+
 def _is(col: str, value: str) -> Column:
     return F.coalesce(F.col(col) == value, F.lit(False))
 
@@ -243,16 +252,14 @@ def rule_violations(patients: DataFrame, encounters: DataFrame, lab_results: Dat
             "note_has_diagnosis": ~note_ok,
         }),
         _rules_of(lab_results, {
-            "result_iff_completed": _iff(
-                notnull("result_date") & notnull("result_value") & notnull("is_abnormal"),
-                completed),
+            "result_iff_completed": _all_iff(["result_date", "result_value", "is_abnormal"],
+                                             completed),
         }),
         _rules_of(appointments, {
             "scheduled_iff_future": isnull(status) | _iff(scheduled, F.coalesce(future, F.lit(False))),
-            "actuals_iff_attended": _iff(
-                notnull("actual_arrival_time") & notnull("actual_start_time")
-                & notnull("actual_end_time") & notnull("wait_time_minutes"),
-                _is(status, "Attended")),
+            "actuals_iff_attended": _all_iff(
+                ["actual_arrival_time", "actual_start_time", "actual_end_time",
+                 "wait_time_minutes"], _is(status, "Attended")),
             "reason_iff_cancelled": _iff(notnull("cancellation_reason"),
                                          F.coalesce(F.col(status).isin(*CANCELLED_OR_MOVED),
                                                     F.lit(False))),

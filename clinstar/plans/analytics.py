@@ -211,7 +211,7 @@ FROM seen GROUP BY specialty, month
 
 LAB_TURNAROUND_PERCENTILES_SQL = """
 WITH rows AS (
-    SELECT *, regexp_extract(test_id, '^(.*)_[^_]*$', 1) AS order_no FROM lab_results),
+    SELECT *, split_part(test_id, '_', 1) AS order_no FROM lab_results),
 latest AS (
     SELECT * FROM rows
     QUALIFY row_number() OVER (PARTITION BY order_no

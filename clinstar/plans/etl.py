@@ -240,7 +240,9 @@ def stage_feeds(spark: SparkSession, source_dir: str, run_id: str | None = None,
     def land(name: str) -> int:
         tagged = feeds.table(name).withColumn("feed", F.lit(name)).withColumn(
             "run_id", F.lit(run_id))
-        return wh.land_partitioned(tagged, f"{base}/{name}", "run_id")
+        # One run: its rows need no shuffle to reach their partition.
+        return wh.write_observed(tagged, f"{base}/{name}", partition_by=["run_id"],
+                                 partitionOverwriteMode="dynamic")
 
     for name in names:
         feeds.table(name)

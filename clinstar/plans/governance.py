@@ -24,8 +24,8 @@ def feed_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return governance.feed_preview({
         "patients": (f.patients, "patient_id"),
         "encounters": (f.encounters, "encounter_id"),
-        "lab_results": (f.lab_results, "test_id"),
-        "appointments": (f.appointments, "appointment_id"),
+        "lab_results": (f.lab_results, "test_id", "created_timestamp"),
+        "appointments": (f.appointments, "appointment_id", "last_updated"),
     }, n)
 
 

@@ -61,7 +61,7 @@ work AS (
     FROM encounters WHERE clinician_id IS NOT NULL GROUP BY 1, 2
     UNION ALL
     SELECT ordering_clinician, CAST(date_trunc('week', order_date) AS DATE),
-           0, count(DISTINCT regexp_extract(test_id, '^(.*)_[^_]*$', 1)), 0
+           0, count(DISTINCT split_part(test_id, '_', 1)), 0
     FROM lab_results WHERE ordering_clinician IS NOT NULL GROUP BY 1, 2
     UNION ALL
     SELECT clinician_id, CAST(date_trunc('week', appointment_date) AS DATE), 0, 0, count(*)
@@ -102,7 +102,7 @@ FROM p GROUP BY 1
 LAB_REPEAT_TESTS_SQL = f"""
 WITH orders AS (
     SELECT {repaired_number()} AS n, test_component,
-           regexp_extract(test_id, '^(.*)_[^_]*$', 1) AS order_no, min(order_date) AS ordered
+           split_part(test_id, '_', 1) AS order_no, min(order_date) AS ordered
     FROM lab_results WHERE nhs_number IS NOT NULL GROUP BY 1, 2, 3),
 seq AS (
     SELECT *, lag(ordered) OVER (PARTITION BY n, test_component
@@ -166,7 +166,7 @@ GROUP BY 1 HAVING count(*) >= 2
 
 RESULT_TURNAROUND_BREACHES_SQL = f"""
 WITH rows AS (
-    SELECT *, regexp_extract(test_id, '^(.*)_[^_]*$', 1) AS order_no FROM lab_results),
+    SELECT *, split_part(test_id, '_', 1) AS order_no FROM lab_results),
 latest AS (
     SELECT * FROM rows
     QUALIFY row_number() OVER (PARTITION BY order_no

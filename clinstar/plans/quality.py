@@ -214,15 +214,15 @@ RULE_VIOLATIONS_SQL = "\nUNION ALL ".join([
     _rule("note_has_diagnosis", "encounters",
           "NOT COALESCE(contains(clinical_note, lower(primary_diagnosis.description)), false)"),
     _rule("result_iff_completed", "lab_results",
-          "(result_date IS NOT NULL AND result_value IS NOT NULL AND is_abnormal IS NOT NULL)"
-          " <> COALESCE(status = 'Completed', false)"),
+          "(result_date IS NULL)::INT + (result_value IS NULL)::INT + (is_abnormal IS NULL)::INT <> "
+          "CASE WHEN status = 'Completed' THEN 0 ELSE 3 END"),
     _rule("scheduled_iff_future", "appointments",
           "attendance_status IS NULL OR ((attendance_status = 'Scheduled') <> "
           "COALESCE(appointment_date >= DATE '2025-07-01', false))"),
     _rule("actuals_iff_attended", "appointments",
-          "(actual_arrival_time IS NOT NULL AND actual_start_time IS NOT NULL AND "
-          "actual_end_time IS NOT NULL AND wait_time_minutes IS NOT NULL) <> "
-          "COALESCE(attendance_status = 'Attended', false)"),
+          "(actual_arrival_time IS NULL)::INT + (actual_start_time IS NULL)::INT + "
+          "(actual_end_time IS NULL)::INT + (wait_time_minutes IS NULL)::INT <> "
+          "CASE WHEN attendance_status = 'Attended' THEN 0 ELSE 4 END"),
     _rule("reason_iff_cancelled", "appointments",
           "(cancellation_reason IS NOT NULL) <> COALESCE(attendance_status IN "
           "('Cancelled by Patient', 'Cancelled by Hospital', 'Rescheduled'), false)"),

@@ -1,7 +1,8 @@
 """Readers for the four hospital feeds and the three code lists.
 
 Every reader declares its schema.  Flat feeds arrive as CSV with a header
-(addresses may hold quoted newlines, so records may span lines); encounter
+(addresses may hold quoted newlines, so patient records may span lines;
+the activity feeds don't, and large files of them are split); encounter
 documents arrive as a JSON array or as JSON Lines; extracts may also arrive
 as Parquet.  CSV and JSON are read in PERMISSIVE mode with a corrupt-record
 column, so malformed records are counted instead of failing the run or
@@ -51,7 +52,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
     if fmt == "csv":
         reader = (spark.read.schema(schema)
                   .option("header", True)
-                  .option("multiLine", True)
+                  .option("multiLine", feed == "patients")
                   .option("escape", '"')
                   .option("mode", "PERMISSIVE")
                   .option("ignoreLeadingWhiteSpace", False)
@@ -113,7 +114,7 @@ class Feeds:
     """
 
     TABLES = ("patients", "encounters", "lab_results", "appointments",
-              "diagnosis_codes", "formulary", "lab_panels")
+              "diagnosis_codes", "formulary", "lab_panels", "drug_interactions")
 
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
                  encounters_fmt: str | None = None):
@@ -147,6 +148,7 @@ class Feeds:
     diagnosis_codes = property(lambda self: self.table("diagnosis_codes"))
     formulary = property(lambda self: self.table("formulary"))
     lab_panels = property(lambda self: self.table("lab_panels"))
+    drug_interactions = property(lambda self: self.table("drug_interactions"))
 
     def typed(self, name: str) -> DataFrame:
         """Feed ``name`` in its landed form (numbers repaired)."""

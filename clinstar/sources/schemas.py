@@ -68,8 +68,10 @@ FORMULARY_DDL = "icd10_code STRING, medication STRING"
 LAB_PANELS_DDL = ("test_type STRING, test_component STRING, unit STRING, "
                   "reference_range_min DOUBLE, reference_range_max DOUBLE")
 
+DRUG_INTERACTIONS_DDL = "medication_a STRING, medication_b STRING, severity INT"
+
 FEEDS = ("patients", "encounters", "lab_results", "appointments")
-CODE_LISTS = ("diagnosis_codes", "formulary", "lab_panels")
+CODE_LISTS = ("diagnosis_codes", "formulary", "lab_panels", "drug_interactions")
 
 # Read schema per feed and physical format.
 _READ_DDL = {
@@ -87,6 +89,8 @@ _READ_DDL = {
     ("formulary", "csv"): FORMULARY_DDL,
     ("lab_panels", "parquet"): LAB_PANELS_DDL,
     ("lab_panels", "csv"): LAB_PANELS_DDL,
+    ("drug_interactions", "parquet"): DRUG_INTERACTIONS_DDL,
+    ("drug_interactions", "csv"): DRUG_INTERACTIONS_DDL,
 }
 
 

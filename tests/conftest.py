@@ -17,7 +17,8 @@ import pytest
 from clinstar.session import build_session
 
 TABLES = ("patients", "encounters", "lab_results", "appointments",
-          "diagnosis_codes", "formulary", "lab_panels")
+          "diagnosis_codes", "formulary", "lab_panels",
+          "drug_interactions")
 
 
 def data_dir(name: str) -> str:

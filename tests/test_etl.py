@@ -174,3 +174,17 @@ def test_reads_an_indented_json_array_of_documents(spark):
     back = read_feed(spark, os.path.join(folder, "encounters.json"), "encounters", "json")
     as_text = original.withColumn("nhs_number", F.col("nhs_number").cast("string"))
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(as_text), key=repr)
+
+
+def test_text_feeds_give_the_same_warehouse(spark):
+    folder = tempfile.mkdtemp(prefix="text-")
+    feeds = Feeds.open(spark, data_dir("sf0.001"))
+    for name in ("patients", "lab_results", "appointments"):
+        wh.write_csv(feeds.table(name), f"{folder}/{name}.csv")
+    wh.write_json(feeds.encounters, f"{folder}/encounters.jsonl")
+    etl.build_warehouse(spark, data_dir("sf0.001"), database="typed_db")
+    etl.build_warehouse(spark, folder, database="text_db", fmt="csv", encounters_fmt="jsonl")
+    for table in etl.WAREHOUSE_TABLES:
+        typed, text = (sorted(spark_rows(wh.open_table(spark, db, table).drop("patient_key")),
+                              key=repr) for db in ("typed_db", "text_db"))
+        assert typed == text

@@ -74,3 +74,11 @@ def test_drilldown_with_filter_and_custom_levels(spark):
     assert got[(None, None, 2)] == 4
     assert got[("B", None, 0)] == 2 and got[("B", None, 1)] == 2
     assert got[("A", "x", 0)] == 1
+
+
+@pytest.mark.parametrize("name", ["encounters_by_type", "lab_tests_by_type",
+                                  "appointments_by_type", "attendance_distribution"])
+def test_largest_group_comes_first(spark, name):
+    from clinstar.plans import analytics
+    counts = [r["count"] for r in getattr(analytics, name)(spark, data_dir("sf0.001")).collect()]
+    assert len(counts) > 1 and counts == sorted(counts, reverse=True)
