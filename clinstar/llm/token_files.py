@@ -45,6 +45,8 @@ _CACHED_WORDS = 900_000
 _OWN_CASE = "\u03a3\u0130"
 #: Separators that str.split() takes for white space, unlike Unicode and tokenizers.
 _NO_SPACE = "\x1c\x1d\x1e\x1f"
+#: Marks that stay apart from the letters before them.
+_MARKS = "!#$%&()*+,-./:;<=>?"
 _WORD = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
 _WRITE_BYTES = 4 << 20
 _READ_BYTES = 4 << 20
@@ -57,9 +59,9 @@ def _has_any(text: str, letters: str) -> bool:
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space.
 
-    Such a tokenizer never joins two words, nor letters with a comma or full
-    stop behind them, so the ids of a text are those of its words and marks
-    in turn.  They recur; each is encoded once and then looked up.
+    Such a tokenizer never joins two words, nor letters with the marks behind
+    them, so the ids of a text are those of its words and marks in turn.
+    They recur; each is encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -70,17 +72,46 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        #: By id, whether it ends a word; never where the vocabulary doesn't tell.
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _add(self, words: set[str]) -> None:
-        """Encode unknown ``words`` together; a mark behind a word is looked up by itself."""
-        marked = {w for w in words if w[-1] in ",." and w[:-1].isalpha()}
-        new = [w for w in (words - marked) | {w[:-1] for w in marked} | {w[-1] for w in marked}
-               if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
+        """Encode unknown ``words``; marks behind letters are looked up by themselves."""
+        marked, plain = [], set()
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if letters != word and letters.isalpha():
+                marked.append((word, letters, word[len(letters):]))
+                plain.update(marked[-1][1:])
+            else:
+                plain.add(word)
+        new = plain.difference(self.known)
+        letters = [word for word in new if word.isalpha()]
+        if self._add_together(letters):
+            new.difference_update(letters)
+        self._add_apart(list(new))
+        for word, letters, marks in marked:
+            self.known[word] = self.known[letters] + self.known[marks]
+
+    def _add_together(self, words: list[str]) -> bool:
+        """Encode words of letters as one text, if its ids can be told apart by word."""
+        found, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return False
+        raw = ids.tobytes()
+        self.known.update(zip(words, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        return True
+
+    def _add_apart(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        for word, ids in zip(words, (x.ids for x in found)):
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Serialized ids of each text, without special tokens."""
