@@ -7,25 +7,29 @@ arrive in, and merging the same rows twice changes nothing.  The reduction
 is partially aggregated in each task before the shuffle, so a key with many
 versions costs one row per task.
 
-A stored current-state table is Parquet partitioned into hash buckets of
-the key.  ``merge_current`` reads only the buckets a batch touches, reduces
-their stored rows together with the batch, cuts the lineage with
-``checkpoint()`` and overwrites just those buckets (dynamic partition
-overwrite).  A small batch therefore rewrites a small part of the table;
-because the merge is idempotent, re-running a merge that failed part-way
-leaves the same table.
+A stored current-state table is cut into hash buckets of the key.
+``merge_current`` reads only the buckets a batch touches, reduces their
+stored rows together with the batch and writes the result as new versions
+of these buckets, beside the old ones.  One small file then switches readers
+to the new versions.  A merge that stops before the switch changes nothing,
+and since merging is idempotent it can simply run again.  Replaced versions
+stay on storage until they are retired (``stored_buckets`` names those in
+use).  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.session import work_dir
 from clinstar.sources import warehouse as wh
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+_SWITCH = "merge long, bucket int, version string"
 
 
 def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -41,16 +45,44 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """Stored rows of the given buckets (a partition-pruned read), or None if none stored."""
+def stored_buckets(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
+    """For each stored bucket the merge that wrote it last and the version it is read from."""
     try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:  # nothing stored yet (no folder, or no rows written)
-        text = str(exc)
-        if any(m in text for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            return None
+        switches = spark.read.schema(_SWITCH).parquet(f"{path}/switches")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
+            return {}
         raise
-    return stored.where(F.col(BUCKET).isin(buckets))
+    # One row per bucket.
+    latest = switches.groupBy(BUCKET).agg(F.max(F.struct("merge", "version")).alias("last"))
+    return {row[BUCKET]: tuple(row["last"]) for row in latest.collect()}
+
+
+def read_buckets(spark: SparkSession, path: str,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """Stored rows of the given buckets (default: all), or None if none of them is stored."""
+    base = f"{path}/data"
+    folders = [f"{base}/version={version}/{BUCKET}={bucket}"
+               for bucket, (_, version) in sorted(stored_buckets(spark, path).items())
+               if buckets is None or bucket in buckets]
+    if not folders:
+        return None
+    return spark.read.option("basePath", base).parquet(*folders).drop("version")
+
+
+def replace_buckets(rows: DataFrame, path: str, buckets: list[int]) -> int:
+    """Make ``rows`` the content of ``buckets``, all at once; returns the rows written.
+
+    ``rows`` may be computed from the table itself.
+    """
+    spark = rows.sparkSession
+    merge = 1 + max((m for m, _ in stored_buckets(spark, path).values()), default=0)
+    version = f"v{uuid.uuid4().hex}"
+    written = wh.land_partitioned(rows, f"{path}/data/version={version}", BUCKET)
+    # A single file, which its commit moves into place as a whole.
+    (spark.createDataFrame([(merge, bucket, version) for bucket in buckets], _SWITCH)
+     .coalesce(1).write.mode("append").parquet(f"{path}/switches"))
+    return written
 
 
 def read_current(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
@@ -59,9 +91,12 @@ def read_current(spark: SparkSession, path: str, like: DataFrame | None = None)
     Before the first non-empty merge there is no table; with ``like`` an
     empty frame of that schema is returned instead.
     """
-    if like is not None and read_buckets(spark, path, [0]) is None:
-        return spark.createDataFrame([], like.schema)
-    return spark.read.parquet(path).drop(BUCKET)
+    stored = read_buckets(spark, path)
+    if stored is not None:
+        return stored.drop(BUCKET)
+    if like is None:
+        raise ValueError(f"nothing has been merged into {path}")
+    return spark.createDataFrame([], like.schema)
 
 
 def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
@@ -71,16 +106,11 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     A stored row is replaced only by a row of the same key with a later
     ``order``.
     """
-    work_dir(spark)
     arrived = batch.withColumn(BUCKET, bucket_of(key, buckets))
-    if read_buckets(spark, path, [0]) is None:
-        # First merge: nothing stored to read or to protect.
-        return wh.land_partitioned(latest_versions(arrived, key, order), path, BUCKET)
     # At most ``buckets`` values.
     touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
     stored = read_buckets(spark, path, touched)
-    # Cut the lineage to the stored buckets before they are overwritten.
-    merged = latest_versions(stored.unionByName(arrived), key, order).checkpoint()
-    return wh.land_partitioned(merged, path, BUCKET)
+    versions = arrived if stored is None else stored.unionByName(arrived)
+    return replace_buckets(latest_versions(versions, key, order), path, touched)

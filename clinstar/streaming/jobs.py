@@ -31,7 +31,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import BUCKET, bucket_of, latest_versions, read_buckets
+from clinstar.operators.current import (BUCKET, bucket_of, latest_versions, read_buckets,
+                                        replace_buckets)
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import typed_encounters
 from clinstar.sources.schemas import read_schema
@@ -141,8 +142,7 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
     micro-batch reads only the buckets its appointments fall in, reduces
     stored and new versions to the latest per appointment, turns the change
     of each touched appointment into -1 (old site/day/status) and +1 (new)
-    deltas added to the counts table, and rewrites only the touched buckets
-    (dynamic partition overwrite).  The counts table records the last batch
+    deltas added to the counts table, and replaces only the touched buckets.  The counts table records the last batch
     applied: a replayed batch skips the counts and re-applies the
     idempotent state merge.
     """
@@ -162,7 +162,7 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
         latest_new = latest_versions(arrived, "appointment_id", "last_updated")
         merged = latest_new if stored is None else latest_versions(
             stored.unionByName(arrived), "appointment_id", "last_updated")
-        # Cut the lineage to the stored buckets before they are overwritten.
+        # Used twice: for the counts and as the new state.
         merged = merged.checkpoint()
 
         counted = wh.table_exists(spark, database, table)
@@ -185,7 +185,7 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
                       .where(F.col("appointments") != 0)
                       .withColumn("applied_batch", F.lit(batch_id).cast("long")))
             wh.publish(spark, counts, database, table, root, _version(batch_id))
-        wh.land_partitioned(merged, state_path, BUCKET)
+        replace_buckets(merged, state_path, touched)
 
     writer = updates.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import latest_versions, merge_current, read_current
+from clinstar.operators import current
+from clinstar.operators.current import (latest_versions, merge_current, read_current,
+                                        stored_buckets)
 from clinstar.plans import current as current_jobs
 from clinstar.sources.feeds import Feeds
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
@@ -42,16 +44,38 @@ def test_batches_in_any_order_give_the_same_table(spark):
 
 
 def test_small_batch_rewrites_only_its_buckets(spark):
-    import os
     feed = Feeds.open(spark, data_dir("odd")).appointments
     path = tempfile.mkdtemp(prefix="cur-") + "/apt"
     merge_current(spark, feed, path, "appointment_id", "last_updated", buckets=16)
-    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path)
-              if d.startswith("bucket=")}
+    before = stored_buckets(spark, path)
     one = feed.where(F.col("appointment_id") == feed.first().appointment_id)
     merge_current(spark, one, path, "appointment_id", "last_updated", buckets=16)
-    changed = [d for d in stamps if os.path.getmtime(os.path.join(path, d)) != stamps[d]]
-    assert len(changed) == 1
+    after = stored_buckets(spark, path)
+    assert before.keys() == after.keys() and len(before) > 1
+    assert sum(before[b] != after[b] for b in before) == 1
+
+
+def test_merge_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
+    feed = Feeds.open(spark, data_dir("odd")).appointments
+    path = tempfile.mkdtemp(prefix="cur-") + "/apt"
+    early = feed.where(F.pmod(F.xxhash64("appointment_id", "last_updated"), F.lit(2)) == 0)
+    merge_current(spark, early, path, "appointment_id", "last_updated")
+    before = sorted(spark_rows(read_current(spark, path)), key=repr)
+    write = current.wh.land_partitioned
+
+    def stops_after_writing(*args):
+        write(*args)
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(current.wh, "land_partitioned", stops_after_writing)
+    with pytest.raises(RuntimeError):
+        merge_current(spark, feed, path, "appointment_id", "last_updated")
+    monkeypatch.undo()
+    assert sorted(spark_rows(read_current(spark, path)), key=repr) == before
+    merge_current(spark, feed, path, "appointment_id", "last_updated")
+    whole = latest_versions(feed, "appointment_id", "last_updated")
+    assert sorted(spark_rows(read_current(spark, path)), key=repr) == sorted(
+        spark_rows(whole), key=repr)
 
 
 def test_later_version_replaces_earlier_only(spark):
