@@ -3,6 +3,7 @@
     python -m clinstar list
     python -m clinstar top_utilisers /data/drop/2025-07-01 --show 20
     python -m clinstar etl_run /data/drop/2025-07-01 --master yarn
+    python -m clinstar etl_run /data/drop/2025-07-01 --format csv --encounters-format jsonl
     python -m clinstar fact_lab_tests /data/drop/2025-07-01 --out /data/out/fact_lab_tests
 
 Without ``--out`` the result is printed; with it, written as Parquet (the
@@ -16,10 +17,11 @@ import inspect
 import sys
 
 from clinstar.plans import (analytics, approx, care, clinical, current, etl, governance, operations,
-                            pathways, quality, risk, star, streams)
+                            pathways, quality, risk, star, stored, streams)
+from clinstar.sources.feeds import ENCOUNTERS_FORMAT, FORMAT
 
 _MODULES = (star, pathways, quality, analytics, clinical, governance, etl, current, streams,
-            approx, care, operations, risk)
+            approx, care, operations, risk, stored)
 
 
 def jobs() -> dict:
@@ -40,8 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clinstar", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("source_dir", nargs="?", help="drop folder with <feed>.parquet files")
+    parser.add_argument("source_dir", nargs="?", help="drop folder with <feed>.<format> files")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    parser.add_argument("--format", choices=("parquet", "csv"), help="format of the flat feeds")
+    parser.add_argument("--encounters-format", choices=("parquet", "json", "jsonl"),
+                        help="format of the encounter documents")
     parser.add_argument("--out", default=None, help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
@@ -60,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = (build_session(args.master) if args.master
              else SparkSession.builder.appName(f"clinstar-{args.job}").getOrCreate())
+    for setting, value in ((FORMAT, args.format), (ENCOUNTERS_FORMAT, args.encounters_format)):
+        if value:
+            spark.conf.set(setting, value)
     result = registry[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

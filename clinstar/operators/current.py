@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +46,9 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 def stored_buckets(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
     """For each stored bucket the merge that wrote it last and the version it is read from."""
-    try:
-        switches = spark.read.schema(_SWITCH).parquet(f"{path}/switches")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
-            return {}
-        raise
+    switches = wh.read_log(spark, f"{path}/switches", _SWITCH)
+    if switches is None:
+        return {}
     # One row per bucket.
     latest = switches.groupBy(BUCKET).agg(F.max(F.struct("merge", "version")).alias("last"))
     return {row[BUCKET]: tuple(row["last"]) for row in latest.collect()}
@@ -79,9 +75,8 @@ def replace_buckets(rows: DataFrame, path: str, buckets: list[int]) -> int:
     merge = 1 + max((m for m, _ in stored_buckets(spark, path).values()), default=0)
     version = f"v{uuid.uuid4().hex}"
     written = wh.land_partitioned(rows, f"{path}/data/version={version}", BUCKET)
-    # A single file, which its commit moves into place as a whole.
-    (spark.createDataFrame([(merge, bucket, version) for bucket in buckets], _SWITCH)
-     .coalesce(1).write.mode("append").parquet(f"{path}/switches"))
+    wh.append_log(spark, [(merge, bucket, version) for bucket in buckets],
+                  f"{path}/switches", _SWITCH)
     return written
 
 

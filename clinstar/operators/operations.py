@@ -231,10 +231,11 @@ def abnormal_result_follow_up(lab_results: DataFrame, encounters: DataFrame,
                                & F.col("encounter_date").isNotNull())
               .select("nhs_number", "encounter_id", "encounter_date").distinct())
     events = (flagged.select("nhs_number", F.col("test_id").alias("id"),
-                             F.col("result_date").alias("t"), F.lit(0).alias("k"))
+                             F.col("result_date").alias("t"), F.lit(0).alias("k"),
+                             "test_component", "result_value")
               .unionByName(visits.select("nhs_number", F.col("encounter_id").alias("id"),
                                          F.col("encounter_date").alias("t"),
-                                         F.lit(1).alias("k"))))
+                                         F.lit(1).alias("k")), allowMissingColumns=True))
     order = [F.col("t").desc(), F.col("k").asc(), F.col("id").desc()]
     mark = F.when(F.col("k") == 1, F.struct(F.col("nhs_number").alias("g"), F.col("t")))
     # A patient has no more events than feed rows: find hot numbers from the
@@ -243,10 +244,8 @@ def abnormal_result_follow_up(lab_results: DataFrame, encounters: DataFrame,
     hot = None if force_hot else hot_keys(numbers, "nhs_number")
     scanned = previous_in_group(events, "nhs_number", order, mark, force_hot=force_hot, hot=hot)
     following = F.when(F.col("_prev.g") == F.col("nhs_number"), F.col("_prev.t"))
-    results = scanned.where(F.col("k") == 0).select(F.col("id").alias("test_id"),
-                                                     following.alias("next_encounter"))
+    results = scanned.where(F.col("k") == 0).select(
+        F.col("id").alias("test_id"), "nhs_number", "test_component",
+        F.col("t").alias("result_date"), "result_value", following.alias("next_encounter"))
     limit = F.timestamp_add("DAY", F.lit(within_days), F.col("result_date"))
-    return (flagged.join(results, "test_id")
-            .where(F.col("next_encounter").isNull() | (F.col("next_encounter") > limit))
-            .select("test_id", "nhs_number", "test_component", "result_date", "result_value",
-                    "next_encounter"))
+    return results.where(F.col("next_encounter").isNull() | (F.col("next_encounter") > limit))

@@ -4,7 +4,7 @@
 schemas, repairs activity numbers, computes the quality measures, writes
 ``dim_patient`` first and builds the facts from that stored copy (so every
 fact sees the same surrogate keys), writes new versions of all six tables,
-switches the catalog to them only when all six are written, and verifies
+publishes them with one switch when all six are written, and verifies
 the stored row counts against the counts observed during the writes.
 
 The ingest, staging and audit jobs land feeds and run records next to the
@@ -44,6 +44,7 @@ class LoadReport:
     rows_in: dict[str, int] = field(default_factory=dict)
     rows_out: dict[str, int] = field(default_factory=dict)
     quality: dict[str, float | None] = field(default_factory=dict)
+    malformed: dict[str, int] = field(default_factory=dict)
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -75,12 +76,40 @@ def default_database(source_dir: str) -> str:
     return f"clinstar_{wh.source_tag(source_dir)}"
 
 
+def warehouse_root(spark: SparkSession, database: str) -> str:
+    """Where the tables of ``database`` are stored by default."""
+    return f"{wh.default_root(spark)}/{database}"
+
+
+def open_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six stored tables of the latest load of ``source_dir``; loads it if there is none."""
+    root = warehouse_root(spark, default_database(source_dir))
+    versions = wh.published_versions(spark, root)[1]
+    if not versions:
+        build_warehouse(spark, source_dir)
+        versions = wh.published_versions(spark, root)[1]
+    return {table: spark.read.parquet(path) for table, path in versions.items()}
+
+
+def malformed_records(feeds: Feeds) -> dict[str, int]:
+    """Records that don't fit their feed's schema, by feed; Parquet has none."""
+    found = {}
+    for name in TYPERS:
+        found[name] = 0
+        if feeds.formats[name] != "parquet":
+            raw = feeds.read(name, keep_malformed=True)
+            # Readers check only the columns that are used: use them all.
+            every = F.bit_xor(F.xxhash64(*(c for c in raw.columns if c != MALFORMED)))
+            found[name] = raw.agg(F.count_if(F.col(MALFORMED).isNotNull()), every).first()[0]
+    return found
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, database: str | None = None,
                     root: str | None = None, run_id: str | None = None,
-                    fmt: str = "parquet", encounters_fmt: str | None = None) -> LoadReport:
+                    fmt: str | None = None, encounters_fmt: str | None = None) -> LoadReport:
     """Run the full load and return what was read, written and measured."""
     database = database or default_database(source_dir)
-    root = root or f"{wh.default_root(spark)}/{database}"
+    root = root or warehouse_root(spark, database)
     run_id = run_id or wh.new_run_id()
     feeds = Feeds.open(spark, source_dir, fmt, encounters_fmt)
     for name in ("patients", "encounters", "lab_results", "appointments"):
@@ -99,6 +128,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     activity = ("encounters", "lab_results", "appointments")
     first = run_concurrently({
         "quality": lambda: quality_measures(feeds),
+        "malformed": lambda: malformed_records(feeds),
         "hot": lambda: hot_keys_of({name: feeds.typed(name) for name in activity},
                                    "nhs_number"),
         # Counted apart: range partitioning reads its input more than once.
@@ -106,7 +136,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
         "dim_patient": lambda: write(
             "dim_patient", lambda: star.dim_patient(feeds.typed("patients"))),
     })
-    report.quality, hot = first["quality"], first["hot"]
+    report.quality, report.malformed, hot = first["quality"], first["malformed"], first["hot"]
+    if any(report.malformed.values()):
+        log.warning("run %s malformed records %s", run_id, report.malformed)
     log.info("run %s quality %s", run_id, report.quality)
     versions: dict[str, str] = {}
     versions["dim_patient"], report.rows_out["dim_patient"] = first["dim_patient"]
@@ -128,8 +160,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     for table, (path, rows) in written.items():
         versions[table], report.rows_out[table] = path, rows
 
+    wh.publish_together(spark, database, root, versions)
     for table in WAREHOUSE_TABLES:
-        wh.point_table(spark, database, table, versions[table])
         report.rows_in[table] = sum(_rows(o) for o in observed_in[table])
     report.rows_in["dim_patient"] = first["patients_in"]
 
@@ -230,7 +262,7 @@ def load_audit(spark: SparkSession, source_dir: str, run_id: str | None = None,
 
 
 def stage_feeds(spark: SparkSession, source_dir: str, run_id: str | None = None,
-                root: str | None = None, fmt: str = "parquet") -> DataFrame:
+                root: str | None = None, fmt: str | None = None) -> DataFrame:
     """Land every raw feed unchanged, tagged with feed name and run id."""
     run_id = run_id or wh.new_run_id()
     base = f"{root or wh.default_root(spark)}/staging"
@@ -282,7 +314,8 @@ def ingest_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
 
 
 def _ingest(feed: str):
-    def job(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    def job(spark: SparkSession, source_dir: str, fmt: str | None = None) -> DataFrame:
+        fmt = fmt or Feeds.open(spark, source_dir).formats[feed]
         return ingest_feed(spark, feed_path(source_dir, feed, fmt), feed, fmt).table
     job.__name__ = f"ingest_{feed}"
     job.__doc__ = f"Land the {feed} feed as a typed table and return it."

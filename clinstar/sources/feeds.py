@@ -23,6 +23,8 @@ from clinstar.functions.identifiers import repair_number
 from clinstar.sources.schemas import read_schema
 
 MALFORMED = "_malformed"
+#: Settings that name the format of the flat feeds and of the encounter documents.
+FORMAT, ENCOUNTERS_FORMAT = "spark.clinstar.feedFormat", "spark.clinstar.encountersFormat"
 
 _EXTENSIONS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "jsonl"}
 
@@ -116,29 +118,37 @@ class Feeds:
     TABLES = ("patients", "encounters", "lab_results", "appointments",
               "diagnosis_codes", "formulary", "lab_panels", "drug_interactions")
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None,
                  encounters_fmt: str | None = None):
+        if fmt is None:
+            fmt = spark.conf.get(FORMAT, "parquet")
+            encounters_fmt = encounters_fmt or spark.conf.get(ENCOUNTERS_FORMAT, None)
         self._spark = spark
         self._source_dir = source_dir
-        self._formats = {name: fmt for name in self.TABLES}
-        self._formats["encounters"] = encounters_fmt or fmt
+        self.formats = {name: fmt for name in self.TABLES}
+        self.formats["encounters"] = encounters_fmt or fmt
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet",
+    def open(cls, spark: SparkSession, source_dir: str, fmt: str | None = None,
              encounters_fmt: str | None = None) -> "Feeds":
         """Feeds of ``source_dir`` named ``<feed>.<fmt>``.
 
         Encounter documents may use a different format (JSON) from the flat
-        feeds (CSV); code lists use the flat format.
+        feeds (CSV); code lists use the flat format.  Without ``fmt`` the
+        settings ``spark.clinstar.feedFormat`` and
+        ``spark.clinstar.encountersFormat`` decide, Parquet by default.
         """
         return cls(spark, source_dir, fmt, encounters_fmt)
 
+    def read(self, name: str, keep_malformed: bool = False) -> DataFrame:
+        fmt = self.formats[name]
+        return read_feed(self._spark, feed_path(self._source_dir, name, fmt), name, fmt,
+                         keep_malformed)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            fmt = self._formats[name]
-            self._opened[name] = read_feed(self._spark, feed_path(self._source_dir, name, fmt),
-                                           name, fmt)
+            self._opened[name] = self.read(name)
         return self._opened[name]
 
     patients = property(lambda self: self.table("patients"))

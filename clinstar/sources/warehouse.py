@@ -18,6 +18,7 @@ import datetime as dt
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,53 @@ def point_table(spark: SparkSession, database: str, table: str, path: str) -> No
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The records appended to ``path`` so far, or None before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def append_log(spark: SparkSession, records: list[tuple], path: str, schema: str) -> None:
+    """Append a few records, all or none: one file, which its commit moves into place."""
+    spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+_PUBLISHED = "load long, table_name string, path string"
+
+
+def published_versions(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest load published below ``root`` (0: none) and its tables' paths."""
+    log = read_log(spark, f"{root}/published", _PUBLISHED)
+    last = None if log is None else log.agg(F.max("load")).first()[0]
+    if last is None:
+        return 0, {}
+    return last, {r.table_name: r.path for r in log.where(F.col("load") == last).collect()}
+
+
+def publish_together(spark: SparkSession, database: str, root: str,
+                     versions: dict[str, str]) -> None:
+    """Publish new versions of several tables with one switch, then point the catalog at them.
+
+    Readers of ``published_versions`` see all old tables or all new ones.
+    The catalog has no such switch: if this stops between two of its tables,
+    ``point_published`` brings them in line.
+    """
+    load = published_versions(spark, root)[0] + 1
+    append_log(spark, [(load, table, path) for table, path in versions.items()],
+               f"{root}/published", _PUBLISHED)
+    point_published(spark, database, root)
+
+
+def point_published(spark: SparkSession, database: str, root: str) -> None:
+    """Point the catalog tables of ``database`` at the versions published last."""
+    for table, path in published_versions(spark, root)[1].items():
+        point_table(spark, database, table, path)
+
+
 def publish(spark: SparkSession, df: DataFrame, database: str, table: str, root: str,
             run_id: str) -> int:
     """Write a new version of a table and switch the catalog to it."""

@@ -27,3 +27,21 @@ def test_running_a_job_writes_its_result(spark):
     assert main(["top_cities", data_dir("sf0.001"), "--out", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns == ["city", "count"] and written.count() == 5
+
+
+def test_text_feeds_are_read_in_the_format_given(spark):
+    import tempfile
+
+    from clinstar.sources import warehouse as wh
+    from clinstar.sources.feeds import ENCOUNTERS_FORMAT, FORMAT, Feeds
+    from tests.conftest import data_dir
+    folder = tempfile.mkdtemp(prefix="cli-")
+    wh.write_csv(Feeds.open(spark, data_dir("sf0.001")).patients, f"{folder}/patients.csv")
+    try:
+        assert main(["top_cities", folder, "--format", "csv", "--encounters-format", "jsonl",
+                     "--out", f"{folder}/out"]) == 0
+        assert Feeds.open(spark, folder).formats["encounters"] == "jsonl"
+    finally:
+        spark.conf.unset(FORMAT)
+        spark.conf.unset(ENCOUNTERS_FORMAT)
+    assert spark.read.parquet(f"{folder}/out").count() == 5

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinstar.plans import etl
+from clinstar.plans import etl, stored
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import Feeds, read_feed
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
@@ -18,6 +18,8 @@ CASES = [
     (etl.warehouse_row_counts, etl.WAREHOUSE_ROW_COUNTS_SQL),
     (etl.layer_totals, etl.LAYER_TOTALS_SQL),
     (etl.dashboard_summary, etl.DASHBOARD_SUMMARY_SQL),
+    (stored.stored_top_utilisers, stored.STORED_TOP_UTILISERS_SQL),
+    (stored.stored_totals, stored.STORED_TOTALS_SQL),
     (etl.ingest_patients, etl.INGEST_PATIENTS_SQL),
     (etl.ingest_encounters, etl.INGEST_ENCOUNTERS_SQL),
     (etl.ingest_lab_results, etl.INGEST_LAB_RESULTS_SQL),
@@ -55,6 +57,34 @@ def test_failed_run_keeps_previous_tables(spark):
     assert wh.open_table(spark, "fail_db", "fact_lab_tests").count() == before
 
 
+def test_load_that_stops_while_publishing_leaves_one_state(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="wh-")
+    etl.build_warehouse(spark, data_dir("sf0.001"), database="half_db", root=root)
+    before = wh.published_versions(spark, root)
+    point, pointed = wh.point_table, []
+
+    def stops_at_the_third(*args):
+        if len(pointed) == 2:
+            raise RuntimeError("lost")
+        pointed.append(point(*args))
+
+    append = wh.append_log
+    monkeypatch.setattr(wh, "append_log", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        etl.build_warehouse(spark, data_dir("odd"), database="half_db", root=root)
+    assert wh.published_versions(spark, root) == before
+    monkeypatch.setattr(wh, "append_log", append)
+    monkeypatch.setattr(wh, "point_table", stops_at_the_third)
+    with pytest.raises(RuntimeError):
+        etl.build_warehouse(spark, data_dir("odd"), database="half_db", root=root)
+    monkeypatch.undo()
+    load, versions = wh.published_versions(spark, root)
+    assert load == before[0] + 1 and not set(versions.values()) & set(before[1].values())
+    wh.point_published(spark, "half_db", root)
+    for table, path in versions.items():
+        assert wh.open_table(spark, "half_db", table).count() == spark.read.parquet(path).count()
+
+
 def test_csv_and_json_feeds_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="feeds-")
     feeds = Feeds.open(spark, data_dir("odd"))
@@ -86,6 +116,9 @@ def test_ingest_counts_malformed_records(spark):
     result = etl.ingest_feed(spark, os.path.join(folder, "lab_results.csv"), "lab_results",
                              "csv", root=tempfile.mkdtemp(prefix="land-"))
     assert (result.rows, result.malformed) == (3, 1)
+    feeds = Feeds.open(spark, folder, "csv")
+    feeds.formats |= dict.fromkeys(("patients", "encounters", "appointments"), "parquet")
+    assert etl.malformed_records(feeds)["lab_results"] == 1
     numbers = {r.nhs_number for r in result.table.collect()}
     assert numbers == {"0123456789"}
 
@@ -183,7 +216,10 @@ def test_text_feeds_give_the_same_warehouse(spark):
         wh.write_csv(feeds.table(name), f"{folder}/{name}.csv")
     wh.write_json(feeds.encounters, f"{folder}/encounters.jsonl")
     etl.build_warehouse(spark, data_dir("sf0.001"), database="typed_db")
-    etl.build_warehouse(spark, folder, database="text_db", fmt="csv", encounters_fmt="jsonl")
+    report = etl.build_warehouse(spark, folder, database="text_db", fmt="csv",
+                                 encounters_fmt="jsonl")
+    assert report.malformed == dict.fromkeys(
+        ("patients", "encounters", "lab_results", "appointments"), 0)
     for table in etl.WAREHOUSE_TABLES:
         typed, text = (sorted(spark_rows(wh.open_table(spark, db, table).drop("patient_key")),
                               key=repr) for db in ("typed_db", "text_db"))
