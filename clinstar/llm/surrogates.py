@@ -30,13 +30,27 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora
                  "Госпожа", "Κυρία")
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s"
-#: Words that introduce a secret, up to its first character.
-_SECRET_LABEL = r"(?:token|password|passwd|secret|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?"
+#: Words that introduce a secret, up to its first character.  More may stand before
+#: them, as in access_token or clientSecret.
+_SECRET_LABEL = (r"(?i:token|password|passwd|passphrase|secret|(?:api|access|private)[_-]?key)"
+                 r"(?i:[_-](?:access|key|base|value)){0,3}[\"']?\s{0,3}[=:]{1,2}>?\s{0,3}[\"']?+")
+
+
+def _quoted(mark: str) -> str:
+    """What follows an opening quotation mark, up to the closing one in the same line."""
+    plain = rf"[^{mark}\\\n]*+"
+    return rf"(?<={mark})(?=[^{mark}\n]{{4}}){plain}(?:\\.{plain}){{0,99}}(?={mark})"
+
+
+#: A secret: all between quotation marks, or all up to a space but for closing marks.
+#: Without quotation marks, words of less than eight characters need a digit.
+_SECRET = (rf"(?:{_quoted(chr(34))}|{_quoted(chr(39))}"
+           r"|(?=\S{8}|\S{0,6}\d)\S{4,}(?<![\s\"'.,;:!?)\]}>]))")
 #: What is detected, in order of precedence; the first that matches wins.
 #: Titles and labels belong to the match, which spares a look back from every letter.
 PATTERNS = {
     "name": rf"\b{_TITLE}{_NAME}(?:\s{_NAME})?",
-    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|\b{_SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{_SECRET_LABEL}{_SECRET}",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -59,16 +73,17 @@ def _any_entity() -> str:
     return "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
-def _kind(entity: Column) -> Column:
-    """Kind of a matched entity, from its own form."""
-    tests = [("email", entity.contains("@")),
+def _kind(entity: Column, role: Column) -> Column:
+    """Kind of a matched entity, from its introduction or else from its own form."""
+    tests = [("name", role.isin("man", "woman")),
+             ("secret", role == "secret"),
+             ("email", entity.contains("@")),
              ("ip", entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")),
              ("ssn", entity.rlike(r"^\d{3}-\d{2}-\d{4}$")),
              ("phone", entity.rlike(r"^(\+|\()") | entity.rlike(r"^\d{3}-\d{3}-\d{4}$")),
              ("card", entity.rlike(r"^\d[\d -]{11,36}$")),
              ("iban", entity.rlike(r"^[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3}")
-              & ~entity.startswith("AKIA")),
-             ("name", entity.rlike(rf"^{_NAME}(\s{_NAME})?$"))]
+              & ~entity.startswith("AKIA"))]
     return reduce(lambda found, test: F.when(test[1], F.lit(test[0])).otherwise(found),
                   reversed(tests), F.lit("secret"))
 
@@ -97,7 +112,8 @@ def _same_form(entity: Column, digits: Column, keep: int = 0) -> Column:
                 .when(c.rlike("[0-9]"), _number(digits, i, 10).cast("string"))
                 .when(c.rlike("[a-f]"), _letter("a", _number(digits, i, 6)))
                 .when(c.rlike("[g-z]"), _letter("g", _number(digits, i, 20)))
-                .when(c.rlike("[A-Z]"), _letter("A", _number(digits, i, 26))).otherwise(c))
+                .when(c.rlike("[A-Z]"), _letter("A", _number(digits, i, 26)))
+                .when(c.rlike(r"[\p{L}\p{N}]"), _letter("a", _number(digits, i, 26))).otherwise(c))
     return F.array_join(F.transform(F.split(entity, ""), change), "")
 
 
@@ -130,9 +146,9 @@ def _person(name: Column, female: Column, key: str, draw: Column) -> Column:
     return F.array_join(F.transform(F.split(name, r"\s"), part), " ")
 
 
-def surrogate(entity: Column, female: Column, key: str, draw: Column) -> Column:
+def surrogate(entity: Column, role: Column, key: str, draw: Column) -> Column:
     """Replacement for one entity; ``draw`` counts from 0."""
-    digits, kind = _draw(key, entity, draw), _kind(entity)
+    digits, kind = _draw(key, entity, draw), _kind(entity, role)
     local = F.concat(*(_letter("a", _number(digits, i, 26)) for i in range(10)))
     domain = _draw(key, F.lower(F.substring_index(entity, "@", -1)), F.lit(0))
     host = F.concat(*(_letter("a", _number(domain, i, 26)) for i in range(8)), F.lit(".example"))
@@ -143,8 +159,10 @@ def surrogate(entity: Column, female: Column, key: str, draw: Column) -> Column:
             .when(kind == "card", _with_check_digit(_same_form(entity, digits, 1)))
             .when(kind == "phone", _same_form(entity, digits, 2))
             .when(kind == "iban", _same_form(entity, digits, 2))
-            .when(kind == "name", _person(entity, female, key, draw))
+            .when(kind == "name", _person(entity, role == "woman", key, draw))
             .when(entity.startswith("AKIA"), _same_form(entity, digits, 4))
+            # Short secrets have too few others of their form.
+            .when(F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")) < 8, local)
             .otherwise(_same_form(entity, digits)))
 
 
@@ -160,16 +178,21 @@ def _between(text: Column) -> Column:
 
 
 def _parts(found: Column) -> Column:
-    """A match as its introduction, which stays, the entity, and whether a woman's title leads it."""
+    """A match as its introduction, which stays, the entity, and its role.
+
+    The role is what the introduction says: ``man``, ``woman``, ``secret`` or nothing.
+    """
     lead = F.regexp_extract(found, rf"^(?:{_TITLE}|{_SECRET_LABEL})", 0)
     return F.struct(lead.alias("lead"), F.substr(found, F.length(lead) + 1).alias("entity"),
-                    lead.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b").alias("female"))
+                    F.when(lead == "", "").when(~lead.rlike(f"^{_TITLE}"), "secret")
+                    .when(lead.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "woman")
+                    .otherwise("man").alias("role"))
 
 
 def _second_draws(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, female, draw) of the entities whose first surrogate is not theirs alone."""
+    """(entity, role, draw) of the entities whose first surrogate is not theirs alone."""
     drawn = stored(entities.withColumn("draw", F.lit(0)).withColumn(
-        "surrogate", surrogate(F.col("entity"), F.col("female"), key, F.col("draw"))), "surrogates")
+        "surrogate", surrogate(F.col("entity"), F.col("role"), key, F.col("draw"))), "surrogates")
     real = entities.select(F.col("entity").alias("surrogate")).distinct()
     for _ in range(_MOST_DRAWS):
         shared = (drawn.groupBy("surrogate").agg(F.min("entity").alias("owner"),
@@ -181,12 +204,12 @@ def _second_draws(entities: DataFrame, key: str) -> DataFrame:
                          .agg(F.when(F.count("owner") == F.count(F.lit(1)), F.min("owner"))
                               .alias("owner")), "clashing-surrogates")
         if clashes.isEmpty():
-            return drawn.where("draw > 0").select("entity", "female", "draw")
+            return drawn.where("draw > 0").select("entity", "role", "draw")
         again = F.col("clash").isNotNull() & ~F.col("entity").eqNullSafe(F.col("owner"))
         drawn = stored(
             drawn.join(clashes.withColumn("clash", F.lit(True)), "surrogate", "left")
-            .select("entity", "female", (F.col("draw") + again.cast("int")).alias("draw"))
-            .withColumn("surrogate", surrogate(F.col("entity"), F.col("female"), key,
+            .select("entity", "role", (F.col("draw") + again.cast("int")).alias("draw"))
+            .withColumn("surrogate", surrogate(F.col("entity"), F.col("role"), key,
                                                F.col("draw"))), "surrogates")
     raise ValueError("some entities have more values than their form has surrogates")
 
@@ -209,10 +232,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
                                                        F.transform("entities", _parts))),
                    "split-texts")
     entities = stored(split.select("id", F.inline("entities")).drop("lead").distinct(), "entities")
-    redrawn = stored(_second_draws(entities.select("entity", "female").distinct(), key), "redrawn")
+    redrawn = stored(_second_draws(entities.select("entity", "role").distinct(), key), "redrawn")
     draws = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
-        of_document = (entities.join(redrawn, ["entity", "female"])
+        of_document = (entities.join(redrawn, ["entity", "role"])
                        .groupBy("id", "entity").agg(F.max("draw").alias("draw"))
                        .groupBy(F.col("id").alias("_of"))
                        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw")))
@@ -220,9 +243,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
         split = split.join(of_document, F.col("id").eqNullSafe(F.col("_of")), "left")
         draws = F.col("draws")
     chosen = F.transform("entities", lambda e: F.struct(
-        _kind(e["entity"]).alias("kind"),
+        _kind(e["entity"], e["role"]).alias("kind"),
         e["lead"].alias("lead"),
-        surrogate(e["entity"], e["female"], key,
+        surrogate(e["entity"], e["role"], key,
                   F.coalesce(F.try_element_at(draws, e["entity"]), F.lit(0))).alias("surrogate")))
     split = split.withColumn("replaced", chosen)
     pieces = F.transform("between", lambda piece, i: F.concat(

@@ -242,6 +242,22 @@ def test_surrogates_keep_kind_form_and_identity(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_labelled_secrets_are_replaced_whole(spark):
+    # The secrets are made up for this test.
+    cases = [('TOKEN = "9233A8EC77"', "9233A8EC77"), ("API_KEY=k3yk3yk3yk3y", "k3yk3yk3yk3y"),
+             ("access_token=p@rt!al.Value9, then", "p@rt!al.Value9"),
+             ("client_secret: h!dden@Part1.", "h!dden@Part1"),
+             ('{"clientSecret": "two words, \\"all\\" of it"}', 'two words, \\"all\\" of it'),
+             ("AWS_SECRET_ACCESS_KEY='abcd/efgh+1'", "abcd/efgh+1"), ("password=hunter2", "hunter2")]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)],
+                                  "doc_id long, text string")
+    for row in surrogates.replace_personal_data(frame, "key").collect():
+        text, secret = cases[row.doc_id]
+        (kind, other), = row.replaced
+        assert kind == "secret" and row.text == text.replace(secret, other)
+        assert not set(re.findall(r"\w{3,}", secret)) & set(re.findall(r"\w{3,}", other))
+
+
 def test_benchmark_spans_match_brute_force(spark, words):
     vocabulary, rng = words
     items = [(i, " ".join(rng.choice(vocabulary) for _ in range(n)))
