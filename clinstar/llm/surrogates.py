@@ -25,11 +25,23 @@ from pyspark.sql import functions as F
 from clinstar.sources.scratch import stored
 
 #: Forms of address that introduce a name, by gender.
-MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύριος")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita",
-                 "Госпожа", "Κυρία")
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s"
+MALE_TITLES = ("Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor",
+               "Господин", "Κύριος")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Madame", "Mademoiselle",
+                 "Señora", "Señorita", "Госпожа", "Κυρία")
+#: Titles of men and women.
+OTHER_TITLES = ("Dr", "Doctor", "Prof", "Professor", "Доктор", "Профессор")
+_TITLE = rf"(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.?\s){{1,4}}"
+#: Capitalized words that follow a name without belonging to it.
+_NO_NAME = ("(?!(?:A|An|And|As|At|But|By|For|From|He|Her|His|I|If|In|Is|It|Its|Of|On|Or|She|So|That|The|"
+            "Their|Then|There|They|This|To|Was|We|When|Who|With|You|Der|Die|Das|Er|Es|Sie|Und|Le|La|"
+            r"Les|Il|Elle|Et|El|Los|Las|Y|В|И|Он|Она|На|Ο|Η|Το|Και)(?![\p{L}\p{M}'’-]))")
+#: One part of a name: Smith, McDonald, O'Brien, Smith-Jones.
+_PART = (r"\p{Lu}(?:[\p{L}\p{M}]++|(?=['’]\p{Lu}))(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+")
+#: Initials and small words before a part: J. R. Smith, van der Berg.
+_BEFORE_PART = (r"(?:(?:(?:\p{Lu}\.)+|van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|ter|zu)"
+                r"\s){0,4}")
+_NAME = rf"{_BEFORE_PART}{_PART}(?:\s{_NO_NAME}{_BEFORE_PART}{_PART}){{0,4}}"
 #: Words that introduce a secret, up to its first character.  More may stand before
 #: them, as in access_token or clientSecret.
 _SECRET_LABEL = (r"(?i:token|password|passwd|passphrase|secret|(?:api|access|private)[_-]?key)"
@@ -49,7 +61,7 @@ _SECRET = (rf"(?:{_quoted(chr(34))}|{_quoted(chr(39))}"
 #: What is detected, in order of precedence; the first that matches wins.
 #: Titles and labels belong to the match, which spares a look back from every letter.
 PATTERNS = {
-    "name": rf"\b{_TITLE}{_NAME}(?:\s{_NAME})?",
+    "name": rf"\b{_TITLE}{_NAME}",
     "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{_SECRET_LABEL}{_SECRET}",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -75,7 +87,7 @@ def _any_entity() -> str:
 
 def _kind(entity: Column, role: Column) -> Column:
     """Kind of a matched entity, from its introduction or else from its own form."""
-    tests = [("name", role.isin("man", "woman")),
+    tests = [("name", role.isin("man", "woman", "mention")),
              ("secret", role == "secret"),
              ("email", entity.contains("@")),
              ("ip", entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")),
@@ -140,6 +152,9 @@ def _person(name: Column, female: Column, key: str, draw: Column) -> Column:
             male_end, female_end = _ENDINGS[script]
             ending = F.when(given & female, F.lit(female_end)).when(given, F.lit(male_end)).otherwise("")
             made = F.initcap(F.concat(stem, ending))
+            made = (F.when(word.rlike(r"^\p{Ll}"), word)
+                    .when(word.endswith("."), F.concat(F.substr(made, F.lit(1), F.lit(1)), F.lit(".")))
+                    .otherwise(made))
             found = F.when(word.rlike(letters), made) if found is None else (
                 found.when(word.rlike(letters), made) if letters else found.otherwise(made))
         return found
@@ -166,6 +181,26 @@ def surrogate(entity: Column, role: Column, key: str, draw: Column) -> Column:
             .otherwise(_same_form(entity, digits)))
 
 
+def _is_own(part: Column) -> Column:
+    """Whether a part of a name tells who it is, unlike initials and small words."""
+    return part.rlike(r"^\p{Lu}.*[^.]$")
+
+
+def _names(entities: Column) -> Column:
+    """The parts of the names that titles introduce, each once; null if there are none."""
+    people = F.filter(entities, lambda e: e["role"].isin("man", "woman"))
+    parts = F.array_distinct(F.filter(F.flatten(F.transform(
+        people, lambda e: F.split(e["entity"], r"\s"))), _is_own))
+    return F.when(F.size(parts) > 0, parts)
+
+
+def _with_mentions(names: Column) -> Column:
+    """Pattern of all entities and of the known ``names`` wherever they stand."""
+    known = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.concat(F.lit(_any_entity() + r"|(?<![\p{L}\p{M}\p{N}])(?=\p{Lu})"), known,
+                    F.lit(r"(?:\s"), known, F.lit(")*+"))
+
+
 def _found(text: Column) -> Column:
     """Entities of a text in order; a quick look first spares texts that can't have any."""
     hint = rf"[@0-9=:]|\b{_TITLE}"
@@ -218,7 +253,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``id_column``, the ``text`` with surrogates, and the ``replaced`` entities.
 
-    ``replaced`` lists the ``kind`` and ``surrogate`` of each entity in the
+    Names that a title introduces are replaced in the
+    whole text, also where they stand without it.  ``replaced`` lists the ``kind`` and ``surrogate`` of each entity in the
     order of the text.  Texts without personal data are returned unchanged,
     null as null.  Rows that repeat an id are treated alike, each by its own
     text.
@@ -226,12 +262,24 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
     if not key:
         raise ValueError("surrogates need a secret key")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    split = (texts.withColumn("entities", _found(F.col("text")))
-             .withColumn("between", F.when(F.size("entities") > 0, _between(F.col("text")))))
-    split = stored(split.withColumn("entities", F.when(F.size("entities") > 0,
-                                                       F.transform("entities", _parts))),
-                   "split-texts")
-    entities = stored(split.select("id", F.inline("entities")).drop("lead").distinct(), "entities")
+    first = texts.withColumn("entities", _found(F.col("text"))).withColumn(
+        "names", F.when(F.size("entities") > 0, _names(F.transform("entities", _parts))))
+    # Texts with names are searched again, for the names without a title.
+    pattern = _with_mentions(F.col("names"))
+    split = (first.withColumn("entities", F.when(F.col("names").isNull(), F.col("entities"))
+                              .otherwise(F.regexp_extract_all("text", pattern, F.lit(0))))
+             .withColumn("between", F.when(F.col("names").isNotNull(), F.split("text", pattern, -1))
+                         .when(F.size("entities") > 0, _between(F.col("text")))))
+    mention = lambda e: F.when(
+        (e["role"] == "") & F.forall(F.split(e["entity"], r"\s"),
+                                     lambda part: F.array_contains(F.col("names"), part)),
+        e.withField("role", F.lit("mention"))).otherwise(e)
+    parts = F.transform("entities", _parts)
+    split = stored(split.withColumn("entities", F.when(F.col("names").isNotNull(),
+                                                       F.transform(parts, mention))
+                                    .when(F.size("entities") > 0, parts)), "split-texts")
+    entities = stored(split.select("id", F.inline("entities")).drop("lead")
+                      .where("role <> 'mention'").distinct(), "entities")
     redrawn = stored(_second_draws(entities.select("entity", "role").distinct(), key), "redrawn")
     draws = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
@@ -245,9 +293,23 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
     chosen = F.transform("entities", lambda e: F.struct(
         _kind(e["entity"], e["role"]).alias("kind"),
         e["lead"].alias("lead"),
-        surrogate(e["entity"], e["role"], key,
-                  F.coalesce(F.try_element_at(draws, e["entity"]), F.lit(0))).alias("surrogate")))
+        F.when(e["role"] != "mention", surrogate(
+            e["entity"], e["role"], key,
+            F.coalesce(F.try_element_at(draws, e["entity"]), F.lit(0)))).alias("surrogate")))
     split = split.withColumn("replaced", chosen)
+    # A mention takes the parts of the surrogate that the name has where its title stands.
+    named = F.filter("replaced", lambda r: (r["kind"] == "name") & r["surrogate"].isNotNull())
+    people = F.filter("entities", lambda e: e["role"].isin("man", "woman"))
+    split = (split.withColumn("known", F.when(F.col("names").isNotNull(), F.flatten(
+        F.transform(people, lambda e: F.split(e["entity"], r"\s")))))
+        .withColumn("others", F.when(F.col("names").isNotNull(), F.flatten(
+            F.transform(named, lambda r: F.split(r["surrogate"], " "))))))
+    as_named = lambda entity: F.array_join(F.transform(
+        F.split(entity, r"\s"), lambda part: F.element_at(
+            F.col("others"), F.array_position("known", part).cast("int"))), " ")
+    split = split.withColumn("replaced", F.when(F.col("names").isNull(), F.col("replaced")).otherwise(
+        F.zip_with("replaced", "entities", lambda r, e: r.withField(
+            "surrogate", F.coalesce(r["surrogate"], as_named(e["entity"]))))))
     pieces = F.transform("between", lambda piece, i: F.concat(
         piece, F.coalesce(F.concat(F.get("replaced", i)["lead"], F.get("replaced", i)["surrogate"]),
                           F.lit(""))))

@@ -258,6 +258,23 @@ def test_labelled_secrets_are_replaced_whole(spark):
         assert not set(re.findall(r"\w{3,}", secret)) & set(re.findall(r"\w{3,}", other))
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # The people are made up for this test.
+    rows = [(1, "Smith rang. Mrs Anna Smith called. Smith left; Anna Smith's car, Smithson too."),
+            (2, "Mr O'Brien, Mr McDonald, Prof. Dr. Lena Maria van der Berg. The Berg and O'Brien")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    first, second = (r.text for r in surrogates.replace_personal_data(frame, "key")
+                     .orderBy("doc_id").collect())
+    found = re.fullmatch(r"(\w+) rang\. Mrs (\w+na) (\w+) called\. (\w+) left; (\w+) (\w+)'s car, "
+                         r"Smithson too\.", first)
+    surname, given = found[3], found[2]
+    assert found.groups() == (surname, given, surname, surname, given, surname) and surname != "Smith"
+    found = re.fullmatch(r"Mr (\w+), Mr (\w+), Prof\. Dr\. (\w+) (\w+) van der (\w+)\. "
+                         r"The (\w+) and (\w+)", second)
+    assert found[5] == found[6] and found[1] == found[7]
+    assert not re.search("Brien|Donald|Lena|Maria|Berg", second)
+
+
 def test_benchmark_spans_match_brute_force(spark, words):
     vocabulary, rng = words
     items = [(i, " ".join(rng.choice(vocabulary) for _ in range(n)))
