@@ -43,6 +43,22 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
 _MARKS = frozenset(["article", "main"])
+#: What a page's head may hold; any other element ends it.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details dialog dir div dl
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre
+    search section summary table ul li dt dd""".split())
+#: By start tag, the open elements that it ends, and those that it can't see beyond.
+_CELLS, _TABLE = frozenset(["td", "th"]), frozenset(["table"])
+_ENDS = {name: (frozenset("p"), frozenset("td th caption table button object".split()))
+         for name in _ENDS_PARAGRAPH} | {
+    "li": (frozenset(["li", "p"]), frozenset("ul ol menu td th table".split())),
+    "dt": (frozenset(["dt", "dd", "p"]), frozenset("dl td th table".split())),
+    "dd": (frozenset(["dt", "dd", "p"]), frozenset("dl td th table".split())),
+    "td": (_CELLS, _TABLE), "th": (_CELLS, _TABLE), "tr": (_CELLS | {"tr"}, _TABLE),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+} | {name: (_CELLS | {"tr", "thead", "tbody", "tfoot"}, _TABLE)
+     for name in ("thead", "tbody", "tfoot")}
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
                       |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -58,6 +74,52 @@ def _is_skipped(name: str, attributes: str) -> bool:
     return not _SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(words))
 
 
+class _Open:
+    """The open elements of a page, with the end tags that HTML lets authors omit."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.count: Counter = Counter()
+
+    def _cut(self, place: int) -> None:
+        for name in self.names[place:]:
+            self.count[name] -= 1
+        del self.names[place:]
+
+    def start(self, name: str) -> None:
+        """End what a start tag ends."""
+        if self.count["head"] and name not in _IN_HEAD and name != "head":
+            self._cut(self.names.index("head"))
+        ended, walls = _ENDS.get(name, ((), ()))
+        if any(self.count[x] for x in ended):
+            last = None
+            for place in range(len(self.names) - 1, -1, -1):
+                if self.names[place] in walls:
+                    break
+                if self.names[place] in ended:
+                    last = place
+            if last is not None:
+                self._cut(last)
+
+    def push(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        """End the innermost element of that name, and all inside it."""
+        if self.count[name]:
+            place = len(self.names) - 1
+            while self.names[place] != name:
+                place -= 1
+            self._cut(place)
+
+
+def _after_raw(page: str, name: str, position: int) -> int:
+    """Where the page goes on after the plain text of an element."""
+    end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, position)
+    return end.end() if end else len(page)
+
+
 def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str, bool]]:
     """(tags before it, text, inside a marked article) of every block of a page.
 
@@ -67,6 +129,7 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
     pieces: list[str] = []
     tags: list[str] = []
     position, skipping, depth, marked = 0, None, 0, 0
+    opened = _Open()
 
     def block():
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -83,12 +146,23 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
         closing, name, attributes = found[1], (found[2] or "").lower(), found[3]
         if not name:
             continue
+        # Tags inside a line count only where the skipped element is one.
+        nests = (name not in _INLINE or name == skipping) and name not in _VOID
+        if closing and nests:
+            opened.end(name)
+        elif not closing:
+            opened.start(name)
         if skipping is not None:
-            if name == skipping and name not in _VOID:
-                depth += -1 if closing else 1
-                if depth == 0:
-                    skipping = None
-            continue
+            if len(opened.names) > depth:
+                if not closing and name in _RAW:
+                    position = _after_raw(page, name, position)
+                elif not closing and nests and not attributes.endswith("/"):
+                    opened.push(name)
+                continue
+            itself = closing and name == skipping and len(opened.names) == depth
+            skipping = None
+            if itself:
+                continue
         if name not in _INLINE:
             text = block()
             if text:
@@ -96,12 +170,15 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
                 tags = []
         if not closing and (name in _RAW if everything else _is_skipped(name, attributes)):
             if name in _RAW:
-                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, position)
-                position = end.end() if end else len(page)
+                position = _after_raw(page, name, position)
             elif name not in _VOID and not attributes.endswith("/"):
-                skipping, depth = name, 1
+                skipping, depth = name, len(opened.names)
+                opened.push(name)
             tags.append(name)
-        elif name in _MARKS:
+            continue
+        if not closing and nests and not attributes.endswith("/"):
+            opened.push(name)
+        if name in _MARKS:
             marked += -1 if closing else 1
         else:
             tags.append(closing + name)

@@ -222,6 +222,16 @@ def test_article_text():
         "", "", "plain", "a<"]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p></body></html>",
+    "<body><p class=notice>We moved<p>{}</body>", "<div><p class=notice>We moved</div><p>{}</p>",
+    "<ul><li class=ad>Buy<li>{}</ul>", "<aside><script>x = '<aside><div>'</script>Buy</aside><p>{}</p>",
+    "<div class=ad><script>x = '<div>'</script>Buy<div>now</div></div><p>{}</p>"])
+def test_omitted_end_tags_and_scripts_hide_no_text(page):
+    wanted = "The whole article stays here"
+    assert html_text.main_text(page.format(wanted), {}) == wanted
+
+
 def test_surrogates_keep_kind_form_and_identity(spark, nothing):
     rows = [(1, "Mrs. Anna Smith (anna@corp.com, +1 (212) 555-0187) met Mr Smith."),
             (2, "Card 4111 1111 1111 1111 from 10.20.30.40, anna@corp.com, password=hunter2hunter2"),
