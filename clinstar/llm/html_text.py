@@ -8,7 +8,10 @@ The weights of the tags are learned from pages that mark their article
 themselves.  Those marks are never used as a feature, so the weights hold
 for pages without them.  Elements that can't hold article text by their
 meaning or by their name (scripts, menus, adverts, comments of readers) are
-left out before the scan.
+left out before the scan.  A name can mislead, as "has-sidebar" on the frame
+of a whole page, and so can a form around it: where such an element holds far
+more words than the article found without it, or a main heading and more
+words, the scan is repeated with its content.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,12 +34,16 @@ _LEAST_COST = 0.01
 
 #: Elements without article text.
 _SKIPPED = frozenset("""script style head title noscript template iframe object svg math canvas nav
-    header footer aside form button select option textarea input label dialog menu""".split())
+    header footer aside button select option textarea input label dialog menu""".split())
 #: Words in class or id names of elements without article text.
 _SKIPPED_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer masthead menu nav navbar navigation newsletter
     notice popup promo promoted related replies respond share sharing sidebar skip social sponsor
     sponsored subscribe toolbar widget""".split())
+#: Words that begin the names of readers' comments, which can be longer than the article.
+_READERS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?![a-z])")
+#: An element without a main heading counts as misnamed from so many times the article's words on.
+_FAR_MORE = 10
 #: Elements whose content is plain text up to their end tag.
 _RAW = frozenset("script style title textarea noscript iframe template".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -65,13 +73,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
 
+@dataclass
+class LeftOut:
+    """An element that was left out for its name, or for being a form."""
+
+    place: int
+    is_form: bool
+    of_readers: bool
+    words: int = 0
+    has_heading: bool = False
+
+    def may_hold_article(self, found: int) -> bool:
+        """Whether it may hold the article, if ``found`` words are the best run without it."""
+        if self.has_heading and self.words > found:
+            return True
+        return not self.of_readers and self.words > _FAR_MORE * max(found, not self.is_form)
+
+
+def _names(attributes: str) -> str:
+    return " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
+
+
 def _is_skipped(name: str, attributes: str) -> bool:
-    if name in _SKIPPED:
+    if name in _SKIPPED or name == "form":
         return True
     if not attributes or name in ("html", "body", *_MARKS):
         return False
-    words = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return not _SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(words))
+    return not _SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(_names(attributes)))
 
 
 class _Open:
@@ -120,16 +148,18 @@ def _after_raw(page: str, name: str, position: int) -> int:
     return end.end() if end else len(page)
 
 
-def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str, bool]]:
+def blocks(page: str, everything: bool = False, kept: Collection[int] = (),
+           left_out: list[LeftOut] | None = None) -> Iterator[tuple[list[str], str, bool]]:
     """(tags before it, text, inside a marked article) of every block of a page.
 
     ``everything`` keeps the elements that are left out by meaning or name,
-    except those that hold no text to read.
+    except those that hold no text to read.  ``kept`` has the places of elements
+    to keep in spite of their name; the others are added to ``left_out``.
     """
     pieces: list[str] = []
     tags: list[str] = []
     position, skipping, depth, marked = 0, None, 0, 0
-    opened = _Open()
+    opened, named = _Open(), None
 
     def block():
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -140,6 +170,8 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
         found = _TAG.search(page, position)
         if skipping is None:
             pieces.append(page[position:found.start() if found else len(page)])
+        elif named:
+            named.words += len(page[position:found.start() if found else len(page)].split())
         if found is None:
             break
         position = found.end()
@@ -154,6 +186,8 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
             opened.start(name)
         if skipping is not None:
             if len(opened.names) > depth:
+                if named and name == "h1":
+                    named.has_heading = True
                 if not closing and name in _RAW:
                     position = _after_raw(page, name, position)
                 elif not closing and nests and not attributes.endswith("/"):
@@ -168,11 +202,16 @@ def blocks(page: str, everything: bool = False) -> Iterator[tuple[list[str], str
             if text:
                 yield tags, text, marked > 0
                 tags = []
-        if not closing and (name in _RAW if everything else _is_skipped(name, attributes)):
+        if not closing and (name in _RAW if everything else (
+                found.start() not in kept and _is_skipped(name, attributes))):
             if name in _RAW:
                 position = _after_raw(page, name, position)
             elif name not in _VOID and not attributes.endswith("/"):
-                skipping, depth = name, len(opened.names)
+                skipping, depth, named = name, len(opened.names), None
+                if left_out is not None and name not in _SKIPPED:
+                    named = LeftOut(found.start(), name == "form",
+                                    bool(_READERS.search(_names(attributes))))
+                    left_out.append(named)
                 opened.push(name)
             tags.append(name)
             continue
@@ -247,9 +286,17 @@ def learn_costs(pages: list[list]) -> dict[str, float]:
 
 def main_text(page: str, costs: dict[str, float]) -> str:
     """Article text of one page: its blocks in order, joined by a space."""
-    found = list(blocks(page))
-    start, end = best_run(_scores(found, costs, 1.0))
-    return " ".join(text for _, text, _ in found[start:end])
+    kept: set[int] = set()
+    while True:
+        left_out: list[LeftOut] = []
+        found = list(blocks(page, kept=kept, left_out=left_out))
+        start, end = best_run(_scores(found, costs, 1.0))
+        text = " ".join(text for _, text, _ in found[start:end])
+        words = len(text.split()) if left_out else 0
+        misnamed = {x.place for x in left_out if x.may_hold_article(words)}
+        if not misnamed:
+            return text
+        kept |= misnamed
 
 
 def train(pages: DataFrame, id_column: str = "page_id", html_column: str = "html",

@@ -232,6 +232,18 @@ def test_omitted_end_tags_and_scripts_hide_no_text(page):
     assert html_text.main_text(page.format(wanted), {}) == wanted
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ("<form method=post>", "</form>"),
+    ('<form><div class="page with-nav">', "</div></form>"), ("", "")])
+def test_misnamed_frames_keep_their_article(start, end):
+    wanted = "The news of today " + "goes on and on " * 10 + "to its end"
+    page = (f"<body><p>Our site</p>{start}<div class=sidebar>Buy this now</div><h1>The news</h1><p>"
+            f"{wanted[9:]}</p>{end}<div id=comments><p>{'I disagree ' * 400}</p></div></body>")
+    assert html_text.main_text(page, {"p": 0.1, "div": 5.0, "/div": 5.0, "/p": 3.0}) == wanted
+    page = f"<body>{start}<p>{wanted}</p>{end}</body>"
+    assert html_text.main_text(page, {}) == wanted
+
+
 def test_surrogates_keep_kind_form_and_identity(spark, nothing):
     rows = [(1, "Mrs. Anna Smith (anna@corp.com, +1 (212) 555-0187) met Mr Smith."),
             (2, "Card 4111 1111 1111 1111 from 10.20.30.40, anna@corp.com, password=hunter2hunter2"),
