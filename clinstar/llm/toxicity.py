@@ -6,6 +6,10 @@ document is toxic unless all its sentences are harmless (noisy-or), and the
 sentence model is trained so that these products fit the labels.  The same
 model then names the sentences that carry a document's score.
 
+In training every sentence has a small base probability, which accounts for
+labels that no word explains.  Scores leave it out: otherwise any text would
+become toxic by its length alone.
+
 A sentence is scored by the weights of its words and of their beginnings, so
 inflected and compound forms of an offence count too.  Texts are read in
 the tasks; the driver sees only the features of a bounded training sample.
@@ -62,7 +66,7 @@ class SentenceModel:
         return weight
 
     def sentence_scores(self, text: str) -> np.ndarray:
-        """Probability of each of the text's sentences."""
+        """Probability of each of the text's sentences, beyond that of a sentence without features."""
         known, sums = self.known, []
         for sentence in sentences(text.lower()):
             total = self.bias
@@ -70,7 +74,8 @@ class SentenceModel:
                 weight = known.get(word)
                 total += self._word(word) if weight is None else weight
             sums.append(total)
-        return _logistic(np.array(sums, dtype=float))
+        base = _logistic(np.array(self.bias))
+        return np.maximum(0.0, (_logistic(np.array(sums, dtype=float)) - base) / (1 - base))
 
     def document_score(self, text: str) -> float:
         """Noisy-or of the sentences; 0 for a text without any."""

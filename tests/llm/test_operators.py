@@ -201,6 +201,18 @@ def test_toxicity_on_held_out_documents(spark, words):
     assert found and all(re.search("nasty|vile", r.sentence) for r in found)
 
 
+def test_length_alone_is_not_toxic():
+    rng, plain = random.Random(3), "calm green river stone walks under bright morning clouds".split()
+    texts = [". ".join(" ".join(rng.choices(plain, k=6)) for _ in range(20)) for _ in range(400)]
+    labels = [i % 4 == 0 for i in range(400)]
+    # Some labels have no word that explains them.
+    texts = [t + ". nasty vile" if y and i % 40 else t for i, (t, y) in enumerate(zip(texts, labels))]
+    features, lengths = zip(*map(toxicity.text_features, texts))
+    model = toxicity.fit(list(features), list(lengths), toxicity.np.array(labels, dtype=float))
+    long = ". ".join(" ".join(rng.choices(plain, k=6)) for _ in range(20_000))
+    assert model.document_score(long) < 0.5 < model.document_score(long + ". nasty vile")
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0, 0]])
 def test_untrained_model_finds_nothing(spark, labels):
     frame = spark.createDataFrame([(i, "some text", y) for i, y in enumerate(labels)],
