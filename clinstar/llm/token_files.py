@@ -20,6 +20,7 @@ import hashlib
 import os
 import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -72,6 +73,9 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
+        #: Found in a text before its case changes, so only as they are written.
+        self.special = [token.content.lower()
+                        for token in self.tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         #: By id, whether it ends a word; never where the vocabulary doesn't tell.
@@ -113,11 +117,26 @@ class WordEncoder:
         for word, ids in zip(words, (x.ids for x in found)):
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
+    def _lowered(self, text: str) -> str:
+        """``text`` in lower case where that leaves its ids as they are, else unchanged.
+
+        The tokenizer looks for special tokens and composes letters with their
+        marks before it changes the case.
+        """
+        if not self.lower or _has_any(text, _OWN_CASE):
+            return text
+        lowered = text.lower()
+        if any(token in lowered for token in self.special):
+            return text
+        if text.isascii() or (unicodedata.is_normalized("NFC", text)
+                              and unicodedata.is_normalized("NFC", lowered)):
+            return lowered
+        return text
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Serialized ids of each text, without special tokens."""
         for text in texts:
-            if self.lower and not _has_any(text, _OWN_CASE):
-                text = text.lower()
+            text = self._lowered(text)
             words = _WORD.findall(text) if _has_any(text, _NO_SPACE) else text.split()
             new = set(words).difference(self.known)
             if new:

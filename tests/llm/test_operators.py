@@ -111,6 +111,18 @@ def test_token_files_round_trip(docs, nothing):
     assert token_files.read_token_files(token_files.write_token_files(nothing, path)).count() == 0
 
 
+def test_case_changes_after_special_tokens_and_composition():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    texts = ["End <|ENDOFTEXT|> Here", "end<|endoftext|>Here", "J\u030cA H\u0331 T\u0308b", "E\u0301t\u00c9",
+             "\u00c9t\u00c9 Plain", "j\u030ca"]
+    for text, raw in zip(texts, encoder.encode(texts)):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert raw == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/", "<p>x"), (2, None, None), (3, "http://c/ d\r\nX: y", "<p>x"),
              (4, "http://d/", ""), (5, "http://e/", "é" * 3_000_000)]
