@@ -26,10 +26,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies only the document with the smallest id."""
-    copies = stored(near_duplicates.near_duplicate_groups(docs)
-                    .where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of near copies only the document with the smallest id.
+
+    Rows are told apart by id and text.  Different texts that share an id are
+    judged each by itself, rows that repeat both become one, and a document
+    without an id stays only if none of its near copies has one; then one of
+    them stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("missing"),
+                   F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_row", row)
+    groups = stored(near_duplicates.near_duplicate_groups(keyed, "_row")
+                    .groupBy("_row", "component_id").count(), "near-copies")
+    copies = groups.where("_row <> component_id").select("_row")
+    repeated = stored(groups.where("_row = component_id AND count > 1").select("_row"),
+                      "repeated-rows")
+    if repeated.isEmpty():
+        return keyed.join(copies, "_row", "left_anti").select(docs.columns)
+    once = (keyed.join(repeated, "_row", "left_semi").groupBy("_row")
+            .agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*"))
+    return (keyed.join(copies.unionByName(repeated), "_row", "left_anti").select(docs.columns)
+            .unionByName(once))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -346,6 +346,18 @@ def test_benchmark_spans_match_brute_force(spark, words):
         assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_one_row_stays_of_near_copies_with_odd_ids(spark, words):
+    import corpus_pipeline
+
+    vocabulary, _ = words
+    a, b, c, d = (" ".join(random.Random(i).choices(vocabulary, k=80)) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (2, b), (2, c), (None, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
+
+
 def test_pipeline_keeps_columns_and_decisions(spark):
     import corpus_pipeline
 
