@@ -34,6 +34,10 @@ def stream_lab_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream on-time lab results into daily counts per laboratory."""
     database, base = _places(spark, source_dir, "lab_volume_by_day")
     jobs.lab_volume_by_day(spark, source_dir, database, f"{base}/tables", f"{base}/checkpoint")
+    if not wh.table_exists(spark, database, "lab_volume_by_day"):
+        # No file has arrived yet.
+        return spark.createDataFrame([], "laboratory string, day date, results bigint, "
+                                         "completed bigint")
     return wh.open_table(spark, database, "lab_volume_by_day").select(
         "laboratory", "day", "results", "completed")
 

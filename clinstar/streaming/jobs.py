@@ -10,9 +10,10 @@ and neither loses nor repeats rows:
   the streaming de-duplication state (keyed by encounter id).
 * ``lab_volume_by_day`` - per laboratory and order day, results received on
   time (at most 48 hours after the end of the order day; later rows are
-  ignored).  Exact repeats are removed within a 48-hour watermark on the
-  arrival time, which bounds that state; the daily counts are upserted into
-  a stored table after every micro-batch.
+  ignored).  Exact repeats are dropped by the streaming de-duplication state
+  (a digest of each on-time row) and the counts are kept in the aggregation
+  state; every micro-batch publishes the whole table of counts, which has one
+  row per laboratory and day.
 * ``attendance_by_site`` - each appointment's latest version is kept in a
   state table hash-partitioned by appointment id; a micro-batch reads and
   rewrites only the buckets it touches and adds the -1/+1 changes of its
@@ -94,36 +95,23 @@ def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root:
                       available_now: bool = True, table: str = "lab_volume_by_day"):
     """Keep ``database.table`` = on-time results and completions per lab and day.
 
-    On-time rows are kept below ``root`` by batch and order day, so that a row
-    that arrives in a later file still counts once, however old its day is.
-    Only the days a batch touches are counted again.
+    A row that arrives in a later file still counts once, however old its day
+    is.  The first micro-batch creates the table, also when it counts nothing.
     """
     rows = read_feed_stream(spark, source_dir, "lab_results", max_files_per_trigger)
-    timely = rows.where(on_time())
     every_column = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
-    wanted = timely.select("laboratory", F.to_date("order_date").alias("day"),
-                           F.coalesce(F.col("status") == "Completed", F.lit(False))
-                           .alias("completed"), every_column.alias("row_digest"))
-    seen = f"{root}/{table}_rows"
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch replaces its own partitions; those of other batches stay.
-        (batch.distinct().withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "day").parquet(seen))
-        stored_rows = spark.read.parquet(seen)
-        days = stored_rows.where(F.col("batch") == batch_id).select("day").distinct()
-        counts = (stored_rows.join(days, "day", "left_semi").drop("batch").distinct()
-                  .groupBy("laboratory", "day")
-                  .agg(F.count(F.lit(1)).alias("results"),
-                       F.count_if("completed").alias("completed")))
-        if wh.table_exists(spark, database, table):
-            earlier = wh.open_table(spark, database, table)
-            counts = earlier.join(days, "day", "left_anti").select(counts.columns).unionByName(
-                counts)
-        wh.publish(spark, counts, database, table, root, _version(batch_id))
-
-    writer = wanted.writeStream.outputMode("append").foreachBatch(recount)
+    timely = rows.where(on_time()).select(
+        "laboratory", F.to_date("order_date").alias("day"), "status",
+        F.unhex(every_column).alias("row_digest"))
+    counts = (timely.dropDuplicates(["laboratory", "day", "row_digest"])
+              .groupBy("laboratory", "day")
+              .agg(F.count(F.lit(1)).alias("results"),
+                   F.count_if(F.col("status") == "Completed").alias("completed")))
+
+    def replace(every_count: DataFrame, batch_id: int) -> None:
+        wh.publish(spark, every_count, database, table, root, _version(batch_id))
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
     return _run(writer, checkpoint, available_now)
 
 

@@ -92,3 +92,18 @@ def test_lab_volume_ignores_late_rows_across_batches(spark):
         "laboratory", "day", "results", "completed")
     _, expected = duck_rows(duck(data_dir("odd")), streams.STREAM_LAB_VOLUME_BY_DAY_SQL)
     assert sorted(spark_rows(got), key=repr) == sorted(expected, key=repr)
+
+
+def test_lab_volume_survives_a_first_batch_of_late_rows(spark):
+    source = Feeds.open(spark, data_dir("odd")).lab_results
+    drop = tempfile.mkdtemp(prefix="drop-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i, part in enumerate((source.where(~jobs.on_time()), source.where(jobs.on_time()))):
+        part.coalesce(1).write.parquet(f"{drop}/lab_results-{i}.parquet")
+        jobs.lab_volume_by_day(spark, drop, "late_db", f"{work}/tables", f"{work}/ck")
+        if i == 0:
+            assert wh.open_table(spark, "late_db", "lab_volume_by_day").count() == 0
+    got = wh.open_table(spark, "late_db", "lab_volume_by_day").select(
+        "laboratory", "day", "results", "completed")
+    _, expected = duck_rows(duck(data_dir("odd")), streams.STREAM_LAB_VOLUME_BY_DAY_SQL)
+    assert sorted(spark_rows(got), key=repr) == sorted(expected, key=repr)
