@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.llm import (decontamination, exact_duplicates, html_text, mixing, near_duplicates,
-                          sharding, surrogates, token_files, toxicity, warc)
+from clinstar.llm import (decontamination, exact_duplicates, fill_in_middle, html_text, mixing,
+                          near_duplicates, sharding, surrogates, token_files, toxicity, warc)
 
 SHARDS = 40
 
@@ -119,3 +119,12 @@ def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.clinstar.surrogates.secret", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(_table(spark, source_dir, "documents"), key)
+
+
+def middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
