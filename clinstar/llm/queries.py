@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.llm import (decontamination, exact_duplicates, fill_in_middle, html_text, mixing,
-                          near_duplicates, sharding, surrogates, token_files, toxicity, warc)
+                          near_duplicates, sharding, surrogates, token_files, toxicity, warc, whitening)
 
 SHARDS = 40
 
@@ -128,3 +128,20 @@ def middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding's place along the four components of greatest variance."""
+    vectors = whitening.whole_vectors(_table(spark, source_dir, "embeddings").select(
+        "vec_id", "embedding"))
+    model = whitening.fit(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    placed = whitening.whiten(vectors.select("vec_id", "x"), model)
+    explained = F.lit(model.explained).cast("array<double>")
+    return (placed.select("vec_id", F.lit(model.n).cast("long").alias("n"),
+                          whitening.deviation(model).alias("deviation"), F.posexplode("whitened"))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation",
+                    F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
