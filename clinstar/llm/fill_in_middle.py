@@ -181,7 +181,9 @@ def fill_in_middle(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def restored(output: Column, form: Column, marks: Marks = Marks()) -> Column:
     """The text that an example was made from."""
-    parts = F.split(output, marks.pattern(), -1)
-    part = [F.get(parts, F.lit(i)) for i in range(4)]
-    return (F.when(form == "psm", F.concat(part[1], part[3], part[2]))
-            .when(form == "spm", F.concat(part[2], part[3], part[1])).otherwise(output))
+    def joined(first: int, second: int, third: int) -> Column:
+        # The lambda binds the parts, so that the text is split once.
+        split = F.array(F.split(output, marks.pattern(), -1))
+        return F.transform(split, lambda p: F.concat(p[first], p[second], p[third]))[0]
+
+    return F.when(form == "psm", joined(1, 3, 2)).when(form == "spm", joined(2, 3, 1)).otherwise(output)

@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.llm import (decontamination, exact_duplicates, fill_in_middle, html_text, mixing,
-                          near_duplicates, sharding, surrogates, token_files, toxicity, warc, whitening)
+from clinstar.llm import (decontamination, exact_duplicates, fill_in_middle, html_text,
+                          language_model, mixing, near_duplicates, sharding, surrogates, token_files, toxicity, warc, whitening)
 
 SHARDS = 40
 
@@ -145,3 +145,16 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation",
                     F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
                     F.lit(model.identity_error).alias("identity_error")))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log-likelihood under a language model of the others.
+
+    A fifth of the documents, by hash of their id, is held out of training.
+    """
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", apart.alias("held_out"))
+    model = language_model.train(docs.where("NOT held_out"))
+    return language_model.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known",
+        F.lit(model.known.total).cast("long").alias("train_tokens"), "base_score", "score")
