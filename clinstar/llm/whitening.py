@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from clinstar.sources.scratch import stored
 
 STEPS = 256
-SLAB_BYTES = 2 << 30
+SLAB_BYTES = 1 << 30
 _BLOCK_ROWS = 1024
 _PRODUCT_BLOCKS = 32
-_PRODUCT_SLICES = 64
+_TASK_BYTES = 128 << 20
 _POSITION_BITS = 33
 #: Share of the total variance below which a component is rounding noise.
 _LEAST_SHARE = 1e-12
@@ -117,7 +117,8 @@ def _scatter(matrix: BlockMatrix) -> np.ndarray:
 def _times(matrix: BlockMatrix, right: np.ndarray, spark) -> BlockMatrix:
     block = Matrices.dense(*right.shape, right.ravel(order="F"))
     # The product has about the root of this number of tasks.
-    blocks = spark.sparkContext.parallelize([((0, 0), block)], _PRODUCT_SLICES)
+    slices = (-(-8 * matrix.numRows() * len(right) // _TASK_BYTES)) ** 2
+    blocks = spark.sparkContext.parallelize([((0, 0), block)], slices)
     return matrix.multiply(BlockMatrix(blocks, *right.shape))
 
 
