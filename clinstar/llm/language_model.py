@@ -28,8 +28,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinstar.sources.scratch import stored
 
@@ -378,54 +380,58 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(
         (known.words, known.units(), kept_logs, known.counts > 0, norms, model.weights))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, units_of, logs, seen, norm, weights = shared.value
         places, net = {w: i for i, w in enumerate(words)}, Network(weights.copy())
         # What the counts add for a word: its share of its ending's class, if it has no unit.
         share = np.where(units_of < WORDS, 0, logs - norm[np.maximum(units_of - WORDS, 0)])
-        rows, pooled = [], 0
+        pool, found, units, pooled = [], [], [], 0
 
-        def judged() -> pd.DataFrame:
-            table = pd.DataFrame(rows, columns=["_row", "n_tokens", "n_known", "_base", "_model",
-                                                "_rare", "units"])
-            lengths = table["n_tokens"].to_numpy()
-            told = net.score(np.concatenate(table.pop("units").to_list()), lengths)
-            table["_model"] += told / math.log(10)
-            return table
+        def judged() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(pool)
+            told = pd.DataFrame(found, columns=["n_tokens", "n_known", "_base", "_model", "_rare"])
+            told["_model"] += net.score(np.concatenate(units), told["n_tokens"].to_numpy()) / math.log(10)
+            for name in told:
+                kind = pa.list_(pa.binary()) if name == "_rare" else None
+                table = table.append_column(name, pa.array(told[name].to_list(), kind))
+            yield from table.to_batches()
 
         for batch in batches:
-            for row, text in zip(batch["_row"], batch["text"]):
-                found, rare = [], []
-                for block in word_blocks(text):
-                    at = np.array([places.get(w, -1) for w in block], dtype=np.int32)
-                    found.append(at)
-                    rare += [block[i] for i in np.flatnonzero(at < 0)]
-                at = np.concatenate([*found, np.zeros(1, dtype=np.int32)])
-                units, missing = units_of[at], at < 0
+            for text in batch.column("_text"):
+                at, rare = [], []
+                for block in word_blocks(text.as_py()):
+                    here = np.array([places.get(w, -1) for w in block], dtype=np.int32)
+                    at.append(here)
+                    rare += [block[i] for i in np.flatnonzero(here < 0)]
+                at = np.concatenate([*at, np.zeros(1, dtype=np.int32)])
+                missing, own = at < 0, units_of[at]
                 classes = np.array([ending(w) for w in rare], dtype=np.int32)
-                units[missing] = WORDS + classes
+                own[missing] = WORDS + classes
                 hit = at[~missing]
-                rows.append((row, len(at), int(seen[hit].sum()), logs[hit].sum(),
-                             share[hit].sum() - norm[classes].sum(), rare, units))
+                units.append(own)
+                found.append((len(at), int(seen[hit].sum()), logs[hit].sum(),
+                              share[hit].sum() - norm[classes].sum(), rare))
                 pooled += len(at)
-                if pooled > _POOLED_WORDS:
-                    yield judged()
-                    rows, pooled = [], 0
-        if rows:
-            yield judged()
-
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "texts-to-score")
-    found = stored(numbered.select("_row", F.col(text_column).cast("binary").alias("text"))
-                   .mapInPandas(judge, "_row long, n_tokens long, n_known long, _base double, "
-                                       "_model double, _rare array<binary>"), "scored-texts")
+            pool.append(batch.drop_columns(["_text"]))
+            if pooled > _POOLED_WORDS:
+                yield from judged()
+                pool, found, units, pooled = [], [], [], 0
+        if found:
+            yield from judged()
+
+    rows = docs.select(*rest, F.monotonically_increasing_id().alias("_row"))
+    added = StructType.fromDDL("n_tokens long, n_known long, _base double, _model double, "
+                               "_rare array<binary>")
+    found = stored(docs.select(*rest, F.monotonically_increasing_id().alias("_row"),
+                               F.col(text_column).cast("binary").alias("_text"))
+                   .mapInArrow(judge, StructType(rows.schema.fields + added.fields)), "scored-texts")
     log_count = F.log10(F.coalesce("count", F.lit(0)) + 0.5)
     rare = (found.select("_row", F.explode("_rare").alias("word"))
             .join(model.counts.select("word", "count"), "word", "left")
             .groupBy("_row").agg(F.sum(log_count).alias("_logs"), F.count("count").alias("_found")))
     all_words = math.log10(known.total + 0.5 * (known.distinct + 1))
     logs = F.coalesce("_logs", F.lit(0.0))
-    return (numbered.select("_row", *rest).join(found.drop("_rare"), "_row")
-            .join(rare, "_row", "left")
+    return (found.drop("_rare").join(rare, "_row", "left")
             .select(*rest, "n_tokens", (F.col("n_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
                     (F.col("_base") + logs - F.col("n_tokens") * all_words).alias("base_score"),
                     (F.col("_model") + logs).alias("score")))
