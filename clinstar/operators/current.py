@@ -7,28 +7,21 @@ arrive in, and merging the same rows twice changes nothing.  The reduction
 is partially aggregated in each task before the shuffle, so a key with many
 versions costs one row per task.
 
-A stored current-state table is cut into hash buckets of the key.
-``merge_current`` reads only the buckets a batch touches, reduces their
-stored rows together with the batch and writes the result as new versions
-of these buckets, beside the old ones.  One small file then switches readers
-to the new versions.  A merge that stops before the switch changes nothing,
-and since merging is idempotent it can simply run again.  Replaced versions
-stay on storage until they are retired (``stored_buckets`` names those in
-use).  A table has one writer at a time.
+A merge writes a complete new version of the stored table and then switches
+readers to it.  Stored rows whose key did not arrive again are copied
+without a shuffle when the arrived keys are few enough to broadcast.  A merge
+that stops before the switch changes nothing, and since merging is idempotent
+it can simply run again.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.sources import warehouse as wh
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-_SWITCH = "merge long, bucket int, version string"
+_TABLE = "current"
 
 
 def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -39,73 +32,34 @@ def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
                          for c in df.columns])
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Hash bucket of a key; the partition column of current-state tables."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def stored_buckets(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
-    """For each stored bucket the merge that wrote it last and the version it is read from."""
-    switches = wh.read_log(spark, f"{path}/switches", _SWITCH)
-    if switches is None:
-        return {}
-    # One row per bucket.
-    latest = switches.groupBy(BUCKET).agg(F.max(F.struct("merge", "version")).alias("last"))
-    return {row[BUCKET]: tuple(row["last"]) for row in latest.collect()}
+def split_by_arrival(stored: DataFrame, arrived: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose ``key`` is among the arrived ones, and all others."""
+    ids = arrived.select(F.col(key).alias("_arrived")).distinct()
+    same = F.col(key).eqNullSafe(F.col("_arrived"))
+    return stored.join(ids, same, "left_semi"), stored.join(ids, same, "left_anti")
 
 
-def read_buckets(spark: SparkSession, path: str,
-                 buckets: list[int] | None = None) -> DataFrame | None:
-    """Stored rows of the given buckets (default: all), or None if none of them is stored."""
-    base = f"{path}/data"
-    folders = [f"{base}/version={version}/{BUCKET}={bucket}"
-               for bucket, (_, version) in sorted(stored_buckets(spark, path).items())
-               if buckets is None or bucket in buckets]
-    if not folders:
-        return None
-    return spark.read.option("basePath", base).parquet(*folders).drop("version")
+def merge_versions(stored: DataFrame | None, arrived: DataFrame, key: str, order: str) -> DataFrame:
+    """The latest version of every key, stored or arrived."""
+    if stored is None:
+        return latest_versions(arrived, key, order)
+    again, rest = split_by_arrival(stored, arrived, key)
+    return rest.unionByName(latest_versions(again.unionByName(arrived), key, order))
 
 
-def replace_buckets(rows: DataFrame, path: str, buckets: list[int]) -> int:
-    """Make ``rows`` the content of ``buckets``, all at once; returns the rows written.
-
-    ``rows`` may be computed from the table itself.
-    """
-    spark = rows.sparkSession
-    merge = 1 + max((m for m, _ in stored_buckets(spark, path).values()), default=0)
-    version = f"v{uuid.uuid4().hex}"
-    written = wh.land_partitioned(rows, f"{path}/data/version={version}", BUCKET)
-    wh.append_log(spark, [(merge, bucket, version) for bucket in buckets],
-                  f"{path}/switches", _SWITCH)
-    return written
-
-
-def read_current(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """The whole current-state table, without its bucket column.
-
-    Before the first non-empty merge there is no table; with ``like`` an
-    empty frame of that schema is returned instead.
-    """
-    stored = read_buckets(spark, path)
-    if stored is not None:
-        return stored.drop(BUCKET)
-    if like is None:
-        raise ValueError(f"nothing has been merged into {path}")
-    return spark.createDataFrame([], like.schema)
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current-state table at ``path``, or None before the first merge."""
+    version = wh.published_versions(spark, path)[1].get(_TABLE)
+    return None if version is None else spark.read.parquet(version)
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
-                  buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge ``batch`` into the current-state table at ``path``; returns rows rewritten.
+def merge_current(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str) -> int:
+    """Merge ``batch`` into the current-state table at ``path``; returns the rows it then has.
 
     A stored row is replaced only by a row of the same key with a later
     ``order``.
     """
-    arrived = batch.withColumn(BUCKET, bucket_of(key, buckets))
-    # At most ``buckets`` values.
-    touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    stored = read_buckets(spark, path, touched)
-    versions = arrived if stored is None else stored.unionByName(arrived)
-    return replace_buckets(latest_versions(versions, key, order), path, touched)
+    merged = merge_versions(read_current(spark, path), batch, key, order)
+    version, rows = wh.write_version(merged, path, _TABLE, wh.new_run_id())
+    wh.switch_versions(spark, path, {_TABLE: version})
+    return rows

@@ -119,6 +119,13 @@ def published_versions(spark: SparkSession, root: str) -> tuple[int, dict[str, s
     return last, {r.table_name: r.path for r in log.where(F.col("load") == last).collect()}
 
 
+def switch_versions(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Make ``versions`` the tables that ``published_versions`` names, all at once."""
+    load = published_versions(spark, root)[0] + 1
+    append_log(spark, [(load, table, path) for table, path in versions.items()],
+               f"{root}/published", _PUBLISHED)
+
+
 def publish_together(spark: SparkSession, database: str, root: str,
                      versions: dict[str, str]) -> None:
     """Publish new versions of several tables with one switch, then point the catalog at them.
@@ -127,9 +134,7 @@ def publish_together(spark: SparkSession, database: str, root: str,
     The catalog has no such switch: if this stops between two of its tables,
     ``point_published`` brings them in line.
     """
-    load = published_versions(spark, root)[0] + 1
-    append_log(spark, [(load, table, path) for table, path in versions.items()],
-               f"{root}/published", _PUBLISHED)
+    switch_versions(spark, root, versions)
     point_published(spark, database, root)
 
 

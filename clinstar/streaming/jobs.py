@@ -15,10 +15,8 @@ and neither loses nor repeats rows:
   state; every micro-batch publishes the whole table of counts, which has one
   row per laboratory and day.
 * ``attendance_by_site`` - each appointment's latest version is kept in a
-  state table hash-partitioned by appointment id; a micro-batch reads and
-  rewrites only the buckets it touches and adds the -1/+1 changes of its
-  appointments' site, day and status to a small counts table, which
-  remembers the last batch applied so a replay does not count twice.
+  current-state table, into which every micro-batch is merged; the counts are
+  taken from that table, so a replayed batch changes nothing.
 
 Stored tables are replaced through ``publish``: each micro-batch writes a new
 version folder and then switches the catalog table, so a failure mid-batch
@@ -32,8 +30,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators.current import (BUCKET, bucket_of, latest_versions, read_buckets,
-                                        replace_buckets)
+from clinstar.operators.current import merge_current, read_current
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import typed_encounters
 from clinstar.sources.schemas import read_schema
@@ -116,64 +113,21 @@ def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root:
 
 
 _GROUP = ("location", "appointment_date", "attendance_status")
-_STATE_COLUMNS = ("appointment_id", "last_updated", *_GROUP)
 
 
 def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, table: str = "attendance_by_site",
-                       state_buckets: int = 64):
-    """Keep ``database.table`` = latest-status appointments per site, day and status.
-
-    The latest version of every appointment is kept in a state table
-    hash-partitioned into ``state_buckets`` buckets by appointment id.  Each
-    micro-batch reads only the buckets its appointments fall in, reduces
-    stored and new versions to the latest per appointment, turns the change
-    of each touched appointment into -1 (old site/day/status) and +1 (new)
-    deltas added to the counts table, and replaces only the touched buckets.  The counts table records the last batch
-    applied: a replayed batch skips the counts and re-applies the
-    idempotent state merge.
-    """
+                       available_now: bool = True, table: str = "attendance_by_site"):
+    """Keep ``database.table`` = latest-status appointments per site, day and status."""
     updates = read_feed_stream(spark, source_dir, "appointments", max_files_per_trigger)
-    state_path = f"{root}/{table}_state"
+    state = f"{root}/{table}_state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*_STATE_COLUMNS).withColumn(
-            BUCKET, bucket_of("appointment_id", state_buckets))
-        # At most ``state_buckets`` values.
-        touched = [r[0] for r in arrived.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = read_buckets(spark, state_path, touched)
-        if stored is not None:
-            stored = stored.select(*_STATE_COLUMNS, BUCKET)
-        latest_new = latest_versions(arrived, "appointment_id", "last_updated")
-        merged = latest_new if stored is None else latest_versions(
-            stored.unionByName(arrived), "appointment_id", "last_updated")
-        # Used twice: for the counts and as the new state.
-        merged = merged.checkpoint()
-
-        counted = wh.table_exists(spark, database, table)
-        applied = (wh.open_table(spark, database, table).select(F.max("applied_batch")).first()[0]
-                   if counted else None)
-        if applied is None or applied < batch_id:
-            ids = latest_new.select("appointment_id")
-            now = merged.join(ids, "appointment_id", "left_semi").select(
-                *_GROUP, F.lit(1).alias("delta"))
-            change = now
-            if stored is not None:
-                before = stored.join(ids, "appointment_id", "left_semi").select(
-                    *_GROUP, F.lit(-1).alias("delta"))
-                change = now.unionByName(before)
-            totals = change.select(*_GROUP, F.col("delta").alias("appointments"))
-            if counted:
-                totals = wh.open_table(spark, database, table).select(
-                    *_GROUP, "appointments").unionByName(totals)
-            counts = (totals.groupBy(*_GROUP).agg(F.sum("appointments").alias("appointments"))
-                      .where(F.col("appointments") != 0)
-                      .withColumn("applied_batch", F.lit(batch_id).cast("long")))
-            wh.publish(spark, counts, database, table, root, _version(batch_id))
-        replace_buckets(merged, state_path, touched)
+        arrived = batch.select("appointment_id", "last_updated", *_GROUP)
+        merge_current(spark, arrived, state, "appointment_id", "last_updated")
+        counts = read_current(spark, state).groupBy(*_GROUP).agg(
+            F.count(F.lit(1)).alias("appointments"))
+        wh.publish(spark, counts, database, table, root, _version(batch_id))
 
     writer = updates.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

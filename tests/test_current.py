@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinstar.operators import current
-from clinstar.operators.current import (latest_versions, merge_current, read_current,
-                                        stored_buckets)
+from clinstar.operators.current import latest_versions, merge_current, read_current
 from clinstar.plans import current as current_jobs
 from clinstar.sources.feeds import Feeds
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
@@ -38,21 +37,20 @@ def test_batches_in_any_order_give_the_same_table(spark):
     for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
         path = tempfile.mkdtemp(prefix="cur-") + "/lab"
         for i in order:
-            merge_current(spark, parts[i], path, "test_id", "created_timestamp", buckets=8)
+            merge_current(spark, parts[i], path, "test_id", "created_timestamp")
         got = sorted(spark_rows(read_current(spark, path).select(*feed.columns)), key=repr)
         assert got == expected
 
 
-def test_small_batch_rewrites_only_its_buckets(spark):
-    feed = Feeds.open(spark, data_dir("odd")).appointments
-    path = tempfile.mkdtemp(prefix="cur-") + "/apt"
-    merge_current(spark, feed, path, "appointment_id", "last_updated", buckets=16)
-    before = stored_buckets(spark, path)
-    one = feed.where(F.col("appointment_id") == feed.first().appointment_id)
-    merge_current(spark, one, path, "appointment_id", "last_updated", buckets=16)
-    after = stored_buckets(spark, path)
-    assert before.keys() == after.keys() and len(before) > 1
-    assert sum(before[b] != after[b] for b in before) == 1
+def test_rows_without_a_key_are_merged_once(spark):
+    # Made-up versions for the test.
+    rows = [(None, 1, "old"), (None, 2, "new"), ("A", 1, "only")]
+    batch = spark.createDataFrame(rows, "id string, version int, text string")
+    path = tempfile.mkdtemp(prefix="cur-") + "/odd"
+    for _ in range(2):
+        merge_current(spark, batch, path, "id", "version")
+    assert sorted(spark_rows(read_current(spark, path)), key=repr) == [
+        ("A", 1, "only"), (None, 2, "new")]
 
 
 def test_merge_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
@@ -61,13 +59,13 @@ def test_merge_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
     early = feed.where(F.pmod(F.xxhash64("appointment_id", "last_updated"), F.lit(2)) == 0)
     merge_current(spark, early, path, "appointment_id", "last_updated")
     before = sorted(spark_rows(read_current(spark, path)), key=repr)
-    write = current.wh.land_partitioned
+    write = current.wh.write_version
 
     def stops_after_writing(*args):
         write(*args)
         raise RuntimeError("lost")
 
-    monkeypatch.setattr(current.wh, "land_partitioned", stops_after_writing)
+    monkeypatch.setattr(current.wh, "write_version", stops_after_writing)
     with pytest.raises(RuntimeError):
         merge_current(spark, feed, path, "appointment_id", "last_updated")
     monkeypatch.undo()
