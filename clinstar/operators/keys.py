@@ -10,7 +10,7 @@ row counts of the partitions before it: a table with one row per partition,
 broadcast back.
 
 For dimensions expected to stay small (code-list sized), ``small=True``
-first counts the rows; up to ``SMALL_ROWS`` they are numbered with one
+first stores and counts the rows; up to ``SMALL_ROWS`` they are numbered with one
 plain window (no checkpoint), beyond it the distributed path is used.
 """
 
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clinstar.session import work_dir
+from clinstar.sources.scratch import stored
 
 _POSITION_BITS = 33
 SMALL_ROWS = 1_000_000
@@ -32,24 +33,31 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def dense_keys(df: DataFrame, order_by: Sequence[str | Column], name: str,
-               small: bool = False, partitions: int | None = None) -> DataFrame:
+               small: bool = False, partitions: int | None = None,
+               read: Observation | None = None) -> DataFrame:
     """Append ``name`` numbering the rows 1..N in ``order_by`` order.
 
     Rows that tie on the order receive consecutive keys in an unspecified
     order; callers order by a unique key when the assignment matters.
+    ``read`` records the number of rows that were numbered, as ``rows``.
     """
     order = _order_columns(order_by)
-    if small and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+    if small:
+        df = stored(df, "rows-to-number")
+    if small and df.count() <= SMALL_ROWS:
         # Size checked: one task numbers at most SMALL_ROWS rows.
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_row_tag", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranged = df.repartitionByRange(n, *order)
+    if read is not None:
+        # Behind the exchange, as ranges are sampled by an extra pass over the rows.
+        ranged = ranged.observe(read, F.count(F.lit(1)).alias("rows"))
+    tagged = (ranged.sortWithinPartitions(*order)
+              .withColumn("_row_tag", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     tagged = (tagged
               .withColumn("_part", F.shiftright("_row_tag", _POSITION_BITS))
               .withColumn("_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))

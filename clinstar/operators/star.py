@@ -12,7 +12,7 @@ registered twice multiplies the row, as a plain left join does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clinstar.functions.calendar import date_key
@@ -31,13 +31,15 @@ FACT_APPOINTMENT_COLUMNS = ("appointment_id", "nhs_number", "appointment_date",
                             "patient_key", "date_key")
 
 
-def dim_patient(patients: DataFrame) -> DataFrame:
+def dim_patient(patients: DataFrame, read: Observation | None = None) -> DataFrame:
     """Identifying and demographic columns with ``patient_key`` 1..N by patient_id.
 
     No filter and no de-duplication: a repeated registration row keeps its
-    own key, so the dimension has exactly as many rows as the feed.
+    own key, so the dimension has exactly as many rows as the feed.  ``read``
+    records how many registrations were read, as ``rows``.
     """
-    return dense_keys(patients.select(*PATIENT_DIM_COLUMNS), ["patient_id"], "patient_key")
+    return dense_keys(patients.select(*PATIENT_DIM_COLUMNS), ["patient_id"], "patient_key",
+                      read=read)
 
 
 def _patient_lookup(dim: DataFrame) -> DataFrame:

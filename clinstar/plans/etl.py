@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.functions.identifiers import number_is_valid
@@ -26,6 +26,7 @@ from clinstar.operators import analytics, quality, star
 from clinstar.operators.joins import hot_keys_of
 from clinstar.plans._sql import percent, repaired_number, valid_number
 from clinstar.plans import star as star_jobs
+from clinstar.sources import scratch
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import MALFORMED, TYPERS, Feeds, feed_path, read_feed
 
@@ -91,17 +92,24 @@ def open_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     return {table: spark.read.parquet(path) for table, path in versions.items()}
 
 
-def malformed_records(feeds: Feeds) -> dict[str, int]:
-    """Records that don't fit their feed's schema, by feed; Parquet has none."""
-    found = {}
-    for name in TYPERS:
-        found[name] = 0
-        if feeds.formats[name] != "parquet":
-            raw = feeds.read(name, keep_malformed=True)
-            # Readers check only the columns that are used: use them all.
-            every = F.bit_xor(F.xxhash64(*(c for c in raw.columns if c != MALFORMED)))
-            found[name] = raw.agg(F.count_if(F.col(MALFORMED).isNotNull()), every).first()[0]
-    return found
+def set_aside_unreadable(feeds: Feeds, root: str, run_id: str) -> tuple[Feeds, dict[str, int]]:
+    """The feeds without records that don't fit their schema, and how many each had.
+
+    Text feeds are parsed once, into typed scratch tables.  Unreadable records
+    go to ``rejected`` below ``root``, by run and feed, as ``record``: their raw
+    text.  Parquet feeds are typed already and pass as they are.
+    """
+    def read_once(name: str) -> tuple[DataFrame, int]:
+        parsed = scratch.stored(feeds.read(name, keep_malformed=True), f"parsed-{name}")
+        unreadable = parsed.where(F.col(MALFORMED).isNotNull())
+        rejected = wh.write_observed(unreadable.select(F.col(MALFORMED).alias("record")),
+                                     f"{root}/rejected/run={run_id}/feed={name}")
+        return parsed.where(F.col(MALFORMED).isNull()).drop(MALFORMED), rejected
+
+    found = run_concurrently({name: lambda name=name: read_once(name)
+                              for name in TYPERS if feeds.formats[name] != "parquet"})
+    return (feeds.replaced({name: table for name, (table, _) in found.items()}),
+            dict.fromkeys(TYPERS, 0) | {name: n for name, (_, n) in found.items()})
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, database: str | None = None,
@@ -115,6 +123,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     for name in ("patients", "encounters", "lab_results", "appointments"):
         feeds.table(name)  # fail before anything is written if a feed is missing
     report = LoadReport(run_id=run_id, database=database)
+    feeds, report.malformed = set_aside_unreadable(feeds, root, run_id)
+    read_patients = Observation()
     observed_in: dict[str, list[Observation]] = {t: [] for t in WAREHOUSE_TABLES}
 
     def feed(table: str, name: str) -> DataFrame:
@@ -128,15 +138,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     activity = ("encounters", "lab_results", "appointments")
     first = run_concurrently({
         "quality": lambda: quality_measures(feeds),
-        "malformed": lambda: malformed_records(feeds),
         "hot": lambda: hot_keys_of({name: feeds.typed(name) for name in activity},
                                    "nhs_number"),
-        # Counted apart: range partitioning reads its input more than once.
-        "patients_in": lambda: feeds.patients.count(),
-        "dim_patient": lambda: write(
-            "dim_patient", lambda: star.dim_patient(feeds.typed("patients"))),
+        "dim_patient": lambda: write("dim_patient", lambda: star.dim_patient(
+            feeds.typed("patients"), read_patients)),
     })
-    report.quality, report.malformed, hot = first["quality"], first["malformed"], first["hot"]
+    report.quality, hot = first["quality"], first["hot"]
     if any(report.malformed.values()):
         log.warning("run %s malformed records %s", run_id, report.malformed)
     log.info("run %s quality %s", run_id, report.quality)
@@ -163,7 +170,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     wh.publish_together(spark, database, root, versions)
     for table in WAREHOUSE_TABLES:
         report.rows_in[table] = sum(_rows(o) for o in observed_in[table])
-    report.rows_in["dim_patient"] = first["patients_in"]
+    report.rows_in["dim_patient"] = _rows(read_patients)
 
     stored = stored_row_counts(spark, database, WAREHOUSE_TABLES)
     for table in WAREHOUSE_TABLES:
@@ -173,12 +180,14 @@ def build_warehouse(spark: SparkSession, source_dir: str, database: str | None =
     return report
 
 
-def stored_row_counts(spark: SparkSession, database: str, tables) -> dict[str, int]:
-    """Row counts of stored tables, all counted in one job."""
+def stored_row_counts(spark: SparkSession, database: str, tables,
+                      count: Column | None = None) -> dict[str, int]:
+    """Row counts of stored tables, or another ``count``, all taken in one job."""
     counts = None
     for table in tables:
         one = wh.open_table(spark, database, table).select(
-            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+            F.lit(table).alias("table_name"),
+            (F.count(F.lit(1)) if count is None else count).alias("row_count"))
         counts = one if counts is None else counts.unionByName(one)
     return {r.table_name: r.row_count for r in counts.collect()}
 
@@ -213,6 +222,20 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts_frame(spark, {t: report.rows_out[t] for t in WAREHOUSE_TABLES})
 
 
+def warehouse_from_text_feeds(spark: SparkSession, source_dir: str, fmt: str | None = None,
+                              encounters_fmt: str | None = None) -> DataFrame:
+    """Run the load; per table its rows, those linked to a patient and its feed's unreadable records."""
+    report = build_warehouse(spark, source_dir, fmt=fmt, encounters_fmt=encounters_fmt)
+    linked = stored_row_counts(spark, report.database, FACTS, F.count("patient_key"))
+    bad = report.malformed
+    activity = ("encounters", "lab_results", "appointments")
+    rejected = {"dim_patient": bad["patients"], "dim_date": sum(bad[name] for name in activity),
+                "dim_diagnosis": bad["encounters"], **{f: bad[name] for f, name in zip(FACTS, activity)}}
+    return spark.createDataFrame(
+        [(t, report.rows_out[t], linked.get(t), rejected[t]) for t in WAREHOUSE_TABLES],
+        "table_name string, row_count bigint, linked bigint, rejected bigint")
+
+
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """Every stored table of ``database`` with its row count."""
     return _counts_frame(spark, stored_row_counts(spark, database,

@@ -1,8 +1,8 @@
 """Readers for the four hospital feeds and the three code lists.
 
-Every reader declares its schema.  Flat feeds arrive as CSV with a header
-(addresses may hold quoted newlines, so patient records may span lines;
-the activity feeds don't, and large files of them are split); encounter
+Every reader declares its schema.  Flat feeds arrive as CSV with a header;
+any text in them may hold line breaks, so a record may span lines and a file
+is read by one task: large feeds should come as folders of files.  Encounter
 documents arrive as a JSON array or as JSON Lines; extracts may also arrive
 as Parquet.  CSV and JSON are read in PERMISSIVE mode with a corrupt-record
 column, so malformed records are counted instead of failing the run or
@@ -54,7 +54,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet",
     if fmt == "csv":
         reader = (spark.read.schema(schema)
                   .option("header", True)
-                  .option("multiLine", feed == "patients")
+                  .option("multiLine", True)
                   .option("escape", '"')
                   .option("mode", "PERMISSIVE")
                   .option("ignoreLeadingWhiteSpace", False)
@@ -146,6 +146,13 @@ class Feeds:
         return read_feed(self._spark, feed_path(self._source_dir, name, fmt), name, fmt,
                          keep_malformed)
 
+    def replaced(self, tables: dict[str, DataFrame]) -> "Feeds":
+        """These feeds, with ``tables`` in place of those of the same name."""
+        other = Feeds(self._spark, self._source_dir, self.formats["patients"],
+                      self.formats["encounters"])
+        other._opened = self._opened | tables
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self.read(name)

@@ -118,7 +118,11 @@ def test_ingest_counts_malformed_records(spark):
     assert (result.rows, result.malformed) == (3, 1)
     feeds = Feeds.open(spark, folder, "csv")
     feeds.formats |= dict.fromkeys(("patients", "encounters", "appointments"), "parquet")
-    assert etl.malformed_records(feeds)["lab_results"] == 1
+    root = tempfile.mkdtemp(prefix="rejected-")
+    readable, rejected = etl.set_aside_unreadable(feeds, root, "r1")
+    assert rejected["lab_results"] == 1 and readable.lab_results.count() == 2
+    kept = spark.read.parquet(f"{root}/rejected").first()
+    assert (kept.record, kept.feed, kept.run) == (bad, "lab_results", "r1")
     numbers = {r.nhs_number for r in result.table.collect()}
     assert numbers == {"0123456789"}
 
