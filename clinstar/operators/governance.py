@@ -1,4 +1,4 @@
-"""Information governance: pseudonymised extracts and record previews."""
+"""Information governance: pseudonymised and anonymised extracts, and record previews."""
 
 from __future__ import annotations
 
@@ -29,6 +29,35 @@ def pseudonymise(patients: DataFrame, secret: str,
     return patients.select(kept[0], keyed_token("nhs_number", secret).alias("token"), *kept[1:])
 
 
+def research_extract(patients: DataFrame, encounters: DataFrame, secret: str,
+                     k: int = 5) -> DataFrame:
+    """Encounters of people who share age band, gender and city with at least ``k - 1`` others.
+
+    People are patient numbers, described by the smallest patient id that has
+    the number; null is a value like any other.  Encounters (numbers already
+    repaired) of withheld and unknown people are left out, and documents that
+    repeat an encounter id count once.
+    """
+    groups = ["age_band", "gender", "city"]
+    first = F.min(F.struct("patient_id", "age", "gender", "city")).alias("p")
+    people = (patients.where(F.col("nhs_number").isNotNull()).groupBy("nhs_number").agg(first)
+              .select("nhs_number", (F.floor(F.col("p.age") / 10) * 10).cast("int").alias("age_band"),
+                      "p.gender", "p.city"))
+    shared = (people.groupBy(*groups).count().where(F.col("count") >= k)
+              .select(*(F.col(g).alias(f"_{g}") for g in groups)))
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    released = people.join(shared, same, "left_semi")
+    columns = ["nhs_number", F.trunc("encounter_date", "month").alias("month"), "encounter_type",
+               "department", F.col("primary_diagnosis.icd10_code").alias("icd10_code")]
+    once = (encounters.select("encounter_id", F.struct(*columns).alias("e"))
+            .groupBy("encounter_id").agg(F.min("e").alias("e")).select("e.*"))
+    return once.join(released, "nhs_number").select(
+        keyed_token("nhs_number", secret).alias("token"), *groups, "month", "encounter_type",
+        "department", "icd10_code")
+
+
 def preview(df: DataFrame, feed: str, id_col: str, n: int = 5,
             version: str | None = None) -> DataFrame:
     """The ``n`` rows with the smallest id, each as JSON text with nulls kept.

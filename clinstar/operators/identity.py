@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.operators.components import connected_components
+from clinstar.operators.current import latest_versions
 from clinstar.operators.keys import dense_keys
 from clinstar.sources.scratch import stored
 
@@ -62,3 +63,23 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     people = stored(labels.groupBy("component").agg(F.min("patient_id").alias("person_id"),
                                                     F.count(F.lit(1)).alias("size")), "people")
     return labels.join(people, "component").select("patient_id", "person_id", "size")
+
+
+MASTER_COLUMNS = ("nhs_number", "first_name", "last_name", "date_of_birth", "gender", "postcode",
+                  "city", "phone", "email", "gp_practice_code")
+
+
+def master_records(patients: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """One record per ``person_id`` of ``crosswalk``, merged from its registrations.
+
+    Every column takes its newest non-null value (by ``last_updated``, then
+    the smallest patient id), so a record may combine several registrations.
+    A person is active if any registration is.
+    """
+    current = latest_versions(patients.select("patient_id", "last_updated", *MASTER_COLUMNS,
+                                              "is_active"), "patient_id", "last_updated")
+    age = F.struct(-F.unix_date("last_updated"), F.col("patient_id"))
+    newest = [F.min_by(c, F.when(F.col(c).isNotNull(), age)).alias(c) for c in MASTER_COLUMNS]
+    return (current.join(crosswalk, "patient_id").groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("registrations"), *newest,
+                 F.bool_or("is_active").alias("is_active")))

@@ -5,17 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinstar.operators import governance, identity
+from clinstar.plans._sql import repaired_number
+from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import Feeds
 
-# Secret used when the session does not name one.  Real extracts set
-# ``spark.clinstar.pseudonymise.secret`` (or pass ``secret``) from a vault.
-DEMO_SECRET = "clinstar-demo-secret"
+SECRET = "spark.clinstar.pseudonymise.secret"
+CROSSWALK = "patient_crosswalk"
+
+
+def _secret(spark: SparkSession, secret: str | None) -> str:
+    """The given secret or that of the session; tokens made with a known one could be reversed."""
+    found = secret or spark.conf.get(SECRET, None)
+    if not found:
+        raise ValueError(f"pass a secret or set {SECRET}")
+    return found
 
 
 def pseudonymise(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
     """Patient feed with keyed number tokens and without direct identifiers."""
-    key = secret or spark.conf.get("spark.clinstar.pseudonymise.secret", DEMO_SECRET)
-    return governance.pseudonymise(Feeds.open(spark, source_dir).patients, key)
+    return governance.pseudonymise(Feeds.open(spark, source_dir).patients, _secret(spark, secret))
+
+
+def research_extract(spark: SparkSession, source_dir: str, secret: str | None = None,
+                     k: int = 5) -> DataFrame:
+    """Encounters for research, without anyone whose age band, gender and city fewer than k share."""
+    feeds = Feeds.open(spark, source_dir)
+    return governance.research_extract(feeds.patients, feeds.typed("encounters"),
+                                       _secret(spark, secret), k)
+
+
+def patient_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person, merged from all registrations; also stores the crosswalk of ids."""
+    patients = Feeds.open(spark, source_dir).patients
+    database = f"clinstar_{wh.source_tag(source_dir)}"
+    wh.publish(spark, identity.patient_identity_clusters(patients).select("patient_id", "person_id"),
+               database, CROSSWALK, f"{wh.default_root(spark)}/{database}", wh.new_run_id())
+    return identity.master_records(patients, wh.open_table(spark, database, CROSSWALK))
 
 
 def feed_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -39,8 +64,9 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return identity.patient_identity_clusters(Feeds.open(spark, source_dir).patients)
 
 
-PSEUDONYMISE_SQL = f"""
-SELECT patient_id, sha256('{DEMO_SECRET}' || nhs_number) AS token, age, gender, city,
+# ``$secret`` stands for the secret in the SQL of this module.
+PSEUDONYMISE_SQL = """
+SELECT patient_id, sha256('$secret' || nhs_number) AS token, age, gender, city,
        registration_date
 FROM patients
 """
@@ -75,3 +101,30 @@ reach(src, dst) AS (
 SELECT src AS patient_id, min(dst) AS person_id, CAST(count(DISTINCT dst) AS BIGINT) AS size
 FROM reach GROUP BY src
 """
+
+RESEARCH_EXTRACT_SQL = f"""
+WITH people AS (
+    SELECT DISTINCT ON (nhs_number) nhs_number, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band,
+           gender, city
+    FROM patients WHERE nhs_number IS NOT NULL ORDER BY nhs_number, patient_id),
+released AS (SELECT *, count(*) OVER (PARTITION BY age_band, gender, city) AS n FROM people)
+SELECT sha256('$secret' || nhs_number) AS token, age_band, gender, city,
+       CAST(date_trunc('month', encounter_date) AS DATE) AS month, encounter_type, department,
+       primary_diagnosis.icd10_code AS icd10_code
+FROM (SELECT DISTINCT ON (encounter_id) * EXCLUDE nhs_number, {repaired_number()} AS number
+      FROM encounters)
+JOIN released ON nhs_number = number WHERE n >= 5
+"""
+
+_MERGED = ("nhs_number", "first_name", "last_name", "date_of_birth", "gender", "postcode", "city",
+           "phone", "email", "gp_practice_code")
+
+PATIENT_MASTER_RECORDS_SQL = f"""
+SELECT person_id, CAST(count(*) AS BIGINT) AS registrations,
+       {", ".join(f"first({c} ORDER BY last_updated DESC, patient_id) FILTER ({c} IS NOT NULL) AS {c}"
+                  for c in _MERGED)},
+       bool_or(is_active) AS is_active
+FROM (SELECT DISTINCT ON (patient_id) * FROM patients)
+JOIN ({PATIENT_IDENTITY_CLUSTERS_SQL}) USING (patient_id)
+GROUP BY person_id
+"""

@@ -21,6 +21,10 @@ TABLES = ("patients", "encounters", "lab_results", "appointments",
           "drug_interactions")
 
 
+#: Made up for the tests.
+TEST_SECRET = "a secret of the tests"
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
@@ -33,6 +37,7 @@ def spark():
                                    # Treat every key above its share as hot, so the
                                    # salted and balanced paths run on small tables.
                                    "spark.clinstar.hotKeyMinRows": "0",
+                                   "spark.clinstar.pseudonymise.secret": TEST_SECRET,
                                    "spark.sql.warehouse.dir": os.path.join(checkpoints, "wh")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -88,7 +93,7 @@ def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(df, sql: str, folder: str, ordered: bool = False, digits: int = 6):
     """The DataFrame equals the SQL result over ``folder``: names, rows and values."""
-    names, expected = duck_rows(duck(folder), sql, digits)
+    names, expected = duck_rows(duck(folder), sql.replace("$secret", TEST_SECRET), digits)
     assert df.columns == names
     actual = spark_rows(df, digits)
     if not ordered:

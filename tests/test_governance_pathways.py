@@ -14,6 +14,8 @@ from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
     (governance_jobs.pseudonymise, governance_jobs.PSEUDONYMISE_SQL),
+    (governance_jobs.research_extract, governance_jobs.RESEARCH_EXTRACT_SQL),
+    (governance_jobs.patient_master_records, governance_jobs.PATIENT_MASTER_RECORDS_SQL),
     (governance_jobs.duplicate_registrations, governance_jobs.DUPLICATE_REGISTRATIONS_SQL),
     (governance_jobs.patient_identity_clusters, governance_jobs.PATIENT_IDENTITY_CLUSTERS_SQL),
     (pathway_jobs.patient_timeline, pathway_jobs.PATIENT_TIMELINE_SQL),
@@ -108,3 +110,37 @@ def test_balanced_path_matches_reference(spark, folder):
     assert_matches_sql(timeline, pathway_jobs.PATIENT_TIMELINE_SQL, data_dir(folder))
     stays = pathways.readmissions(f.encounters, 720, force_hot=True)
     assert_matches_sql(stays, pathway_jobs.READMISSIONS_30D_SQL, data_dir(folder))
+
+
+@pytest.mark.parametrize("job", [governance_jobs.pseudonymise, governance_jobs.research_extract])
+def test_extracts_demand_a_secret(spark, job):
+    kept = spark.conf.get(governance_jobs.SECRET)
+    spark.conf.set(governance_jobs.SECRET, "")
+    try:
+        with pytest.raises(ValueError):
+            job(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.set(governance_jobs.SECRET, kept)
+
+
+def test_no_released_combination_is_rare(spark):
+    people = governance_jobs.research_extract(spark, data_dir("sf0.01")).select(
+        "token", "age_band", "gender", "city").distinct()
+    patients = Feeds.open(spark, data_dir("sf0.01")).patients
+    assert 0 < people.count() < patients.select("nhs_number").distinct().count()
+    assert governance_jobs.research_extract(spark, data_dir("sf0.001"), k=10_000).isEmpty()
+
+
+def test_master_records_keep_the_newest_value_of_each_column(spark):
+    import datetime as dt
+    # Made-up registrations of one person for the test.
+    day = dt.date(2024, 1, 1)
+    rows = [("A", day, "old", "a@x", False), ("B", day + dt.timedelta(9), "new", None, True),
+            ("C", day + dt.timedelta(9), "tie", None, False)]
+    patients = spark.createDataFrame(rows, "patient_id string, last_updated date, city string, "
+                                           "email string, is_active boolean")
+    for column in set(identity.MASTER_COLUMNS) - {"city", "email"}:
+        patients = patients.selectExpr("*", f"CAST(NULL AS STRING) AS {column}")
+    crosswalk = spark.createDataFrame([(i, "A") for i in "ABC"], "patient_id string, person_id string")
+    found = identity.master_records(patients, crosswalk).first()
+    assert (found.registrations, found.city, found.email, found.is_active) == (3, "new", "a@x", True)
