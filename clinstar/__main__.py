@@ -16,12 +16,12 @@ import argparse
 import inspect
 import sys
 
-from clinstar.plans import (analytics, approx, care, clinical, current, etl, governance, operations,
-                            pathways, quality, risk, star, stored, streams)
+from clinstar.plans import (analytics, approx, bookings, care, clinical, current, etl, governance,
+                            incremental, operations, pathways, quality, risk, star, stored, streams)
 from clinstar.sources.feeds import ENCOUNTERS_FORMAT, FORMAT
 
 _MODULES = (star, pathways, quality, analytics, clinical, governance, etl, current, streams,
-            approx, care, operations, risk, stored)
+            approx, bookings, care, incremental, operations, risk, stored)
 
 
 def jobs() -> dict:

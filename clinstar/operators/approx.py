@@ -9,10 +9,15 @@
 * ``frequent_values`` - heavy hitters in two passes: a bounded candidate set
   from ``freqItems`` (no false negatives above the support), then exact
   counts for the candidates only.
+* ``daily_sketches`` / ``distinct_over`` - HyperLogLog sketches per group and
+  day, stored once and merged for any period at query time (standard error
+  about 1.6%).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +60,28 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.01,
     counted = (present.where(F.col(column).isin(candidates))
                .groupBy(column).agg(F.count(F.lit(1)).alias("estimated_rows")))
     return counted.where(F.col("estimated_rows") > total * F.lit(share))
+
+
+_SKETCH_BITS = 12
+
+
+def daily_sketches(df: DataFrame, group: str, day: str, value: str) -> DataFrame:
+    """A sketch of the distinct non-null ``value`` for every ``group`` and ``day``."""
+    return (df.where(F.col(value).isNotNull()).groupBy(group, F.to_date(day).alias("day"))
+            .agg(F.hll_sketch_agg(value, F.lit(_SKETCH_BITS)).alias("sketch")))
+
+
+def distinct_over(sketches: DataFrame, group: str, periods: dict[dt.date, tuple[dt.date, dt.date]],
+                  label: str, out: str) -> DataFrame:
+    """Estimated distinct values in each period, per ``group`` and over all groups (null).
+
+    ``periods`` maps a label to the first and last day of its period.
+    """
+    named = F.array(*(F.struct(F.lit(name).alias("label"), F.lit(first).alias("first"),
+                               F.lit(last).alias("last")) for name, (first, last) in periods.items()))
+    within = F.filter(named, lambda p: F.col("day").between(p["first"], p["last"]))
+    merged = (sketches.select(group, "sketch", F.explode(F.transform(within, lambda p: p["label"])).alias(label))
+              .groupBy(label, group).agg(F.hll_union_agg("sketch").alias("sketch")))
+    total = (merged.groupBy(label).agg(F.hll_union_agg("sketch").alias("sketch"))
+             .select(label, F.lit(None).cast("string").alias(group), "sketch"))
+    return merged.unionByName(total).select(label, group, F.hll_sketch_estimate("sketch").alias(out))

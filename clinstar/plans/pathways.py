@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinstar.operators import pathways, star
+from clinstar.operators import pathways, sequences, star
 from clinstar.plans._sql import PATIENT_KEYS, repaired_number
 from clinstar.sources.feeds import Feeds
 
@@ -33,6 +33,11 @@ def pathway_sample(spark: SparkSession, source_dir: str, k: int = 5) -> DataFram
     return pathways.pathway_sample(feeds.patients, enc, lab, apt, k)
 
 
+def frequent_care_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of departments that at least 5 people and 1% of all people pass through."""
+    return sequences.care_sequences(Feeds.open(spark, source_dir).encounters)
+
+
 # The literal form: every patient joined to all three feeds at once, with
 # distinct counts removing the repetition the joins create.
 PATIENT_ACTIVITY_SQL = f"""

@@ -64,3 +64,16 @@ def test_frequent_patients(spark, folder):
     for number, est in got.items():
         assert abs(est - counts[number]) <= 0.005 * n
     assert got, "the hot patient should be found"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_patients_of_rolling_years_within_bounds(spark, folder):
+    rows = approx_jobs.patients_seen_rolling_year(spark, data_dir(folder)).collect()
+    exact = {(month, department): n for month, department, n in duck(data_dir(folder)).execute("""
+        SELECT CAST(m AS DATE), department, count(DISTINCT nhs_number)
+        FROM (SELECT unnest(generate_series(DATE '2024-07-01', DATE '2025-06-01', INTERVAL 1 MONTH)) AS m)
+        JOIN encounters ON encounter_date >= m - INTERVAL 11 MONTH AND encounter_date < m + INTERVAL 1 MONTH
+        WHERE nhs_number IS NOT NULL GROUP BY GROUPING SETS ((m, department), (m))""").fetchall()}
+    assert {(r.month, r.department) for r in rows} == exact.keys() and len(rows) == len(exact)
+    errors = [abs(r.patients / exact[r.month, r.department] - 1) for r in rows]
+    assert max(errors) <= 0.1 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -7,12 +7,13 @@ import tempfile
 
 import pytest
 
-from clinstar.plans import (analytics, approx, care, clinical, current, etl, governance, operations,
-                            pathways, quality, risk, star, streams)
+from clinstar.plans import (analytics, approx, bookings, care, clinical, current, etl, governance,
+                            incremental, operations, pathways, quality, risk, star, streams)
 from clinstar.sources.feeds import Feeds
 from tests.conftest import data_dir
 
-MODULES = (analytics, approx, care, clinical, current, etl, governance, operations, pathways, quality,
+MODULES = (analytics, approx, bookings, care, clinical, current, etl, governance, incremental,
+           operations, pathways, quality,
            star, streams)
 SKIP = {"dna_risk_model"}  # a model cannot be fitted without outcomes; tested separately
 

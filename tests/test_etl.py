@@ -20,6 +20,7 @@ CASES = [
     (etl.dashboard_summary, etl.DASHBOARD_SUMMARY_SQL),
     (stored.stored_top_utilisers, stored.STORED_TOP_UTILISERS_SQL),
     (stored.stored_totals, stored.STORED_TOTALS_SQL),
+    (stored.warehouse_dashboard, stored.WAREHOUSE_DASHBOARD_SQL),
     (etl.ingest_patients, etl.INGEST_PATIENTS_SQL),
     (etl.ingest_encounters, etl.INGEST_ENCOUNTERS_SQL),
     (etl.ingest_lab_results, etl.INGEST_LAB_RESULTS_SQL),

@@ -8,11 +8,12 @@ import io
 
 import pytest
 
-from clinstar.plans import (analytics, approx, care, clinical, current, etl, governance, operations,
-                            pathways, quality, risk, star, streams)
+from clinstar.plans import (analytics, approx, bookings, care, clinical, current, etl, governance,
+                            incremental, operations, pathways, quality, risk, star, streams)
 from tests.conftest import data_dir
 
-MODULES = (analytics, approx, care, clinical, current, etl, governance, operations, pathways, quality,
+MODULES = (analytics, approx, bookings, care, clinical, current, etl, governance, incremental,
+           operations, pathways, quality,
            risk, star, streams)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
