@@ -88,7 +88,8 @@ class WordEncoder:
         marked, plain = [], set()
         for word in words:
             letters = word.rstrip(_MARKS)
-            if letters != word and letters.isalpha():
+            # The lower case of a capital I with a dot ends in a mark, which belongs with those behind it.
+            if letters != word and letters.isalpha() and letters.lower().isalpha():
                 marked.append((word, letters, word[len(letters):]))
                 plain.update(marked[-1][1:])
             else:
