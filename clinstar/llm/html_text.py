@@ -67,8 +67,10 @@ _ENDS = {name: (frozenset("p"), frozenset("td th caption table button object".sp
     "option": (frozenset(["option"]), frozenset(["select"])),
 } | {name: (_CELLS | {"tr", "thead", "tbody", "tfoot"}, _TABLE)
      for name in ("thead", "tbody", "tfoot")}
+#: Quotation marks count only behind an equals sign.  A tag without end reaches to the page's end.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
-                      |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.X)
+                      |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)(?:>|\Z)""",
+                  re.S | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
