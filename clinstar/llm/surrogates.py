@@ -60,10 +60,12 @@ _SECRET = (rf"(?:{_quoted(chr(34))}|{_quoted(chr(39))}"
            r"|(?=\S{8}|\S{0,6}\d)\S{4,}(?<![\s\"'.,;:!?)\]}>]))")
 #: What is detected, in order of precedence; the first that matches wins.
 #: Titles and labels belong to the match, which spares a look back from every letter.
+#: Groups repeat a bounded number of times or possessively: Java matches others recursively
+#: and runs out of stack on long texts.
 PATTERNS = {
     "name": rf"\b{_TITLE}{_NAME}",
     "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{_SECRET_LABEL}{_SECRET}",
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,60}\.[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
