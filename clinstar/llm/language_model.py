@@ -300,9 +300,10 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total, words = 0.0, 0
     for batch in batches:
         for weights, n in zip(batch["weights"], batch["n"]):
-            total, words = total + n * np.frombuffer(weights, dtype=np.float64), words + n
+            total = total + n * np.frombuffer(weights, dtype=np.float32).astype(np.float64)
+            words += n
     if words:
-        yield pd.DataFrame({"weights": [(total / words).tobytes()], "n": [words]})
+        yield pd.DataFrame({"weights": [(total / words).astype(np.float32).tobytes()], "n": [words]})
 
 
 def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
@@ -313,7 +314,7 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     counts = stored(count_words(docs, text_column), "word-counts")
     known = vocabulary(counts)
     net = Network.initial(known)
-    state = np.concatenate([net.flat, np.zeros(Network.SIZE)]).astype(np.float64)
+    state = np.concatenate([net.flat, np.zeros_like(net.flat)])
     if not known.total:
         return LanguageModel(known, net.flat, counts)
 
@@ -332,7 +333,7 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             places = {w: u for w, u in zip(*vocabulary_.value)}
-            mine = start.value.astype(np.float32)
+            mine = start.value.copy()
             own, steepness, seen = Network(mine[:Network.SIZE]), mine[Network.SIZE:], 0
             for batch in batches:
                 units = np.array([u for text in batch["text"] for u in _units(text, places)],
@@ -341,18 +342,18 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
                     own.learn(units, steepness)
                 seen += len(units)
             if seen:
-                yield pd.DataFrame({"weights": [mine.astype(np.float64).tobytes()], "n": [seen]})
+                yield pd.DataFrame({"weights": [mine.tobytes()], "n": [seen]})
 
         shape = "weights binary, n long"
-        learned = (sample.where(F.col("round") == number).repartition(tasks, F.xxhash64("text"))
+        learned = (sample.where(F.col("round") == number).repartition(tasks)
                    .mapInPandas(learn, shape)
                    .repartition(math.isqrt(tasks)).mapInPandas(_average, shape).collect())
         # About the root of the number of tasks.
         merged = list(_average(iter([pd.DataFrame([r.asDict() for r in learned],
                                                   columns=["weights", "n"])])))
         if merged:
-            state = np.frombuffer(merged[0]["weights"][0], dtype=np.float64)
-    return LanguageModel(known, state[:Network.SIZE].astype(np.float32), counts)
+            state = np.frombuffer(merged[0]["weights"][0], dtype=np.float32)
+    return LanguageModel(known, state[:Network.SIZE], counts)
 
 
 def _units(text: bytes | None, places: dict[bytes, int]) -> Iterator[int]:
