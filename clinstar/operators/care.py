@@ -1,4 +1,4 @@
-"""Care reports across encounters: drug interactions, missed appointments, urgent pathways."""
+"""Care reports: drug interactions, missed appointments, urgent pathways, kidney injury."""
 
 from __future__ import annotations
 
@@ -98,3 +98,42 @@ def urgent_care_pathways(encounters: DataFrame, gap_hours: int = 24) -> DataFram
         "nhs_number", F.col("start").alias("pathway_start"), F.col("end").alias("pathway_end"),
         F.size("steps").cast("long").alias("encounters"),
         F.array_join("steps.encounter_type", " > ").alias("route"))
+
+
+def kidney_injury_alerts(lab_results: DataFrame) -> DataFrame:
+    """Creatinine results at least half above the patient's own baseline, with their stage.
+
+    The baseline is the lowest result of the seven days before or, without
+    any, the median of the year before.  Only moments without a result in
+    those seven days look back over a year, so a patient's history is read
+    about once a week of results, not once a result.
+    """
+    current = latest_versions(
+        lab_results.select("test_id", "created_timestamp", "nhs_number", "order_date",
+                           "test_component", "status", "result_value"),
+        "test_id", "created_timestamp")
+    results = stored(
+        current.where((F.col("test_component") == "Creatinine") & (F.col("status") == "Completed")
+                      & F.col("nhs_number").isNotNull() & (F.col("result_value") > 0)
+                      & (F.col("result_value") < float("inf")))
+        .select("test_id", "nhs_number", "order_date", "result_value"), "creatinine")
+    week = F.expr("""min(lowest) OVER (PARTITION BY nhs_number ORDER BY order_date
+        RANGE BETWEEN INTERVAL '7 00:00:00' DAY TO SECOND PRECEDING
+              AND INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING)""")
+    moments = stored(results.groupBy("nhs_number", "order_date")
+                     .agg(F.min("result_value").alias("lowest"))
+                     .withColumn("lowest_of_week", week), "creatinine-moments")
+    lone = moments.where("lowest_of_week IS NULL").select("nhs_number", "order_date")
+    before = results.select("nhs_number", F.col("order_date").alias("earlier"), "result_value")
+    year = (lone.join(before, "nhs_number")
+            .where((F.col("earlier") < F.col("order_date"))
+                   & (F.col("earlier") >= F.timestamp_add("HOUR", F.lit(-24 * 365), F.col("order_date"))))
+            .groupBy("nhs_number", "order_date").agg(F.median("result_value").alias("usual")))
+    baselines = (moments.join(year, ["nhs_number", "order_date"], "left")
+                 .select("nhs_number", "order_date",
+                         F.coalesce("lowest_of_week", "usual").alias("baseline")))
+    ratio = F.col("result_value") / F.col("baseline")
+    return (results.join(baselines, ["nhs_number", "order_date"]).withColumn("ratio", ratio)
+            .where(F.col("ratio") >= 1.5)
+            .select("test_id", "nhs_number", "order_date", "result_value", "baseline", "ratio",
+                    F.least(F.floor("ratio"), F.lit(3)).cast("int").alias("stage")))

@@ -25,6 +25,11 @@ def urgent_care_pathways(spark: SparkSession, source_dir: str) -> DataFrame:
     return care.urgent_care_pathways(Feeds.open(spark, source_dir).encounters)
 
 
+def kidney_injury_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creatinine results far above the patient's baseline, the usual warning of kidney injury."""
+    return care.kidney_injury_alerts(Feeds.open(spark, source_dir).typed("lab_results"))
+
+
 # Brute force: every pair of an encounter's drugs.
 MEDICATION_INTERACTIONS_SQL = """
 WITH names AS (
@@ -82,3 +87,27 @@ SELECT nhs_number, min(encounter_date) AS pathway_start, max(ended) AS pathway_e
        string_agg(encounter_type, ' > ' ORDER BY encounter_date, encounter_id) AS route
 FROM numbered GROUP BY nhs_number, pathway
 """
+
+KIDNEY_INJURY_ALERTS_SQL = f"""
+WITH latest AS (
+    SELECT * FROM lab_results
+    QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY created_timestamp DESC) = 1),
+kept AS (
+    SELECT test_id, {repaired_number()} AS nhs_number, order_date, result_value
+    FROM latest
+    WHERE test_component = 'Creatinine' AND status = 'Completed' AND nhs_number IS NOT NULL
+      AND isfinite(result_value) AND result_value > 0),
+judged AS (
+    SELECT k.*, coalesce(
+        (SELECT min(result_value) FROM kept b
+         WHERE b.nhs_number = k.nhs_number AND b.order_date < k.order_date
+           AND b.order_date >= k.order_date - INTERVAL 168 HOUR),
+        (SELECT median(result_value) FROM kept b
+         WHERE b.nhs_number = k.nhs_number AND b.order_date < k.order_date
+           AND b.order_date >= k.order_date - INTERVAL 8760 HOUR)) AS baseline
+    FROM kept k)
+SELECT *, result_value / baseline AS ratio,
+       CASE WHEN result_value / baseline < 2 THEN 1
+            WHEN result_value / baseline < 3 THEN 2 ELSE 3 END AS stage
+FROM judged WHERE result_value / baseline >= 1.5
+"""

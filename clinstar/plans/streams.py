@@ -10,11 +10,17 @@ previous run stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinstar.plans._sql import repaired_number
 from clinstar.sources import warehouse as wh
-from clinstar.streaming import jobs
+from clinstar.streaming import follow_up, jobs
+
+#: End of the extract: everything written before it has arrived.
+COMPLETE_UNTIL = dt.datetime(2025, 7, 1)
 
 
 def _places(spark: SparkSession, source_dir: str, job: str) -> tuple[str, str]:
@@ -54,6 +60,19 @@ def stream_attendance_by_site(spark: SparkSession, source_dir: str) -> DataFrame
         "location", "appointment_date", "attendance_status", "appointments")
 
 
+def stream_missed_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatients who attended no appointment within 14 days of their discharge.
+
+    Covers the discharges that the end of the extract settles: those more than
+    44 days before it, as rows may arrive up to 30 days late.
+    """
+    _, base = _places(spark, source_dir, "missed_follow_up")
+    follow_up.missed_follow_up(spark, source_dir, base, COMPLETE_UNTIL)
+    settled = COMPLETE_UNTIL - dt.timedelta(days=follow_up.FOLLOW_UP_DAYS + follow_up.LATE_DAYS)
+    return follow_up.read_missed(spark, base).where(
+        F.col("discharge_date") < F.lit(str(settled)).cast("timestamp_ntz"))
+
+
 STREAM_ENCOUNTER_INGEST_SQL = f"""
 SELECT DISTINCT ON (encounter_id) encounter_id, {repaired_number()} AS nhs_number,
        encounter_date, encounter_type, department, created_timestamp
@@ -74,3 +93,19 @@ FROM (SELECT * FROM appointments
       QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY last_updated DESC) = 1)
 GROUP BY 1, 2, 3
 """
+
+STREAM_MISSED_FOLLOW_UP_SQL = f"""
+SELECT DISTINCT ON (encounter_id) encounter_id, {repaired_number('e.nhs_number')} AS nhs_number,
+       department, discharge_date
+FROM encounters e
+WHERE encounter_type = 'Inpatient' AND nhs_number IS NOT NULL
+  AND created_timestamp <= discharge_date + INTERVAL 720 HOUR
+  AND discharge_date < TIMESTAMP '2025-05-18 00:00:00'
+  AND NOT EXISTS (
+      SELECT 1 FROM appointments a
+      WHERE attendance_status = 'Attended'
+        AND {repaired_number('a.nhs_number')} = {repaired_number('e.nhs_number')}
+        AND appointment_datetime > discharge_date
+        AND appointment_datetime <= discharge_date + INTERVAL 336 HOUR
+        AND last_updated <= appointment_datetime + INTERVAL 720 HOUR)
+"""

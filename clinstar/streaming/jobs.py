@@ -52,7 +52,7 @@ def read_feed_stream(spark: SparkSession, source_dir: str, feed: str,
     return reader.parquet(drop_pattern(source_dir, feed))
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -76,7 +76,7 @@ def encounter_ingest(spark: SparkSession, source_dir: str, sink: str, checkpoint
     distinct = documents.dropDuplicates(["encounter_id"])
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("path", sink))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def on_time(order_col: str = "order_date", arrival_col: str = "created_timestamp",
@@ -109,7 +109,7 @@ def lab_volume_by_day(spark: SparkSession, source_dir: str, database: str, root:
         wh.publish(spark, every_count, database, table, root, _version(batch_id))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 _GROUP = ("location", "appointment_date", "attendance_status")
@@ -130,4 +130,4 @@ def attendance_by_site(spark: SparkSession, source_dir: str, database: str, root
         wh.publish(spark, counts, database, table, root, _version(batch_id))
 
     writer = updates.writeStream.foreachBatch(apply)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)

@@ -17,6 +17,7 @@ CASES = [
     (streams.stream_encounter_ingest, streams.STREAM_ENCOUNTER_INGEST_SQL),
     (streams.stream_lab_volume_by_day, streams.STREAM_LAB_VOLUME_BY_DAY_SQL),
     (streams.stream_attendance_by_site, streams.STREAM_ATTENDANCE_BY_SITE_SQL),
+    (streams.stream_missed_follow_up, streams.STREAM_MISSED_FOLLOW_UP_SQL),
 ]
 
 
