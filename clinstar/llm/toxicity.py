@@ -12,7 +12,9 @@ become toxic by its length alone.
 
 A sentence is scored by the weights of its words and of their beginnings, so
 inflected and compound forms of an offence count too.  Texts are read in
-the tasks; the driver sees only the features of a bounded training sample.
+the tasks.  Of the training sample the driver sees only the features that
+tell toxic documents from others; of sentences without any it sees the
+number, so texts of any length can teach the model.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bounds of the training sample: documents, and characters of a document that may join it.
+from clinstar.sources.scratch import stored
+
+#: Most labelled documents in the training sample.
 TRAINING_DOCUMENTS = 10_000
-TRAINING_CHARACTERS = 20_000
 _LEAST_DOCUMENTS = 5
 _LEAST_DEVIATIONS = 4.0
 _BEGINNINGS = (4, 5, 6)
@@ -86,48 +89,79 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _telling(features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Features that occur in far more toxic documents than chance explains, in order."""
+def _count_features(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features in order, in how many documents each occurs, and in how many toxic ones."""
     own = [np.unique(f) for f in features]
     found, place = np.unique(np.concatenate(own), return_inverse=True)
-    documents = np.bincount(place, minlength=len(found))
-    toxic = np.bincount(place, weights=np.repeat(labels, [len(x) for x in own]),
-                        minlength=len(found))
-    rate = labels.mean()
-    spread = np.sqrt(documents * rate * (1 - rate))
-    return found[(documents >= _LEAST_DOCUMENTS)
-                 & (toxic - documents * rate > _LEAST_DEVIATIONS * spread)]
+    return (found, np.bincount(place, minlength=len(found)),
+            np.bincount(place, weights=np.repeat(labels, [len(x) for x in own]), minlength=len(found)))
+
+
+def _is_telling(documents, toxic, rate: float):
+    """Whether far more toxic documents have a feature than chance explains; arrays or columns."""
+    spread = (documents * (rate * (1 - rate))) ** 0.5
+    return (documents >= _LEAST_DOCUMENTS) & (toxic - documents * rate > _LEAST_DEVIATIONS * spread)
+
+
+@dataclass(frozen=True)
+class Bag:
+    """What training needs of a document.
+
+    ``tokens`` are the places of its telling features in the vocabulary,
+    ``sentence_of`` the sentences that hold them, counted from 0 without the
+    ``plain`` ones, which hold none.
+    """
+
+    tokens: np.ndarray
+    sentence_of: np.ndarray
+    plain: int
+
+
+def _bag(features: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> Bag:
+    told = np.isin(features, vocabulary)
+    holders, sentence_of = np.unique(np.repeat(np.arange(len(lengths)), lengths)[told],
+                                     return_inverse=True)
+    return Bag(np.searchsorted(vocabulary, features[told]), sentence_of, len(lengths) - len(holders))
 
 
 def fit(features: list[np.ndarray], lengths: list[np.ndarray], labels: np.ndarray) -> SentenceModel:
-    """Fit the model to documents with labels 0 and 1.
+    """Fit the model to documents in memory with labels 0 and 1.
 
     ``features`` has the features of a document's sentences in a row,
-    ``lengths`` how many belong to each sentence.  Without documents of both
-    labels the model stays untrained and finds nothing toxic.
+    ``lengths`` how many belong to each sentence.
+    """
+    found, documents, toxic = _count_features(features, labels)
+    vocabulary = found[_is_telling(documents, toxic, labels.mean())]
+    return fit_bags(vocabulary, [_bag(f, n, vocabulary) for f, n in zip(features, lengths)], labels)
+
+
+def fit_bags(vocabulary: np.ndarray, bags: list[Bag], labels: np.ndarray) -> SentenceModel:
+    """Fit the model to the telling features of documents.
+
+    Without documents of both labels the model stays untrained and finds
+    nothing toxic.
     """
     if len(set(labels.tolist())) < 2:
         return SentenceModel()
-    vocabulary = _telling(features, labels)
-    document_of = np.repeat(np.arange(len(lengths)), [len(x) for x in lengths])
-    tokens, sentence_of, first = [], [], 0
-    for found, sizes in zip(features, lengths):
-        told = np.isin(found, vocabulary)
-        tokens.append(np.searchsorted(vocabulary, found[told]))
-        sentence_of.append(np.repeat(np.arange(first, first + len(sizes)), sizes)[told])
-        first += len(sizes)
-    tokens, sentence_of = np.concatenate(tokens), np.concatenate(sentence_of)
+    holders = np.array([b.sentence_of.max(initial=-1) + 1 for b in bags])
+    document_of = np.repeat(np.arange(len(bags)), holders)
+    starts = np.cumsum(holders) - holders
+    tokens = np.concatenate([b.tokens for b in bags]).astype(np.int64)
+    sentence_of = np.concatenate([b.sentence_of + start for b, start in zip(bags, starts)]).astype(np.int64)
+    plain = np.array([b.plain for b in bags], dtype=float)
 
     toxic, count = labels.astype(bool), len(vocabulary)
     weights, bias = np.zeros(count), SentenceModel.bias
     mean, square = np.zeros(count + 1), np.zeros(count + 1)
     for step in range(1, _STEPS + 1):
-        p = _logistic(np.bincount(sentence_of, weights=weights[tokens], minlength=first) + bias)
-        harmless = np.exp(np.bincount(document_of, weights=np.log1p(-p), minlength=len(labels)))
-        pull = np.where(toxic, -harmless / np.maximum(1 - harmless, 1e-9), 1.0)
-        slope = p * pull[document_of] / len(labels)
+        base = _logistic(np.array(bias))
+        p = _logistic(np.bincount(sentence_of, weights=weights[tokens], minlength=len(document_of)) + bias)
+        harmless = np.exp(np.bincount(document_of, weights=np.log1p(-p), minlength=len(labels))
+                          + plain * np.log1p(-base))
+        pull = np.where(toxic, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) / len(labels)
+        slope = p * pull[document_of]
         gradient = np.append(np.bincount(tokens, weights=slope[sentence_of], minlength=count)
-                             + _L2 * weights, slope.sum())
+                             + _L2 * weights, slope.sum() + base * (plain * pull).sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         change = (_LEARNING_RATE * mean / (1 - 0.9 ** step)
@@ -147,8 +181,8 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     """Train on ``doc_id`` and ``text`` of ``docs`` and the ``toxic`` labels by ``doc_id``.
 
     The sample is spread over the whole table by hash and holds at most
-    ``documents`` labelled documents; texts above ``TRAINING_CHARACTERS``
-    don't join it.  Null labels and ids are ignored.
+    ``documents`` labelled documents, whole texts of any length.  Null labels,
+    ids and texts are ignored.
     """
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -160,13 +194,38 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
             yield pd.DataFrame({"toxic": batch["toxic"], "features": [f.tobytes() for f, _ in found],
                                 "lengths": [n.tobytes() for _, n in found]})
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(dict(zip(("feature", "documents", "toxic"), _count_features(
+                [np.frombuffer(f, dtype=np.uint32) for f in batch["features"]],
+                batch["toxic"].to_numpy(dtype=float)))))
+
     # At most ``documents`` ids.
-    sample = (docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARACTERS)
-              .join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-              .mapInPandas(read, "toxic int, features binary, lengths binary").collect())
-    return fit([np.frombuffer(row["features"], dtype=np.uint32) for row in sample],
-               [np.frombuffer(row["lengths"], dtype=np.uint32) for row in sample],
-               np.array([row["toxic"] for row in sample], dtype=float))
+    sample = stored(docs.select("doc_id", "text").where("text IS NOT NULL")
+                    .join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+                    .mapInPandas(read, "toxic int, features binary, lengths binary"), "labelled-features")
+    rate = sample.agg(F.avg("toxic")).first()[0]
+    if not rate or rate == 1:
+        return SentenceModel()
+    telling = (sample.mapInPandas(count, "feature long, documents long, toxic double")
+               .groupBy("feature").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+               .where(_is_telling(F.col("documents"), F.col("toxic"), rate)).select("feature").collect())
+    vocabulary = np.array(sorted(row["feature"] for row in telling), dtype=np.uint32)
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bags = [_bag(np.frombuffer(f, dtype=np.uint32), np.frombuffer(n, dtype=np.uint32), vocabulary)
+                    for f, n in zip(batch["features"], batch["lengths"])]
+            yield pd.DataFrame({"toxic": batch["toxic"], "plain": [b.plain for b in bags],
+                                "tokens": [b.tokens.astype(np.uint32).tobytes() for b in bags],
+                                "sentence_of": [b.sentence_of.astype(np.uint32).tobytes() for b in bags]})
+
+    rows = sample.mapInPandas(reduce, "toxic int, plain long, tokens binary, sentence_of binary").collect()
+    return fit_bags(vocabulary,
+                    [Bag(np.frombuffer(row["tokens"], dtype=np.uint32).astype(np.int64),
+                         np.frombuffer(row["sentence_of"], dtype=np.uint32).astype(np.int64), row["plain"])
+                     for row in rows],
+                    np.array([row["toxic"] for row in rows], dtype=float))
 
 
 def toxicity_score(docs: DataFrame, model: SentenceModel, text_column: str = "text") -> Column:
