@@ -10,13 +10,15 @@ repeat them.
 Two entities must not share a surrogate, and no surrogate may be an entity
 that really occurs.  The distinct entities of the corpus are checked for it;
 those that collide draw again.  They are few, and only their documents are
-joined with the list of second draws.
+joined with the list of second draws.  Names are checked part by part, so a
+family keeps one surname of its own whatever the given names.
 
 All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +75,8 @@ PATTERNS = {
              r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
-_MOST_DRAWS = 40
+#: From this draw on, forms with few values, such as short numbers, grow by a digit a draw.
+_LONGER_FROM = 8
 _SYLLABLES = {
     "latin": "ba de fi go lu ma ne ri so tu va le mi no ra sel".split(),
     "cyrillic": "ба де фи го лу ма не ри со ту ва ле ми но ра сел".split(),
@@ -141,46 +144,58 @@ def _with_check_digit(card: Column) -> Column:
     return F.concat(F.substr(card, F.lit(1), F.length(card) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _person(name: Column, female: Column, key: str, draw: Column) -> Column:
+def _stem(word: Column, key: str, draw: Column) -> Column:
+    """Another name in the script of ``word``, longer by a syllable with each draw."""
+    digits = _draw(key, word, draw)
+
+    def made(script: str) -> Column:
+        table = F.array(*(F.lit(s) for s in _SYLLABLES[script]))
+        return F.initcap(F.array_join(F.transform(
+            F.sequence(F.lit(0), draw + 4), lambda i: F.element_at(table, _number(digits, i, 16) + 1)), ""))
+    return _by_script(word, made)
+
+
+def _by_script(word: Column, value: Callable[[str], Column]) -> Column:
+    return (F.when(word.rlike(r"\p{IsCyrillic}"), value("cyrillic"))
+            .when(word.rlike(r"\p{IsGreek}"), value("greek")).otherwise(value("latin")))
+
+
+def _person(name: Column, female: Column, key: str, draw_of: Callable[[Column], Column]) -> Column:
     """Another name for each part of ``name``: the same part is always replaced alike."""
     def part(word: Column, place: Column) -> Column:
-        digits = _draw(key, word, draw)
         given = F.contains(name, F.lit(" ")) & (place == 0)
-        found = None
-        for script, letters in (("cyrillic", r"\p{IsCyrillic}"), ("greek", r"\p{IsGreek}"),
-                                ("latin", "")):
-            table = F.array(*(F.lit(s) for s in _SYLLABLES[script]))
-            stem = F.concat(*(F.element_at(table, _number(digits, i, 16) + 1) for i in range(5)))
-            male_end, female_end = _ENDINGS[script]
-            ending = F.when(given & female, F.lit(female_end)).when(given, F.lit(male_end)).otherwise("")
-            made = F.initcap(F.concat(stem, ending))
-            made = (F.when(word.rlike(r"^\p{Ll}"), word)
-                    .when(word.endswith("."), F.concat(F.substr(made, F.lit(1), F.lit(1)), F.lit(".")))
-                    .otherwise(made))
-            found = F.when(word.rlike(letters), made) if found is None else (
-                found.when(word.rlike(letters), made) if letters else found.otherwise(made))
-        return found
+        ending = _by_script(word, lambda script: F.when(female, F.lit(_ENDINGS[script][1]))
+                            .otherwise(_ENDINGS[script][0]))
+        stem = _stem(word, key, draw_of(word))
+        return (F.when(word.rlike(r"^\p{Ll}"), word)
+                .when(word.endswith("."), F.concat(F.substr(stem, F.lit(1), F.lit(1)), F.lit(".")))
+                .when(given, F.concat(stem, ending)).otherwise(stem))
     return F.array_join(F.transform(F.split(name, r"\s"), part), " ")
 
 
 def surrogate(entity: Column, role: Column, key: str, draw: Column) -> Column:
-    """Replacement for one entity; ``draw`` counts from 0."""
+    """Replacement for one entity that isn't a whole name; ``draw`` counts from 0.
+
+    The role ``part`` stands for a part of a name.
+    """
     digits, kind = _draw(key, entity, draw), _kind(entity, role)
     local = F.concat(*(_letter("a", _number(digits, i, 26)) for i in range(10)))
     domain = _draw(key, F.lower(F.substring_index(entity, "@", -1)), F.lit(0))
     host = F.concat(*(_letter("a", _number(domain, i, 26)) for i in range(8)), F.lit(".example"))
     octets = F.concat_ws(".", (_number(digits, 0, 223) + 1).cast("string"),
                          *(_number(digits, i, 256).cast("string") for i in range(1, 4)))
-    return (F.when(kind == "email", F.concat(local, F.lit("@"), host))
+    more = F.substr(F.translate(digits, "abcdef", "012345"), F.lit(1),
+                    F.greatest(draw - _LONGER_FROM, F.lit(0)))
+    made = (F.when(kind == "email", F.concat(local, F.lit("@"), host))
             .when(kind == "ip", octets)
             .when(kind == "card", _with_check_digit(_same_form(entity, digits, 1)))
             .when(kind == "phone", _same_form(entity, digits, 2))
             .when(kind == "iban", _same_form(entity, digits, 2))
-            .when(kind == "name", _person(entity, role == "woman", key, draw))
             .when(entity.startswith("AKIA"), _same_form(entity, digits, 4))
             # Short secrets have too few others of their form.
             .when(F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")) < 8, local)
             .otherwise(_same_form(entity, digits)))
+    return F.when(role == "part", _stem(entity, key, draw)).otherwise(F.concat(made, more))
 
 
 def _is_own(part: Column) -> Column:
@@ -226,12 +241,26 @@ def _parts(found: Column) -> Column:
                     .otherwise("man").alias("role"))
 
 
+def _checked(entities: Column) -> Column:
+    """What must have a surrogate of its own: each entity, and of names each telling part."""
+    def units(e: Column) -> Column:
+        own = F.transform(F.filter(F.split(e["entity"], r"\s"), _is_own), lambda word: F.struct(
+            word.alias("entity"), F.lit("part").alias("role")))
+        alone = F.array(F.struct(e["entity"].alias("entity"), e["role"].alias("role")))
+        return F.when(e["role"].isin("man", "woman"), own).when(e["role"] != "mention", alone).otherwise(
+            F.slice(alone, 1, 0))
+    return F.array_distinct(F.flatten(F.transform(entities, units)))
+
+
 def _second_draws(entities: DataFrame, key: str) -> DataFrame:
     """(entity, role, draw) of the entities whose first surrogate is not theirs alone."""
     drawn = stored(entities.withColumn("draw", F.lit(0)).withColumn(
         "surrogate", surrogate(F.col("entity"), F.col("role"), key, F.col("draw"))), "surrogates")
-    real = entities.select(F.col("entity").alias("surrogate")).distinct()
-    for _ in range(_MOST_DRAWS):
+    # Given names get an ending, so what stands before one is taken too.
+    endings = "|".join(e for pair in _ENDINGS.values() for e in pair)
+    real = entities.select(F.explode(F.array(
+        "entity", F.regexp_replace("entity", f"(?:{endings})$", ""))).alias("surrogate")).distinct()
+    while True:
         shared = (drawn.groupBy("surrogate").agg(F.min("entity").alias("owner"),
                                                  F.max("entity").alias("other"))
                   .where(F.col("owner") != F.col("other")).select("surrogate", "owner"))
@@ -248,7 +277,10 @@ def _second_draws(entities: DataFrame, key: str) -> DataFrame:
             .select("entity", "role", (F.col("draw") + again.cast("int")).alias("draw"))
             .withColumn("surrogate", surrogate(F.col("entity"), F.col("role"), key,
                                                F.col("draw"))), "surrogates")
-    raise ValueError("some entities have more values than their form has surrogates")
+
+
+def _unit(entity: Column, role: Column) -> Column:
+    return F.concat_ws("\x1f", role, entity)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
@@ -280,24 +312,24 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
     split = stored(split.withColumn("entities", F.when(F.col("names").isNotNull(),
                                                        F.transform(parts, mention))
                                     .when(F.size("entities") > 0, parts)), "split-texts")
-    entities = stored(split.select("id", F.inline("entities")).drop("lead")
-                      .where("role <> 'mention'").distinct(), "entities")
+    entities = stored(split.select("id", F.inline(_checked(F.col("entities")))).distinct(), "entities")
     redrawn = stored(_second_draws(entities.select("entity", "role").distinct(), key), "redrawn")
     draws = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
         of_document = (entities.join(redrawn, ["entity", "role"])
-                       .groupBy("id", "entity").agg(F.max("draw").alias("draw"))
                        .groupBy(F.col("id").alias("_of"))
-                       .agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw")))
-                            .alias("draws")))
+                       .agg(F.map_from_entries(F.collect_set(F.struct(
+                           _unit(F.col("entity"), F.col("role")), "draw"))).alias("draws")))
         split = split.join(of_document, F.col("id").eqNullSafe(F.col("_of")), "left")
         draws = F.col("draws")
+    draw_of = lambda entity, role: F.coalesce(F.try_element_at(draws, _unit(entity, role)), F.lit(0))
     chosen = F.transform("entities", lambda e: F.struct(
         _kind(e["entity"], e["role"]).alias("kind"),
         e["lead"].alias("lead"),
-        F.when(e["role"] != "mention", surrogate(
-            e["entity"], e["role"], key,
-            F.coalesce(F.try_element_at(draws, e["entity"]), F.lit(0)))).alias("surrogate")))
+        F.when(e["role"].isin("man", "woman"), _person(
+            e["entity"], e["role"] == "woman", key, lambda word: draw_of(word, F.lit("part"))))
+        .when(e["role"] != "mention", surrogate(
+            e["entity"], e["role"], key, draw_of(e["entity"], e["role"]))).alias("surrogate")))
     split = split.withColumn("replaced", chosen)
     # A mention takes the parts of the surrogate that the name has where its title stands.
     named = F.filter("replaced", lambda r: (r["kind"] == "name") & r["surrogate"].isNotNull())
