@@ -15,7 +15,8 @@ anchor are compared.
 
 Equal fingerprints are merged first, so copies never form pairs.  The
 distinct fingerprints within reach of one another are limited by the
-geometry of the bits, not by the size of the corpus.
+geometry of the bits, not by the size of the corpus.  Their tables do grow
+with it, so they are merged and never broadcast by way of the driver.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     visiting = (distinct.select(F.col("fingerprint").alias("b"), F.inline(F.array(*reach)))
                 .select("b", "block", F.explode("anchors").alias("anchor")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (waiting.join(visiting, ["block", "anchor"]).where((F.col("a") < F.col("b")) & near)
+    return (waiting.join(visiting.hint("merge"), ["block", "anchor"]).where((F.col("a") < F.col("b")) & near)
             .select("a", "b").distinct())
 
 
@@ -156,9 +157,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     found = connected_components(fingerprint_links(smallest.select("fingerprint"), max_bits),
                                  "a", "b").withColumnRenamed("node", "fingerprint")
     # A fingerprint without links is a component of its own.
-    owned = stored(smallest.join(found, "fingerprint", "left")
+    owned = stored(smallest.join(found.hint("merge"), "fingerprint", "left")
                    .withColumn("component", F.coalesce("component", "fingerprint")), "owned")
     least = stored(owned.groupBy("component").agg(F.min("least").alias("component_id")), "least")
-    named = stored(owned.join(least, "component").select("fingerprint", "component_id"), "named")
-    return (marked.join(named, "fingerprint")
+    named = stored(owned.join(least.hint("merge"), "component").select("fingerprint", "component_id"), "named")
+    return (marked.join(named.hint("merge"), "fingerprint")
             .select(F.col("id").alias(id_column), "fingerprint", "component_id"))

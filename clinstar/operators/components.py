@@ -9,8 +9,10 @@ Each round keeps its (node, representative) table; at the end the tables are
 composed from the last to the first.
 
 Nothing is collected: the only value that reaches the driver is the number
-of links left.  Every join has a stored table on both sides, so adaptive
-execution can split the rows of a node with very many links.
+of links left.  All tables grow with the graph, so they are merged and never
+broadcast, which would gather them there.  Every join has a stored table on
+both sides, so adaptive execution can split the rows of a node with very many
+links.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         rounds.append(joined)
         at_u = joined.select(F.col("node").alias("u"), F.col("component").alias("cu"))
         at_v = joined.select(F.col("node").alias("v"), F.col("component").alias("cv"))
-        edges = stored(edges.join(at_u, "u").join(at_v, "v")
+        edges = stored(edges.join(at_u.hint("merge"), "u").join(at_v.hint("merge"), "v")
                             .where(F.col("cu") != F.col("cv"))
                             .select(F.least("cu", "cv").alias("u"),
                                     F.greatest("cu", "cv").alias("v"))
@@ -55,7 +57,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     found = rounds.pop()
     while rounds:
         later = found.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        found = (rounds.pop().join(later, "component", "left")
+        found = (rounds.pop().join(later.hint("merge"), "component", "left")
                  .select("node", F.coalesce("final", "component").alias("component")))
         found = stored(found, "components")
     return found

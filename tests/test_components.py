@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from clinstar.operators import components
 from clinstar.operators.components import connected_components
 from clinstar.operators.identity import patient_identity_clusters
+from clinstar.sources.scratch import stored
 
 
 def _groups(pairs):
@@ -54,3 +56,18 @@ def test_a_chain_of_registrations_is_one_person(spark):
     found = patient_identity_clusters(patients).collect()
     assert len(found) == 300
     assert {(r.person_id, r["size"]) for r in found} == {("PAS000000000", 300)}
+
+
+def test_no_table_of_the_graph_is_broadcast(spark, monkeypatch):
+    """Broadcast tables are gathered on the driver, whose memory doesn't grow with the graph."""
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(components, "stored", noted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    assert connected_components(links, "a", "b").count() == 41
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
