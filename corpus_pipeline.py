@@ -41,12 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     copies = groups.where("_row <> component_id").select("_row")
     repeated = stored(groups.where("_row = component_id AND count > 1").select("_row"),
                       "repeated-rows")
+    # Both lists grow with the corpus: merged, they never pass through the driver.
     if repeated.isEmpty():
-        return keyed.join(copies, "_row", "left_anti").select(docs.columns)
-    once = (keyed.join(repeated, "_row", "left_semi").groupBy("_row")
+        return keyed.join(copies.hint("merge"), "_row", "left_anti").select(docs.columns)
+    once = (keyed.join(repeated.hint("merge"), "_row", "left_semi").groupBy("_row")
             .agg(F.min(F.struct(*docs.columns)).alias("first")).select("first.*"))
-    return (keyed.join(copies.unionByName(repeated), "_row", "left_anti").select(docs.columns)
-            .unionByName(once))
+    return (keyed.join(copies.unionByName(repeated).hint("merge"), "_row", "left_anti")
+            .select(docs.columns).unionByName(once))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
