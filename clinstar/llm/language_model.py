@@ -10,9 +10,9 @@ predicted from all that came before.
 
 Training goes in rounds of truncated backpropagation.  In every round each
 task starts from the same weights and learns from documents of its own; the
-weights that come back are averaged.  The number of words learned from grows
-with the root of the corpus: a small one is read several times, a large one
-in part.  The counts cover every word of every training document.
+weights that come back are averaged.  Both the counts and the network learn
+from every word of every training document; a small corpus is read several
+times.
 
 Counts of rare words are never collected: they meet the words of the scored
 documents in a join.
@@ -43,15 +43,17 @@ KEPT_WORDS, KEPT_BYTES = 1 << 17, 256
 WORDS, CLASS_WORDS, ENDINGS = 1024, 32, 32
 CLASSES = WORDS // CLASS_WORDS + ENDINGS
 STATE = 24
-#: Words learned from, as a multiple of the root of the corpus's words, and rounds to do it in.
+#: Least number of words to read, as a multiple of the root of the corpus's words, and rounds
+#: to read the whole corpus in.
 PACE, ROUNDS = 900, 6
 
 _BLOCK_BYTES = 1 << 20
 _COUNTED_WORDS = 1 << 19
 _POOLED_WORDS = 1 << 21
-_TASK_WORDS = 200_000
+_TASK_WORDS = 500_000
 _LANES, _WINDOW = 256, 32
-_TRAINING_LANES, _TRAINING_WINDOW = 48, 24
+_TRAINING_LANES, _MOST_TRAINING_LANES, _TRAINING_WINDOW = 48, 256, 24
+_LANE_WORDS = 2048
 _LEARNING_RATE = 0.06
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _MARKS = b".,;:!?\"')(]["
@@ -234,7 +236,8 @@ class Network:
 
     def learn(self, units: np.ndarray, steepness: np.ndarray) -> None:
         """One pass over a row of documents; ``steepness`` sums the squares of past gradients."""
-        lanes = max(1, min(_TRAINING_LANES, len(units) // _TRAINING_WINDOW))
+        most = min(_MOST_TRAINING_LANES, max(_TRAINING_LANES, len(units) // _LANE_WORDS))
+        lanes = max(1, min(most, len(units) // _TRAINING_WINDOW))
         length = len(units) // lanes
         inputs = np.roll(units, 1)[:lanes * length].reshape(lanes, length).T
         targets = units[:lanes * length].reshape(lanes, length).T
@@ -319,25 +322,30 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
         return LanguageModel(known, net.flat, counts)
 
     spark = docs.sparkSession
-    wanted = PACE * math.sqrt(known.total) / ROUNDS
-    passes = math.ceil(wanted / known.total)
-    chance = wanted / known.total / passes
-    rounds = F.filter(F.sequence(F.lit(0), F.lit(ROUNDS - 1)),
-                      lambda r: F.pmod(F.xxhash64("text", r), F.lit(1 << 30)) < int(chance * (1 << 30)))
-    sample = stored(docs.select(F.col(text_column).cast("binary").alias("text"))
-                    .select("text", F.explode(rounds).alias("round")), "training-texts")
-    tasks = math.ceil(wanted / passes / _TASK_WORDS)
-    vocabulary_ = spark.sparkContext.broadcast((known.words, known.units()))
+    # Every document has its turn in at least one round.
+    readings = max(1.0, PACE / math.sqrt(known.total))
+    turns = min(ROUNDS, math.ceil(readings))
+    passes = math.ceil(readings / turns)
+    tasks = math.ceil(known.total * turns / ROUNDS / _TASK_WORDS)
+    vocabulary_ = spark.sparkContext.broadcast((known.words, known.units().tolist()))
+
+    def translate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = dict(zip(*vocabulary_.value))
+        for batch in batches:
+            batch["units"] = [_units(text, places).tobytes() for text in batch.pop("text")]
+            yield batch
+
+    first = F.pmod(F.monotonically_increasing_id(), F.lit(ROUNDS)).cast("int")
+    corpus = stored(docs.select(first.alias("first"), F.col(text_column).cast("binary").alias("text"))
+                    .mapInPandas(translate, "first int, units binary"), "training-units")
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast(state)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            places = {w: u for w, u in zip(*vocabulary_.value)}
             mine = start.value.copy()
             own, steepness, seen = Network(mine[:Network.SIZE]), mine[Network.SIZE:], 0
             for batch in batches:
-                units = np.array([u for text in batch["text"] for u in _units(text, places)],
-                                 dtype=np.int32)
+                units = np.frombuffer(b"".join(batch["units"]), dtype=np.int16).astype(np.int32)
                 for _ in range(passes):
                     own.learn(units, steepness)
                 seen += len(units)
@@ -345,7 +353,8 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
                 yield pd.DataFrame({"weights": [mine.tobytes()], "n": [seen]})
 
         shape = "weights binary, n long"
-        learned = (sample.where(F.col("round") == number).repartition(tasks)
+        on_turn = F.pmod(F.lit(number) - F.col("first"), F.lit(ROUNDS)) < turns
+        learned = (corpus.where(on_turn).select("units").repartition(tasks)
                    .mapInPandas(learn, shape)
                    .repartition(math.isqrt(tasks)).mapInPandas(_average, shape).collect())
         # About the root of the number of tasks.
@@ -356,13 +365,11 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     return LanguageModel(known, state[:Network.SIZE], counts)
 
 
-def _units(text: bytes | None, places: dict[bytes, int]) -> Iterator[int]:
-    """The network's units for the words of a text and its end."""
-    for words in word_blocks(text):
-        for word in words:
-            unit = places.get(word)
-            yield WORDS + ending(word) if unit is None else unit
-    yield 0
+def _units(text: bytes | None, places: dict[bytes, int]) -> np.ndarray:
+    """The network's units for the words of a text and its end, which alone has unit 0."""
+    found = [np.array([places.get(w) or WORDS + ending(w) for w in words], dtype=np.int16)
+             for words in word_blocks(text)]
+    return np.concatenate([*found, np.zeros(1, dtype=np.int16)])
 
 
 def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

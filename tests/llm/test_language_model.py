@@ -80,6 +80,19 @@ def test_no_documents_and_no_training_documents(spark, tmp_path):
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and math.isfinite(row.score)
 
 
+def test_a_large_corpus_is_learned_from_whole(spark, monkeypatch):
+    """With this pace every corpus counts as large, and is read once."""
+    monkeypatch.setattr(lm, "PACE", 1)
+    rng = random.Random(6)
+    pairs = [f"{a}{b}a {a}{b}o" for a in "bdfgklmp" for b in "aeiou"]
+    texts = [(i, " ".join(rng.choices(pairs, k=40))) for i in range(2500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    told = lm.score(docs.limit(200), lm.train(docs)).agg({"score": "sum", "base_score": "sum",
+                                                         "n_tokens": "sum"}).first().asDict()
+    gain = (told["sum(score)"] - told["sum(base_score)"]) / told["sum(n_tokens)"]
+    assert gain > 0.2
+
+
 def _known(words=1500):
     names = [b""] + [b"w%d" % i for i in range(words)]
     counts = np.arange(len(names), 0, -1)
