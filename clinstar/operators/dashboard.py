@@ -1,7 +1,8 @@
 """Every panel of the monitoring dashboard, from the stored warehouse tables.
 
 Panels that count one table by different columns come from one pass over it,
-with a grouping set for each.
+with a grouping set for each.  The counts are stored, as every panel that reads
+them would make the pass again.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinstar.sources.scratch import stored
+
 #: Panels of counts by a column, per table: (panel, column, labels shown; None: all).
 _PANELS = {
     "dim_patient": [("gender", "gender", None), ("top_cities", "city", 5)],
@@ -40,8 +43,10 @@ def _counts(name: str, table: DataFrame) -> DataFrame:
                                  .when(~F.col("is_abnormal"), "Normal"))
     if not columns:
         return _panel(table.agg(F.count(F.lit(1)).alias("n")), "table_rows", F.lit(name), "n")
-    counted = (table.groupingSets([[c] for c in columns], *columns)
-               .agg(F.count(F.lit(1)).alias("n"), *(F.grouping(c).alias(f"_{c}") for c in columns)))
+    counted = stored(
+        table.groupingSets([[c] for c in columns], *columns)
+        .agg(F.count(F.lit(1)).alias("n"), *(F.grouping(c).alias(f"_{c}") for c in columns)),
+        f"{name}-counts")
     parts = [_panel(counted.where(F.col(f"_{columns[0]}") == 0).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n")), "table_rows", F.lit(name), "n")]
     for panel, column, most in _PANELS[name]:
@@ -66,13 +71,13 @@ def _busiest(tables: dict[str, DataFrame], k: int) -> DataFrame:
     ids = tables["dim_patient"].select("patient_key", "patient_id")
 
     def totals(table: str, key: str, people: DataFrame) -> DataFrame:
-        per_key = (tables[table].where(F.col("patient_key").isNotNull())
+        per_key = (tables[table].join(people.select("patient_key"), "patient_key", "left_semi")
                    .groupBy("patient_key").agg(F.count_distinct(key).alias("n")))
         return people.join(per_key, "patient_key", "left").groupBy("patient_id").agg(
             F.coalesce(F.max("n"), F.lit(0)).alias("n"))
 
-    top = totals(*_TOTALS["top_encounters"], ids).where("n > 0").orderBy(
-        F.desc("n"), "patient_id").limit(k)
+    top = stored(totals(*_TOTALS["top_encounters"], ids).where("n > 0").orderBy(
+        F.desc("n"), "patient_id").limit(k), "busiest")
     # At most ``k`` ids, with the keys of their copies.
     chosen = ids.join(F.broadcast(top.select("patient_id")), "patient_id", "left_semi")
     parts = [_panel(top, "top_encounters", "patient_id", "n")]
