@@ -7,9 +7,14 @@ future.  So the clock of this stream is a note, written when a delivery is
 complete, and the watermark follows the notes alone.  Any order and split of
 the files before a note gives the same rows.
 
-A note of time t settles the discharges whose follow-up period ended more than
-the allowed delay before t.  Settled discharges are reported or dropped, and
-neither they nor appointments that can't follow an open one stay in the state.
+A note of time t settles the discharges whose follow-up period ended on a day
+that was over by the allowed delay before t.  Settled discharges are reported or
+dropped, and neither they nor appointments that can't follow an open one stay in
+the state.
+
+Some patient numbers, such as stand-ins for unknown patients, carry a great
+share of all rows.  Discharges therefore never meet single appointments, only
+the first and the last of each day, of which a follow-up period has fifteen.
 """
 
 from __future__ import annotations
@@ -41,17 +46,28 @@ def _with_notes(spark: SparkSession, notes: str, rows: DataFrame, *columns: Colu
     """``rows`` behind the notes, whose ``at`` alone moves the watermark."""
     marks = (spark.readStream.schema(_NOTE).parquet(notes)
              .select(_instant(F.col("time")).alias("at"), *columns)
-             .withWatermark("at", f"{LATE_DAYS} days"))
+             # A second less, as the join settles a day only if the watermark lies behind its end.
+             .withWatermark("at", f"{LATE_DAYS * 86400 - 1} seconds"))
     return marks.union(rows.select(marks.columns))
 
 
+def _day_end(time: Column) -> Column:
+    """The last instant of the day of ``time``, which stands for the appointments of a day too."""
+    return F.concat(time.cast("date").cast("string"), F.lit(" 23:59:59.999999Z")).cast("timestamp")
+
+
+def _period(time: Column) -> Column:
+    """Number of the stretch of ``FOLLOW_UP_DAYS`` days that holds ``time``."""
+    return F.floor(F.unix_date(time.cast("date")) / FOLLOW_UP_DAYS)
+
+
 def _missed(spark: SparkSession, source_dir: str, notes: str,
             max_files_per_trigger: int | None) -> DataFrame:
     stays = (typed_encounters(read_feed_stream(spark, source_dir, "encounters", max_files_per_trigger))
              .where((F.col("encounter_type") == "Inpatient") & F.col("nhs_number").isNotNull()
                     & (F.col("created_timestamp") <= _later("discharge_date", LATE_DAYS)))
              .select(*COLUMNS, F.lit(False).alias("is_note"),
-                     _instant(_later("discharge_date", FOLLOW_UP_DAYS)).alias("at")))
+                     _day_end(_later("discharge_date", FOLLOW_UP_DAYS)).alias("at")))
     visits = (typed_appointments(read_feed_stream(spark, source_dir, "appointments", max_files_per_trigger))
               .where((F.col("attendance_status") == "Attended") & F.col("nhs_number").isNotNull()
                      & (F.col("last_updated") <= _later("appointment_datetime", LATE_DAYS)))
@@ -61,15 +77,25 @@ def _missed(spark: SparkSession, source_dir: str, notes: str,
     discharges = _with_notes(
         spark, notes, stays, name.alias("encounter_id"), name.alias("nhs_number"),
         name.alias("department"), F.col("time").alias("discharge_date"),
-        name.isNotNull().alias("is_note")).dropDuplicates(["encounter_id", "at"])
-    follow_ups = _with_notes(spark, notes, visits, name.alias("nhs_number"),
-                             F.col("time").alias("appointment_datetime"))
-    d, f = discharges.alias("d"), follow_ups.alias("f")
+        name.isNotNull().alias("is_note")).dropDuplicates(["encounter_id", "discharge_date", "at"])
+    # Only the first and the last of a day's appointments can decide, as no day
+    # holds both ends of a follow-up period.
+    period = _period(F.col("first"))
+    follow_ups = (_with_notes(spark, notes, visits, name.alias("nhs_number"),
+                              F.col("time").alias("appointment_datetime"))
+                  .groupBy("nhs_number", F.window("at", "1 day").alias("day"))
+                  .agg(F.min("appointment_datetime").alias("first"),
+                       F.max("appointment_datetime").alias("last"))
+                  .select("nhs_number", "first", "last", F.window_time("day").alias("at"),
+                          F.explode(F.array(period - 1, period)).alias("period")))
+    d, f = discharges.withColumn("period", _period(F.col("discharge_date"))).alias("d"), follow_ups.alias("f")
     joined = d.join(f, (F.col("d.nhs_number") == F.col("f.nhs_number"))
+                    & (F.col("d.period") == F.col("f.period"))
+                    # Whole days, to bound the state; the next lines are exact.
                     & (F.col("f.at") <= F.col("d.at"))
-                    # A day more than the period, to bound the state; the next line is exact.
-                    & (F.col("f.at") >= F.col("d.at") - F.expr(f"INTERVAL '{FOLLOW_UP_DAYS + 1}' DAY"))
-                    & (F.col("f.appointment_datetime") > F.col("d.discharge_date")), "left")
+                    & (F.col("f.at") >= F.col("d.at") - F.expr(f"INTERVAL '{FOLLOW_UP_DAYS}' DAY"))
+                    & (F.col("f.last") > F.col("d.discharge_date"))
+                    & (F.col("f.first") <= _later("d.discharge_date", FOLLOW_UP_DAYS)), "left")
     return joined.where(F.col("f.at").isNull()).select(*(f"d.{c}" for c in COLUMNS), "d.is_note")
 
 

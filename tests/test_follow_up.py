@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clinstar.plans import streams
 from clinstar.sources.feeds import Feeds
+from clinstar.sources.schemas import read_schema
 from clinstar.streaming import follow_up
+from clinstar.streaming.jobs import run_stream
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
 SETTLED = dt.datetime(2025, 5, 18)
@@ -40,3 +42,27 @@ def test_files_in_any_order_over_several_runs(spark):
     follow_up.missed_follow_up(spark, drop, root, dt.datetime(2025, 7, 1))
     _, expected = duck_rows(duck(data_dir("odd")), streams.STREAM_MISSED_FOLLOW_UP_SQL)
     assert sorted(_settled(spark, root), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_frequent_number_waits_as_days_and_not_as_appointments(spark, monkeypatch):
+    """All rows are made up: three numbers with one stay each and hundreds of appointments on its edges."""
+    left = dt.datetime(2024, 5, 6, 12)
+    end = left + dt.timedelta(days=follow_up.FOLLOW_UP_DAYS)
+    second, minute = dt.timedelta(seconds=1), dt.timedelta(minutes=1)
+    outside = [left - i * second for i in range(200)] + [end + second + i * minute for i in range(200)]
+    visits = {"1000000001": outside, "1000000002": [*outside, end], "1000000003": [*outside, left + second]}
+    drop, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="follow-up-")
+    for feed, rows in {
+            "encounters": [{"encounter_id": f"E{n}", "nhs_number": int(n), "encounter_type": "Inpatient",
+                            "discharge_date": left, "created_timestamp": left} for n in visits],
+            "appointments": [{"appointment_id": f"A{n}-{i}", "nhs_number": n, "attendance_status": "Attended",
+                              "appointment_datetime": time, "last_updated": time}
+                             for n, times in visits.items() for i, time in enumerate(times)]}.items():
+        spark.createDataFrame(rows, read_schema(feed, "parquet")).coalesce(1).write.parquet(f"{drop}/{feed}.parquet")
+    queries = []
+    monkeypatch.setattr(follow_up, "run_stream", lambda *args: queries.append(run_stream(*args)))
+    follow_up.missed_follow_up(spark, drop, root, dt.datetime(2025, 7, 1))
+    assert [row[0] for row in _settled(spark, root)] == ["E1000000001"]
+    waiting = [sum(state.numRowsTotal for state in progress.stateOperators)
+               for query in queries for progress in query.recentProgress]
+    assert 0 < max(waiting) < 50
