@@ -243,9 +243,12 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the load, then list the stored warehouse tables with their row counts."""
+    """Run the load, then list the stored warehouse tables with their row counts.
+
+    Tables that other jobs store in the same database are left out.
+    """
     report = build_warehouse(spark, source_dir)
-    return table_row_counts(spark, report.database)
+    return table_row_counts(spark, report.database).where(F.col("table_name").isin(*WAREHOUSE_TABLES))
 
 
 def layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:

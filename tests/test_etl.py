@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinstar.plans import etl, stored
+from clinstar.plans import bookings, etl, stored
 from clinstar.sources import warehouse as wh
 from clinstar.sources.feeds import Feeds, read_feed
 from tests.conftest import assert_matches_sql, data_dir, spark_rows
@@ -34,6 +34,13 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
+def test_row_counts_leave_out_tables_of_other_jobs(spark):
+    folder = data_dir("sf0.001")
+    bookings.attendance_as_known(spark, folder)
+    assert bookings.VERSIONS in wh.stored_tables(spark, etl.default_database(folder))
+    assert_matches_sql(etl.warehouse_row_counts(spark, folder), etl.WAREHOUSE_ROW_COUNTS_SQL, folder)
+
+
 def test_rerun_gives_same_tables(spark):
     root = tempfile.mkdtemp(prefix="wh-")
     first = etl.build_warehouse(spark, data_dir("odd"), database="rerun_db", root=root)
