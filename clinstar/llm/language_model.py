@@ -25,6 +25,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,8 @@ _TASK_WORDS = 500_000
 _LANES, _WINDOW = 256, 32
 _TRAINING_LANES, _MOST_TRAINING_LANES, _TRAINING_WINDOW = 48, 256, 24
 _LANE_WORDS = 2048
+#: Rows whose chances stay in a processor's cache.
+_ROWS = 1024
 _LEARNING_RATE = 0.06
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _MARKS = b".,;:!?\"')(]["
@@ -169,18 +172,29 @@ class Network:
 
         An end clears the state.  ``notes`` collects what ``_trace_back`` needs.
         """
-        given, going = self.inputs[inputs], (inputs != 0).astype(np.float32)[:, :, None]
+        # Each gate's numbers lie together, which is how array operations are fastest.
+        table = np.stack(np.split(self.inputs, 3, axis=1))
         states = np.empty((*inputs.shape, STATE), dtype=np.float32)
-        for step in range(len(inputs)):
-            before = state * going[step]
-            turned = before @ self.recurrent
-            gates = _logistic(given[step, :, :2 * STATE] + turned[:, :2 * STATE])
-            keep, use = gates[:, :STATE], gates[:, STATE:]
-            new = np.tanh(given[step, :, 2 * STATE:] + use * turned[:, 2 * STATE:])
-            state = new + keep * (before - new)
+        ends = inputs == 0
+        ending_steps = ends.any(axis=1)
+        for step, units in enumerate(inputs):
+            before = state
+            if ending_steps[step]:
+                before = np.where(ends[step, :, None], np.float32(0), state)
+            given = np.take(table, units, axis=1)
+            turned = (before @ self.recurrent).reshape(-1, 3, STATE).transpose(1, 0, 2)
+            gates = given[:2]
+            gates += turned[:2]
+            keep, use = _logistic(gates)
+            new = use * turned[2]
+            new += given[2]
+            np.tanh(new, out=new)
+            state = before - new
+            state *= keep
+            state += new
             states[step] = state
             if notes is not None:
-                notes.append((before, keep, use, new, turned[:, 2 * STATE:], going[step]))
+                notes.append((before, keep, use, new, turned[2]))
         return states, state
 
     def predict(self, states: np.ndarray, units: np.ndarray, slope: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -191,36 +205,45 @@ class Network:
         """
         known = units < WORDS
         classes = np.where(known, units // CLASS_WORDS, units - WORDS + WORDS // CLASS_WORDS)
-        found, chances = _softmax(states @ self.classes + self.class_bias, classes,
-                                  slope is not None)
-        back = None
-        if slope is not None:
-            chances[np.arange(len(units)), classes] -= 1
-            slope.classes += states.T @ chances
-            slope.class_bias += chances.sum(axis=0)
-            back = chances @ self.classes.T
-        order = np.argsort(np.where(known, classes, CLASSES), kind="stable")[:known.sum()]
+        found = np.empty(len(units), dtype=states.dtype)
+        back = None if slope is None else np.empty_like(states)
+        # Slopes are added up over all rows at once.
+        at_once = _ROWS if slope is None else max(1, len(units))
+        for start in range(0, len(units), at_once):
+            rows = slice(start, start + at_once)
+            here = states[rows]
+            found[rows], chances = _softmax(here @ self.classes, self.class_bias, classes[rows],
+                                            slope is not None)
+            if slope is not None:
+                slope.classes += here.T @ chances
+                slope.class_bias += chances.sum(axis=0)
+                np.matmul(chances, self.classes.T, out=back[rows])
+        # Numbers this short are sorted by their digits.
+        order = np.argsort(np.where(known, classes, CLASSES).astype(np.int16), kind="stable")[:known.sum()]
         bounds = np.searchsorted(classes[order], np.arange(WORDS // CLASS_WORDS + 1))
+        sorted_states, places, told = states[order], units[order] % CLASS_WORDS, np.empty(len(order), found.dtype)
+        sorted_back = None if slope is None else np.empty_like(sorted_states)
         for number in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[number]:bounds[number + 1]]
+            own = slice(bounds[number], bounds[number + 1])
             block = slice(number * CLASS_WORDS, (number + 1) * CLASS_WORDS)
-            here, place = states[own], units[own] - block.start
-            told, chances = _softmax(here @ self.words[block].T + self.word_bias[block], place,
-                                     slope is not None)
-            found[own] += told
+            here = sorted_states[own]
+            told[own], chances = _softmax(here @ self.words[block].T, self.word_bias[block], places[own],
+                                          slope is not None)
             if slope is not None:
-                chances[np.arange(len(own)), place] -= 1
                 slope.words[block] += chances.T @ here
                 slope.word_bias[block] += chances.sum(axis=0)
-                back[own] += chances @ self.words[block]
+                np.matmul(chances, self.words[block], out=sorted_back[own])
+        found[order] += told
+        if slope is not None:
+            back[order] += sorted_back
         return found, back
 
     def _trace_back(self, inputs: np.ndarray, notes: list, back: np.ndarray, slope: Network) -> None:
         """Add the gradient through all steps of a window to ``slope``."""
         given = np.empty((*inputs.shape, 3 * STATE), dtype=np.float32)
-        later = np.zeros_like(back[0])
+        later, ends = np.zeros_like(back[0]), inputs == 0
         for step in range(len(inputs) - 1, -1, -1):
-            before, keep, use, new, turned, going = notes[step]
+            before, keep, use, new, turned = notes[step]
             own = back[step] + later
             of_new = own * (1 - keep) * (1 - new * new)
             of_turned = of_new * use
@@ -229,8 +252,9 @@ class Network:
             given[step] = np.concatenate([of_keep, of_use, of_new], axis=1)
             inner = np.concatenate([of_keep, of_use, of_turned], axis=1)
             slope.recurrent += before.T @ inner
-            later = (own * keep + inner @ self.recurrent.T) * going
-        order = np.argsort(inputs, axis=None, kind="stable")
+            later = own * keep + inner @ self.recurrent.T
+            later[ends[step]] = 0
+        order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
         found, first = np.unique(inputs.ravel()[order], return_index=True)
         slope.inputs[found] += np.add.reduceat(given.reshape(-1, 3 * STATE)[order], first)
 
@@ -279,14 +303,23 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _softmax(values: np.ndarray, chosen: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the chosen column of each row, and with ``every`` all probabilities."""
+def _softmax(values: np.ndarray, bias: np.ndarray, chosen: np.ndarray,
+             slopes: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen column of each row of ``values + bias``.
+
+    With ``slopes``, ``values`` become those of the loss: all probabilities, less one for the chosen.
+    """
+    values += bias
     values -= values.max()
-    picked = values[np.arange(len(values)), chosen]
+    # Places of the chosen in the flat array.
+    at = np.arange(0, values.size, values.shape[1]) + chosen
+    flat = values.reshape(-1)
+    picked = flat[at]
     np.exp(values, out=values)
-    total = np.maximum(values @ np.ones(values.shape[1], dtype=np.float32), 1e-30)
-    if every:
+    total = np.maximum(values @ np.ones(values.shape[1], dtype=values.dtype), 1e-30)
+    if slopes:
         values /= total[:, None]
+        flat[at] -= 1
     return picked - np.log(total), values
 
 
@@ -367,8 +400,12 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
 
 def _units(text: bytes | None, places: dict[bytes, int]) -> np.ndarray:
     """The network's units for the words of a text and its end, which alone has unit 0."""
-    found = [np.array([places.get(w) or WORDS + ending(w) for w in words], dtype=np.int16)
-             for words in word_blocks(text)]
+    found = []
+    for words in word_blocks(text):
+        units = np.fromiter(map(places.get, words, repeat(0)), np.int16, len(words))
+        rare = np.flatnonzero(units == 0)
+        units[rare] = [WORDS + ending(words[i]) for i in rare.tolist()]
+        found.append(units)
     return np.concatenate([*found, np.zeros(1, dtype=np.int16)])
 
 
@@ -408,9 +445,9 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> D
             for text in batch.column("_text"):
                 at, rare = [], []
                 for block in word_blocks(text.as_py()):
-                    here = np.array([places.get(w, -1) for w in block], dtype=np.int32)
+                    here = np.fromiter(map(places.get, block, repeat(-1)), np.int32, len(block))
                     at.append(here)
-                    rare += [block[i] for i in np.flatnonzero(here < 0)]
+                    rare += [block[i] for i in np.flatnonzero(here < 0).tolist()]
                 at = np.concatenate([*at, np.zeros(1, dtype=np.int32)])
                 missing, own = at < 0, units_of[at]
                 classes = np.array([ending(w) for w in rare], dtype=np.int32)

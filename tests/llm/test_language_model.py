@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -141,3 +142,17 @@ def test_documents_are_scored_alike_alone_and_together():
     together = net.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     alone = [net.score(t, np.array([len(t)]))[0] for t in texts]
     assert np.allclose(together, alone, rtol=1e-4)
+
+
+def test_chances_are_worked_out_in_small_blocks():
+    """All chances of a long row of units at once would leave the processor's cache."""
+    net = lm.Network.initial(_known())
+    units = np.full(50_000, lm.WORDS + 3)
+    states = np.zeros((len(units), lm.STATE), dtype=np.float32)
+    tracemalloc.start()
+    try:
+        net.predict(states, units)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(units) * lm.CLASSES * 4
